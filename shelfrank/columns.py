@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 USER = "user_id"
 ITEM = "item_id"
 PAIR = [USER, ITEM]
+OTHER_SIDE = {USER: ITEM, ITEM: USER}
 
 WEIGHT = "weight"
 IS_TEST = "is_test"

@@ -7,13 +7,20 @@ from shelfrank.columns import IS_TEST, ITEM, PAIR, USER, WEIGHT
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ScaledConfidence
 from shelfrank.operators.encoding import build_dictionary, translate
-from shelfrank.operators.events import DateRange, event_outcomes, event_pairs, weighted_events
+from shelfrank.operators.events import (
+    DateRange,
+    calendar_index,
+    event_outcomes,
+    event_pairs,
+    weighted_events,
+)
 from shelfrank.operators.matrix import of_items, of_users, sum_pairs
 from shelfrank.operators.metrics import precision_at_k
 from shelfrank.operators.popularity import popular_unseen
 from shelfrank.operators.profiling import profile_columns
 from shelfrank.operators.recommend import recommend_items, similar_items
 from shelfrank.sources.event_files import bad_lines, good_events, read_event_files
+from shelfrank.sources.event_store import EVENT_DATE, in_calendar_order
 from shelfrank.sources.tables import WEB_SHOP, read_as
 from shelfrank.storage.scratch import materialize, reused
 
@@ -54,6 +61,16 @@ def event_file_matrix(
     return run.table("interactions", coded_pairs)
 
 
+def store_events(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Put the click log into calendar order, so that a range of dates can be read alone.
+
+    Writes ``events`` with one folder per date, and returns each date's size and time span.
+    """
+    run = JobRun(spark, output, "store_events", [source])
+    events = read_as(spark, source, "visitor_events")
+    return calendar_index(run.table("events", lambda: in_calendar_order(events), EVENT_DATE))
+
+
 def event_recommender(
     spark: SparkSession,
     source: str,
@@ -70,7 +87,7 @@ def event_recommender(
     """
     settings = {"days": days, "objective": objective, "top": top}
     run = JobRun(spark, output, "event_recommender", [source], **settings)
-    events = _events(spark, source)
+    events = read_events(spark, source)
     run.table("event_counts", lambda: event_outcomes(events, days))
     pairs = _interactions(run, events, days)
     model = run.model(pairs, objective)
@@ -94,7 +111,7 @@ def event_neighbours(
     """
     settings = {"days": days, "objective": objective, "top": top}
     run = JobRun(spark, output, "event_neighbours", [source], **settings)
-    model = run.model(event_pairs(_events(spark, source), days), objective)
+    model = run.model(event_pairs(read_events(spark, source), days), objective)
     return run.table("similar_items", lambda: WEB_SHOP.restore(similar_items(model.items, top)))
 
 
@@ -114,7 +131,7 @@ def event_backtest(
     """
     settings = {"days": days, "objective": objective, "top": top}
     run = JobRun(spark, output, "event_backtest", [source], **settings)
-    events = _events(spark, source)
+    events = read_events(spark, source)
     pairs = _interactions(run, events, days)
     model = run.model(pairs, objective)
     scorers = {
@@ -140,7 +157,7 @@ def event_backtest(
     return run.table("report", report)
 
 
-def _events(spark: SparkSession, source: str) -> DataFrame:
+def read_events(spark: SparkSession, source: str) -> DataFrame:
     return WEB_SHOP.adopt(read_as(spark, source, "visitor_events"))
 
 

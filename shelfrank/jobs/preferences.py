@@ -39,7 +39,7 @@ def masked_precision(
     run = JobRun(spark, output, "masked_precision", [source], **settings)
 
     def report() -> DataFrame:
-        split = exact_pair_split(_pairs(spark, source), hidden_share, objective.seed)
+        split = exact_pair_split(read_bought(spark, source), hidden_share, objective.seed)
         train = training_part(split)
         model = run.model(train, objective)
         lists = run.table(
@@ -67,7 +67,7 @@ def masked_auc(
     run = JobRun(spark, output, "masked_auc", [source], **settings)
 
     def report() -> DataFrame:
-        split = exact_pair_split(_pairs(spark, source), hidden_share, objective.seed)
+        split = exact_pair_split(read_bought(spark, source), hidden_share, objective.seed)
         train = run.table("training_pairs", lambda: GROCERY.restore(training_part(split)))
         altered = run.table("altered_customers", lambda: GROCERY.restore(altered_users(split)))
         catalogue = materialize(split.select(ITEM).distinct())
@@ -102,7 +102,7 @@ def precision_search(
     run = JobRun(spark, output, "precision_search", [source], **settings)
 
     def report() -> DataFrame:
-        split = exact_pair_split(_pairs(spark, source), hidden_share, seed)
+        split = exact_pair_split(read_bought(spark, source), hidden_share, seed)
         train, grid = training_part(split), Grid(base, **values)
 
         def precision(model: FactorModel) -> DataFrame:
@@ -136,7 +136,7 @@ def request_answering(
     settings = {"objective": objective, "top": top}
     run = JobRun(spark, output, "request_answering", [source, requests], **settings)
     asked = GROCERY.adopt(read_as(spark, requests, "serving_requests"))
-    model = run.model(_pairs(spark, source), objective)
+    model = run.model(read_bought(spark, source), objective)
 
     def unknown(kind: str, key: str, trained: DataFrame) -> DataFrame:
         ids = asked.select(key).dropna().distinct().join(trained, key, "left_anti")
@@ -159,5 +159,6 @@ def request_answering(
     return for_customers.unionByName(for_products)
 
 
-def _pairs(spark: SparkSession, source: str) -> DataFrame:
+def read_bought(spark: SparkSession, source: str) -> DataFrame:
+    """The pairs with a positive total in the preference table at ``source``."""
     return preference_pairs(GROCERY.adopt(read_as(spark, source, "customer_preferences")))

@@ -1,12 +1,20 @@
 """Jobs on the wholesaler's invoices."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.columns import ITEM, PAIR, RANK, SCORE, USER, WEIGHT
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ImplicitFeedback
 from shelfrank.operators.profiling import matrix_shape, with_figure
-from shelfrank.operators.purchases import item_descriptions, item_labels, purchases
+from shelfrank.operators.purchases import (
+    by_stock_number,
+    item_descriptions,
+    item_labels,
+    purchases,
+    without_stock_number,
+)
 from shelfrank.operators.recommend import recommend_items
 from shelfrank.sources.tables import WHOLESALE, read_as
 from shelfrank.sources.workbooks import read_workbooks
@@ -33,10 +41,23 @@ def workbook_purchase_matrix(
     run = JobRun(spark, output, "workbook_purchase_matrix", [source], file_pattern=file_pattern)
     lines = WHOLESALE.adopt(_workbook_lines(run, source, file_pattern))
     run.table("item_lookup", lambda: WHOLESALE.restore(item_descriptions(lines)))
-    bought, shape = _purchase_matrix(run, lines)
+    bought = _purchases(run, lines)
+    shape = run.table("sparsity", lambda: matrix_shape(bought))
     return with_figure(WHOLESALE.restore(bought), shape, "sparsity_pct")
 
 
+def stock_number_matrix(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """From invoice lines, build the product by customer matrix on integer stock numbers.
+
+    Writes ``purchases``, ``matrix``, and a ``quarantine`` of purchases whose code is not a number.
+    """
+    run = JobRun(spark, output, "stock_number_matrix", [source])
+    bought = _purchases(run, WHOLESALE.adopt(read_as(spark, source, "invoice_lines")))
+    run.table("quarantine", lambda: WHOLESALE.restore(without_stock_number(bought)))
+    matrix = by_stock_number(bought).select(ITEM, USER, WEIGHT, "spellings")
+    return run.table("matrix", lambda: replace(WHOLESALE, item="stock_number").restore(matrix))
+
+
 def purchase_recommender(
     spark: SparkSession,
     source: str,
@@ -51,7 +72,8 @@ def purchase_recommender(
     """
     run = JobRun(spark, output, "purchase_recommender", [source], objective=objective, top=top)
     lines = WHOLESALE.adopt(read_as(spark, source, "invoice_lines"))
-    bought, _ = _purchase_matrix(run, lines)
+    bought = _purchases(run, lines)
+    run.table("sparsity", lambda: matrix_shape(bought))
     model = run.model(bought, objective)
 
     def named_recommendations() -> DataFrame:
@@ -70,7 +92,6 @@ def _workbook_lines(run: JobRun, source: str, file_pattern: str) -> DataFrame:
     return run.table("lines", decode)
 
 
-def _purchase_matrix(run: JobRun, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    table = run.table("purchases", lambda: WHOLESALE.restore(purchases(lines).select(*PAIR, WEIGHT)))
-    bought = WHOLESALE.adopt(table)
-    return bought, run.table("sparsity", lambda: matrix_shape(bought))
+def _purchases(run: JobRun, lines: DataFrame) -> DataFrame:
+    bought = purchases(lines).select(*PAIR, WEIGHT)
+    return WHOLESALE.adopt(run.table("purchases", lambda: WHOLESALE.restore(bought)))

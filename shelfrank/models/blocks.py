@@ -7,19 +7,19 @@ their share of its normal equations.
 """
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from shelfrank.arrays import to_lists, to_matrix
+from shelfrank.columns import OTHER_SIDE
 from shelfrank.models import least_squares
 from shelfrank.models.objectives import Objective
 
 BLOCK_SCHEMA = "block int, content binary"
 MESSAGE_SCHEMA = "block int, sender int, kind int, content binary"
-VECTOR_SCHEMA = "block int, id bigint, observations bigint, vector array<double>"
 
 # A Gram matrix concerns all blocks of a fold and is addressed to the first of them.
 VECTORS, TALLIES, EQUATIONS, GRAM = range(4)
@@ -116,79 +116,38 @@ def pack_block(number: int, first_partner_block: int, mean: float, links: pa.Tab
     return pa.table({"block": pa.array([number], pa.int32()), "content": [pickle.dumps(content)]})
 
 
-class Sweep(NamedTuple):
-    """One side's half of an iteration. Each public method is the body of a co-grouped task."""
+def announcing_task(objective: Objective, side: str) -> tuple[Callable, str]:
+    """The task that turns a block's stored vectors into messages, and its output schema.
 
-    objective: Objective
-    side: str
-    partner_side: str
+    Vectors without any pair still count in the Gram matrix.
+    """
 
-    def announce(self, packed: pa.Table, stored: pa.Table) -> pa.Table:
-        """Messages from stored vectors. Vectors without any pair still count in the Gram matrix."""
+    def announce(packed: pa.Table, stored: pa.Table) -> pa.Table:
         vectors = Keyed.total([Keyed(stored["id"].to_numpy(), to_matrix(stored["vector"]))])
-        return self._messages(Block.unpack(packed), vectors)
+        return _messages(objective, side, Block.unpack(packed), vectors)
 
-    def solve_and_announce(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
-        block = Block.unpack(packed)
-        ids, solved = self._solve(block, messages)
-        return self._messages(block, Keyed(ids, solved[:, 1:]))
+    return announce, MESSAGE_SCHEMA
+
+
+def solving_task(objective: Objective, side: str, is_last: bool) -> tuple[Callable, str]:
+    """The task that solves a block, and its output schema: messages, or at last the vectors."""
 
-    def solve_and_report(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
+    def solve(messages: pa.Table, packed: pa.Table) -> pa.Table:
         block = Block.unpack(packed)
-        ids, solved = self._solve(block, messages)
+        ids, solved = _solve(objective, side, block, _totals_by_kind(messages))
+        if not is_last:
+            return _messages(objective, side, block, Keyed(ids, solved[:, 1:]))
         return pa.table(
             {
                 "block": np.full(len(ids), block.number, np.int32),
                 "id": ids,
                 "observations": solved[:, 0].astype(np.int64),
-                "vector": to_lists(self._rounded(solved[:, 1:]).astype(np.float64)),
+                "vector": to_lists(_as_kept(objective, solved[:, 1:])),
             }
         )
 
-    def _solve(self, block: Block, messages: pa.Table) -> Keyed:
-        """Each member's number of observations, followed by its new vector."""
-        inbox = _totals_by_kind(messages)
-        gram = inbox[GRAM].rows if GRAM in inbox else None
-        objective, side = self.objective, self.side
-
-        def settle(ids, solver, problems, tallies) -> Keyed:
-            observations, sums = tallies[:, 0], tallies[:, 1:]
-            penalty, prior = objective.penalty(observations), objective.prior(side, sums)
-            solutions = solver(problems, penalty, gram, prior)
-            vectors = objective.vectors(side, solutions, observations, sums)
-            return Keyed(ids, np.column_stack([observations, vectors]))
-
-        parts = []
-        if len(block.own.owners):
-            problems, tallies = block.own.problems(objective, side, inbox[VECTORS], block.mean)
-            parts.append(settle(block.own.owners, least_squares.solve, problems, tallies))
-        if EQUATIONS in inbox:
-            (ids, equations), tallies = inbox[EQUATIONS], inbox[TALLIES].rows
-            parts.append(settle(ids, least_squares.solve_normal_equations, equations, tallies))
-        if len(parts) > 1:
-            return Keyed.total(parts)
-        return parts[0] if parts else Keyed(np.empty(0, np.int64), np.empty((0, 1)))
-
-    def _messages(self, block: Block, vectors: Keyed) -> pa.Table:
-        vectors = Keyed(vectors.ids, self._rounded(vectors.rows))
-        outbox = [(to, VECTORS, (ids, vectors.rows_of(ids))) for to, ids in block.routes.items()]
-        guests = block.hosted
-        if len(guests.owners):
-            problems, tallies = guests.problems(
-                self.objective, self.partner_side, vectors, block.mean
-            )
-            equations = least_squares.normal_equations(problems)
-            for to, places in _by_target(guests.owner_blocks):
-                outbox.append((to, TALLIES, (guests.owners[places], tallies[places])))
-                outbox.append((to, EQUATIONS, (guests.owners[places], equations[places])))
-        if self.objective.covers_unobserved and len(vectors.ids):
-            exact = vectors.rows.astype(np.float64, copy=False)
-            gram = exact.T @ exact
-            outbox.append((block.first_partner_block, GRAM, (np.arange(len(gram)), gram)))
-        return _message_table(block.number, outbox)
-
-    def _rounded(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors if self.objective.double_precision else vectors.astype(np.float32)
+    vector_schema = f"block int, id bigint, observations bigint, vector {objective.vector_type}"
+    return solve, vector_schema if is_last else MESSAGE_SCHEMA
 
 
 def merge_messages(messages: pa.Table) -> pa.Table:
@@ -198,6 +157,50 @@ def merge_messages(messages: pa.Table) -> pa.Table:
     return _message_table(sender, [(block, kind, tuple(total)) for kind, total in totals.items()])
 
 
+def _solve(objective: Objective, side: str, block: Block, inbox: dict[int, Keyed]) -> Keyed:
+    """Each member's number of observations, followed by its new vector."""
+    gram = inbox[GRAM].rows if GRAM in inbox else None
+
+    def settle(ids, solver, problems, tallies) -> Keyed:
+        observations, sums = tallies[:, 0], tallies[:, 1:]
+        penalty, prior = objective.penalty(observations), objective.prior(side, sums)
+        solutions = solver(problems, penalty, gram, prior)
+        vectors = objective.vectors(side, solutions, observations, sums)
+        return Keyed(ids, np.column_stack([observations, vectors]))
+
+    parts = []
+    if len(block.own.owners):
+        problems, tallies = block.own.problems(objective, side, inbox[VECTORS], block.mean)
+        parts.append(settle(block.own.owners, least_squares.solve, problems, tallies))
+    if EQUATIONS in inbox:
+        (ids, equations), tallies = inbox[EQUATIONS], inbox[TALLIES].rows
+        parts.append(settle(ids, least_squares.solve_normal_equations, equations, tallies))
+    if len(parts) > 1:
+        return Keyed.total(parts)
+    return parts[0] if parts else Keyed(np.empty(0, np.int64), np.empty((0, 1)))
+
+
+def _messages(objective: Objective, side: str, block: Block, vectors: Keyed) -> pa.Table:
+    vectors = Keyed(vectors.ids, _as_kept(objective, vectors.rows))
+    outbox = [(to, VECTORS, (ids, vectors.rows_of(ids))) for to, ids in block.routes.items()]
+    guests = block.hosted
+    if len(guests.owners):
+        problems, tallies = guests.problems(objective, OTHER_SIDE[side], vectors, block.mean)
+        equations = least_squares.normal_equations(problems)
+        for to, places in _by_target(guests.owner_blocks):
+            outbox.append((to, TALLIES, (guests.owners[places], tallies[places])))
+            outbox.append((to, EQUATIONS, (guests.owners[places], equations[places])))
+    if objective.covers_unobserved and len(vectors.ids):
+        exact = vectors.rows.astype(np.float64, copy=False)
+        gram = exact.T @ exact
+        outbox.append((block.first_partner_block, GRAM, (np.arange(len(gram)), gram)))
+    return _message_table(block.number, outbox)
+
+
+def _as_kept(objective: Objective, vectors: np.ndarray) -> np.ndarray:
+    return vectors if objective.double_precision else vectors.astype(np.float32)
+
+
 def _totals_by_kind(messages: pa.Table) -> dict[int, Keyed]:
     """Messages are added in order of sender, so that a repeated task gives the very same sums."""
     contents, parts = messages["content"], {}

@@ -56,21 +56,21 @@ def solve(
     spectrum, basis = (np.zeros(unknowns), None) if gram is None else np.linalg.eigh(gram)
     if basis is not None:
         problems = problems._replace(regressors=problems.regressors @ basis)
-    shift = prior if prior is None or basis is None else prior @ basis
+        prior = None if prior is None else prior @ basis
 
-    solutions = np.empty((len(penalty), unknowns))
+    solutions = np.zeros((len(penalty), unknowns))
     for batch, v, curvature, target in problems.batches():
-        if shift is not None:
-            target = target - curvature * (v @ shift[batch, :, None])
         diagonal = spectrum + penalty[batch, None]
+        if prior is not None:
+            # Start from the solution without any pairs, and solve for what the pairs add.
+            solutions[batch] = penalty[batch, None] * prior[batch] / diagonal
+            target = target - curvature * (v @ solutions[batch, :, None])
         if v.shape[1] < unknowns:
             scaled = (v * (1 / diagonal)[:, None, :]).mT
             solved = scaled @ _solve_shifted(curvature * (v @ scaled), 1, target)
         else:
             solved = _solve_shifted(v.mT @ (curvature * v), diagonal, v.mT @ target)
-        solutions[batch] = solved[..., 0]
-    if shift is not None:
-        solutions += shift
+        solutions[batch] += solved[..., 0]
     return solutions if basis is None else solutions @ basis.T
 
 

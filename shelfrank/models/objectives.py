@@ -40,6 +40,10 @@ class Objective(ABC):
         if self.factors < self.covers_unobserved or self.iterations < 1 or self.regularisation <= 0:
             raise ValueError(f"cannot train {self}")
 
+    @property
+    def vector_type(self) -> str:
+        return "array<double>" if self.double_precision else "array<float>"
+
     def parameters(self) -> dict:
         return {"objective": type(self).__name__, **asdict(self)}
 
@@ -88,8 +92,7 @@ class Objective(ABC):
         return [self._part(vector, 0).alias(FEATURES)]
 
     def _part(self, vector: Column, start: int) -> Column:
-        element = "double" if self.double_precision else "float"
-        return F.slice(vector, start + 1, self.factors).cast(f"array<{element}>")
+        return F.slice(vector, start + 1, self.factors)
 
 
 @dataclass(frozen=True, kw_only=True)

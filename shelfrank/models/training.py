@@ -1,59 +1,42 @@
-"""Alternating least squares as a chain of co-grouped Spark stages.
-
-Users and items are hashed into blocks, and each block's pairs are packed and cached once. Half an
-iteration is then one shuffle of vectors and one task per block; the pairs never move again and no
-vector is collected or broadcast. :mod:`shelfrank.models.blocks` has the tasks' side of this.
+"""Training by alternating least squares, with saved progress.
 
 ``pyspark.ml``'s ALS is not used because it needs 32-bit ids, gathers all pairs of a hot item in one
 task, and can express only one of the four objectives, without biases or a warm start.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfrank.columns import FEATURES, FOLD, ITEM, PAIR, USER, WEIGHT
-from shelfrank.functions.draws import bucket, uniform_draw
+from shelfrank.columns import FEATURES, FOLD, ITEM, OTHER_SIDE, PAIR, USER, WEIGHT
+from shelfrank.functions.draws import uniform_draw
 from shelfrank.functions.literals import pick
-from shelfrank.models import blocks
 from shelfrank.models.factors import FactorModel
+from shelfrank.models.layout import Layout
 from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback, Objective
+from shelfrank.models.sizing import BlockLimits, DegreeClass, measure_degrees, plan_sides
 from shelfrank.operators.encoding import build_dictionary, translate
 from shelfrank.operators.matrix import of_items
 from shelfrank.storage.runs import RunFolder
 from shelfrank.storage.scratch import materialize, scratch_path
 
-_OTHER = {USER: ITEM, ITEM: USER}
 _STARTING_LENGTH = 0.1
 
 
-@dataclass(frozen=True)
-class BlockLimits:
-    """Bounds on one training task. The defaults suit about 2 GB of Python memory per core."""
-
-    pairs: int = 4_000_000
-    vectors: int = 200_000
-    senders: int = 256
-    """Messages from more blocks than this are first combined by tasks in between."""
-    min_hot_pairs: int = 2_000
-    """A user or item is hot above this many pairs and above a quarter of a block's share."""
-
-
 def fit(rows: DataFrame, objective: Objective, **options) -> FactorModel:
     """Train one model on ``(user_id, item_id, weight)`` rows; see :meth:`TrainingSet.fit`."""
-    with TrainingSet(rows) as training_set:
+    with TrainingSet(rows, objective.factors) as training_set:
         return training_set.fit(objective, **options)
 
 
 def fold_in(model: FactorModel, pairs: DataFrame, objective: ImplicitFeedback) -> DataFrame:
     """The best ``features`` for the users of ``pairs`` that the model lacks, its items held fixed."""
     usable = of_items(pairs, model.items).join(model.users, USER, "left_anti")
-    with TrainingSet(usable, catalogue=model.items) as training_set:
+    with TrainingSet(usable, objective.factors, catalogue=model.items) as training_set:
         return training_set.solve_users(objective, model.items)
 
 
@@ -62,20 +45,21 @@ class TrainingSet:
 
     Ids may be of any type but must not be null, and weights must be finite. With ``folds``, the rows
     have a ``fold`` column and each fit trains one model per fold at once, on the rows outside it.
-    ``catalogue`` lists all items, if there are more than occur in the rows.
+    The layout is sized for vectors of about ``factors`` values. ``catalogue`` lists all items, if
+    there are more than occur in the rows.
     """
 
     def __init__(
         self,
         rows: DataFrame,
+        factors: int,
+        *,
         folds: int | None = None,
         limits: BlockLimits = BlockLimits(),
         catalogue: DataFrame | None = None,
     ):
         self._spark = rows.sparkSession
         self._folds = folds
-        self._models = folds or 1
-        self._limits = limits
         self._id_types = {side: rows.schema[side].dataType for side in PAIR}
         listed = {USER: rows, ITEM: rows if catalogue is None else catalogue}
         self._dictionaries = {
@@ -85,24 +69,18 @@ class TrainingSet:
         }
         self._pairs = materialize(self._pairs_per_fold(rows))
 
-        sizes = self._measure()
-        means = {size[FOLD]: size["mean"] for size in sizes}
-        self._means = [means.get(fold, 0.0) for fold in range(self._models)]
-        self._row_count = sum(size["rows"] for size in sizes if size["side"] == USER)
-        self._blocks, self._hot_above = {}, {}
-        for side in PAIR:
-            self._blocks[side], self._hot_above[side] = self._plan_blocks(sizes, side)
-
-        flagged = self._with_hot_flags()
-        self._packed = {side: self._pack(flagged, side).persist() for side in PAIR}
-        self._packed[USER].union(self._packed[ITEM]).count()
+        degrees, models = measure_degrees(self._pairs), folds or 1
+        self._means = [_mean_weight(degrees, fold) for fold in range(models)]
+        self._row_count = sum(users.rows for users in degrees if users.side == USER)
+        cores = self._spark.sparkContext.defaultParallelism / models
+        self.plans = plan_sides(degrees, factors, cores, limits)
+        self._layout = Layout(self._pairs, self.plans, self._means, limits.senders)
 
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *_) -> None:
-        for packed in self._packed.values():
-            packed.unpersist()
+        self._layout.release()
 
     def fit(
         self,
@@ -124,9 +102,9 @@ class TrainingSet:
         saved = RunFolder(self._spark, progress or scratch_path(self._spark, "fit"), settings)
 
         def advance(iteration: int, side: str, vectors: DataFrame, sweeps: int) -> DataFrame:
-            origin = _OTHER[side] if sweeps % 2 else side
+            origin = OTHER_SIDE[side] if sweeps % 2 else side
             name = f"iteration-{iteration:04d}/{'users' if side == USER else 'items'}"
-            return saved.table(name, partial(self._sweep, objective, origin, vectors, sweeps))
+            return saved.table(name, partial(self._layout.sweep, objective, origin, vectors, sweeps))
 
         last = objective.iterations
         items, done = self._first_items(objective, start), 0
@@ -145,50 +123,9 @@ class TrainingSet:
         """The users' table of the model whose items have exactly the given ``features``."""
         vector = F.col(FEATURES).cast("array<double>").alias("vector")
         given = self._with_id(items, ITEM).select(F.lit(0).alias(FOLD), "id", vector)
-        users = materialize(self._sweep(objective, ITEM, given, 1))
+        users = materialize(self._layout.sweep(objective, ITEM, given, 1))
         return self._model_table(objective, USER, users)
 
-    def _sweep(self, objective: Objective, side: str, vectors: DataFrame, sweeps: int) -> DataFrame:
-        """From one side's vectors, solve the sides in turn; return the vectors solved last."""
-        placed = vectors.select(self._block(side, "id").alias("block"), "id", "vector")
-        sweep = blocks.Sweep(objective, side, _OTHER[side])
-        flow = self._per_block(side, placed, sweep.announce, blocks.MESSAGE_SCHEMA)
-        for remaining in reversed(range(sweeps)):
-            inbox, side = self._deliver(objective, flow, side), _OTHER[side]
-            sweep = blocks.Sweep(objective, side, _OTHER[side])
-            if remaining:
-                flow = self._per_block(side, inbox, sweep.solve_and_announce, blocks.MESSAGE_SCHEMA)
-            else:
-                flow = self._per_block(side, inbox, sweep.solve_and_report, blocks.VECTOR_SCHEMA)
-        fold = F.floor(F.col("block") / self._blocks[side]).cast("int")
-        return flow.withColumn(FOLD, fold).drop("block")
-
-    def _per_block(self, side: str, rows: DataFrame, task, schema: str) -> DataFrame:
-        """Run ``task`` on each cached block and its ``rows``. Only the rows are shuffled."""
-        arrivals = self._one_block_per_task(rows, side).groupBy("block")
-        groups = self._packed[side].groupBy("block").cogroup(arrivals)
-        return groups.applyInArrow(lambda packed, arrived: task(packed, arrived), schema)
-
-    def _deliver(self, objective: Objective, messages: DataFrame, sender_side: str) -> DataFrame:
-        senders = self._blocks[sender_side]
-        while senders > self._limits.senders:
-            senders = math.ceil(senders / self._limits.senders)
-            relays = messages.withColumn("relay", F.col("sender") % senders)
-            messages = relays.groupBy("block", "relay").applyInArrow(
-                blocks.merge_messages, blocks.MESSAGE_SCHEMA
-            )
-        if not objective.covers_unobserved:
-            return messages
-        further = F.when(F.col("kind") == blocks.GRAM, self._blocks[_OTHER[sender_side]] - 1)
-        targets = F.sequence("block", F.col("block") + further.otherwise(0))
-        return messages.withColumn("block", F.explode(targets))
-
-    def _one_block_per_task(self, rows: DataFrame, side: str) -> DataFrame:
-        return rows.repartitionById(self._models * self._blocks[side], "block")
-
-    def _block(self, side: str, key: str) -> Column:
-        return F.col(FOLD) * self._blocks[side] + bucket(key, self._blocks[side])
-
     def _with_id(self, rows: DataFrame, side: str) -> DataFrame:
         """Add ``id``, the integer that stands for a user or an item during training."""
         if side in self._dictionaries:
@@ -210,88 +147,6 @@ class TrainingSet:
             pairs = self._with_id(pairs, side).drop(side).withColumnRenamed("id", side)
         return pairs
 
-    def _measure(self) -> list[Row]:
-        """One row of figures per fold and side."""
-        members = self._pairs.groupingSets([[FOLD, USER], [FOLD, ITEM]], FOLD, *PAIR).agg(
-            F.when(F.grouping(ITEM) == 1, USER).otherwise(ITEM).alias("side"),
-            F.count("*").alias("pairs"),
-            F.sum("rows").alias("rows"),
-            F.sum("total").alias("total"),
-        )
-        sizes = members.groupBy(FOLD, "side").agg(
-            F.count("*").alias("members"),
-            F.sum("pairs").alias("pairs"),
-            F.max("pairs").alias("most_pairs"),
-            F.sum("rows").alias("rows"),
-            # Rounded, because the last digits of a sum depend on the order of its terms.
-            F.round(F.sum("total") / F.sum("rows"), 12).alias("mean"),
-        )
-        return sizes.collect()
-
-    def _plan_blocks(self, sizes: list[Row], side: str) -> tuple[int, int | None]:
-        """A side's blocks per fold, and above how many pairs a member is hot; None if none is."""
-
-        def most(figure: str, of_side: str = side) -> int:
-            return max((size[figure] for size in sizes if size["side"] == of_side), default=1)
-
-        limits, pairs = self._limits, most("pairs")
-        # A block receives a vector per pair, unless all the other side's vectors fit in anyway.
-        few_partners = most("members", _OTHER[side]) <= limits.vectors
-        needed = max(
-            pairs / (limits.pairs if few_partners else min(limits.pairs, limits.vectors)),
-            most("members") / limits.vectors,
-        )
-        # Messages grow with the square of the blocks, so idle cores are filled only within reason.
-        cores = self._spark.sparkContext.defaultParallelism
-        useful = min(cores / self._models, math.sqrt(pairs / 2000))
-        count = math.ceil(max(needed, useful))
-        hot_above = max(pairs // (4 * count), limits.min_hot_pairs)
-        return min(count, most("members")), hot_above if most("most_pairs") > hot_above else None
-
-    def _with_hot_flags(self) -> DataFrame:
-        """At most four members per block can be hot, which bounds the lists that are broadcast."""
-        flagged = self._pairs
-        for side, threshold in self._hot_above.items():
-            flag = f"{side}_is_hot"
-            if threshold is None:
-                flagged = flagged.withColumn(flag, F.lit(False))
-                continue
-            hot = self._pairs.groupBy(FOLD, side).agg((F.count("*") > threshold).alias(flag))
-            flagged = flagged.join(F.broadcast(materialize(hot.where(flag))), [FOLD, side], "left")
-        return flagged.fillna(False)
-
-    def _pack(self, flagged: DataFrame, side: str) -> DataFrame:
-        """One row per block of a side, empty blocks included, each in a partition of its own."""
-        other = _OTHER[side]
-        links = flagged.select(
-            self._block(side, side).alias("block"),
-            F.col(side).alias("id"),
-            F.col(f"{side}_is_hot").alias("is_hot"),
-            self._block(other, other).alias("partner_block"),
-            F.col(other).alias("partner"),
-            F.col(f"{other}_is_hot").alias("partner_is_hot"),
-            "rows",
-            "total",
-        )
-        if self._hot_above[side] is not None:
-            # A hot member needs to know only which blocks its ordinary partners are in.
-            is_route = F.col("is_hot") & ~F.col("partner_is_hot")
-            blank = dict.fromkeys(["partner", "rows", "total"], F.lit(0))
-            links = links.where(~is_route).union(links.where(is_route).withColumns(blank).distinct())
-
-        own_blocks, partner_blocks, means = self._blocks[side], self._blocks[other], self._means
-
-        def pack(key: tuple, _: pa.Table, block_links: pa.Table) -> pa.Table:
-            number = key[0].as_py()
-            fold = number // own_blocks
-            return blocks.pack_block(number, fold * partner_blocks, means[fold], block_links)
-
-        numbers = self._spark.range(self._models * own_blocks)
-        numbers = self._one_block_per_task(numbers.select(F.col("id").cast("int").alias("block")), side)
-        grouped = self._one_block_per_task(links, side).groupBy("block")
-        packed = numbers.groupBy("block").cogroup(grouped).applyInArrow(pack, blocks.BLOCK_SCHEMA)
-        return self._one_block_per_task(packed, side)
-
     def _first_items(self, objective: Objective, start: DataFrame | None) -> DataFrame:
         spread = _STARTING_LENGTH * math.sqrt(12 / max(objective.factors, 1))
         features = F.transform(
@@ -323,3 +178,9 @@ class TrainingSet:
             named = vectors.withColumn(side, F.col("id").cast(self._id_types[side]))
         keys = [FOLD, side] if self._folds else [side]
         return named.select(*keys, "observations", *objective.model_columns(side, F.col("vector")))
+
+
+def _mean_weight(degrees: list[DegreeClass], fold: int) -> float:
+    """Rounded, because the last digits of a sum depend on the order of its terms."""
+    users = [group for group in degrees if group.fold == fold and group.side == USER]
+    return round(sum(group.total for group in users) / max(sum(group.rows for group in users), 1), 12)

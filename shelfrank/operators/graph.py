@@ -4,36 +4,43 @@ Every step is an aggregate that combines before its shuffle, or a join with a wr
 adaptive execution broadcasts when it is small and splits when a key is hot.
 """
 
-from contextlib import ExitStack
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, PAIR, USER
-from shelfrank.storage.scratch import materialize, materialize_counted, scratch_root
+from shelfrank.storage.scratch import materialize, materialize_counted
+
+# Fewer removed ids than this are cheaper to join against again than to rewrite the pairs without.
+REWRITE_ABOVE = 500_000
+_BATCHES_AT_ONCE = 100
 
 
 def dense_core(pairs: DataFrame, min_items_per_user: int, min_users_per_item: int) -> DataFrame:
     """The largest set of pairs in which every user and every item has enough partners.
 
     Removing a thin user can make an item thin and the reverse, so this repeats until nothing is
-    left to remove. Only the latest copy of the pairs is kept on disk.
+    left to remove.
     """
-    scratch = scratch_root(pairs.sparkSession)
     enough = F.when(F.col(ITEM).isNull(), min_items_per_user).otherwise(min_users_per_item)
-    previous_copy = ExitStack()
+    core = stored = materialize(pairs)
+    removed, removed_count = stored.select(*PAIR).limit(0), 0
     while True:
-        with previous_copy:
-            previous_copy = ExitStack()
-            pairs = previous_copy.enter_context(scratch.temporary("core")).publish_table(pairs)
-        degrees = pairs.groupingSets([[USER], [ITEM]], *PAIR).count()
-        thin, thin_count = materialize_counted(degrees.where(F.col("count") < enough))
-        if thin_count == 0:
-            with previous_copy:
-                return materialize(pairs)
-        for side in PAIR:
-            pairs = pairs.join(thin.select(side), side, "left_anti").select(*pairs.columns)
+        degrees = core.groupingSets([[USER], [ITEM]], *PAIR).count()
+        thin = degrees.where(F.col("count") < enough).select(*PAIR)
+        before = removed_count
+        removed, removed_count = materialize_counted(removed.union(thin))
+        if removed_count == before:
+            return core.select(*pairs.columns)
+        core = stored.join(removed.select(USER).dropna(), USER, "left_anti")
+        core = core.join(removed.select(ITEM).dropna(), ITEM, "left_anti")
+        if removed_count > REWRITE_ABOVE:
+            core = stored = materialize(core)
+            removed, removed_count = removed.limit(0), 0
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -64,26 +71,46 @@ def components(pairs: DataFrame) -> DataFrame:
 def _contract(members: DataFrame, links: DataFrame) -> DataFrame:
     """Rewrite the ``node`` of ``members`` until all that ``links`` connect share one.
 
-    Each step merges every node into the neighbour, or itself, with the lowest random priority. That
-    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, 2020), so the number
-    of steps is logarithmic instead of the graph's diameter.
+    Each step gives the nodes random priorities and merges every node into the best one that any task
+    can reach from it over its own share of the links. With neighbours alone, that shrinks even a
+    long chain by a constant factor (Boegeholz, Brand and Todor, 2020), so the number of steps is
+    logarithmic at worst instead of the graph's diameter.
     """
     for step in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links, remaining = materialize_counted(ordered.where("a != b").distinct())
         if remaining == 0:
             return members
-        a_wins = F.xxhash64(F.lit(step), "a") <= F.xxhash64(F.lit(step), "b")
-        offers = links.select(
-            F.explode(F.array("a", "b")).alias("old"),
-            F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("new"),
-        )
-        priority = F.xxhash64(F.lit(step), "new")
-        merges = materialize(offers.groupBy("old").agg(F.min_by("new", priority).alias("new")))
+        priorities = {f"priority_{end}": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
+        offers = links.withColumns(priorities).mapInArrow(_offers, links.toDF("old", "new").schema)
+        best = F.min_by("new", F.xxhash64(F.lit(step), "new"))
+        merges = materialize(offers.groupBy("old").agg(best.alias("new")))
         members = _relabel(members, "node", merges)
         links = _relabel(_relabel(links, "a", merges), "b", merges)
 
 
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a bounded run of links at a time, each node with the best node connected to it."""
+    while run := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(run)
+        ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
+        nodes, places = ends.dictionary, ends.indices.to_numpy()
+        priorities = np.empty(len(nodes), np.int64)
+        priorities[places] = np.concatenate([links["priority_a"], links["priority_b"]])
+        best_first = np.argsort(priorities)
+        roots = _lowest_connected(*np.argsort(best_first)[places].reshape(2, -1), len(nodes))
+        yield pa.record_batch({"old": nodes.take(best_first), "new": nodes.take(best_first[roots])})
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    roots = np.arange(nodes)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")

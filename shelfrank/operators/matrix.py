@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.columns import ITEM, PAIR, USER, WEIGHT
+from shelfrank.columns import ITEM, OTHER_SIDE, PAIR, USER, WEIGHT
 
 # Confidence per unit of weight, as recommended by Hu, Koren and Volinsky (2008).
 CONFIDENCE_ALPHA = 40.0
@@ -35,8 +35,7 @@ def with_confidence(pairs: DataFrame, alpha: float = CONFIDENCE_ALPHA) -> DataFr
 
 def transpose(rows: DataFrame) -> DataFrame:
     """Exchange the roles of users and items. This only renames; nothing is shuffled."""
-    swapped = {USER: ITEM, ITEM: USER}
-    return rows.toDF(*(swapped.get(name, name) for name in rows.columns))
+    return rows.toDF(*(OTHER_SIDE.get(name, name) for name in rows.columns))
 
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:

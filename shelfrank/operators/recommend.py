@@ -84,7 +84,7 @@ def similar_users(users: DataFrame, n: int, *, recall: float = 0.97) -> DataFram
     ``n + 1`` can be on anyone's list, so a crowd of equal vectors is not compared with itself.
     """
     askers = users.where(has_direction(FEATURES)).select(USER, FEATURES)
-    by_direction = askers.withColumn("direction", direction(FEATURES))
+    by_direction = askers.withColumn("direction", F.xxhash64(direction(FEATURES)))
     distinct = top_n(by_direction, "direction", [USER], n + 1).select(USER, FEATURES)
     itself = askers.select(USER, F.col(USER).alias(ITEM))
     ranked = approximate_matches(

@@ -90,7 +90,7 @@ def altered_users(split: DataFrame) -> DataFrame:
 
 
 def _fraction(share: float) -> Fraction:
-    """The share as it was written: in floating point, 7% of 100 would round up to 8."""
+    """The share as it was written: in floating point, the ceiling of 7% of 100 is 8."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies between 0 and 1, not at {share}")
     return Fraction(str(share))

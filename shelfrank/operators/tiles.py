@@ -131,7 +131,9 @@ class Tiling:
         parts = [self._users.select("*", untested, along_block), self._items.select("*", along_shard)]
         if pairs is not None:
             is_test = F.col(IS_TEST) if IS_TEST in pairs.columns else untested
-            pairs = self._in_users_cell(pairs.select(*PAIR, is_test), _PAIR_ROW)
+            # Arrow takes quadratic time to write a run of null lists, so pairs get empty ones.
+            pairs = pairs.select(*PAIR, is_test, F.array().alias(FEATURES))
+            pairs = self._in_users_cell(pairs, _PAIR_ROW)
             parts.append(pairs.withColumn(_TILE, block_start + shard))
         if probes is not None:
             probes = self._in_users_cell(probes.select(USER, FEATURES), _PROBE_ROW)

@@ -1,11 +1,17 @@
 """The shop's tables under the shared column names."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.preferences import HIDDEN_SHARE
 from shelfrank.operators.preferences import preference_pairs
 from shelfrank.operators.splits import exact_pair_split
-from shelfrank.sources.tables import GROCERY, WEB_SHOP, WHOLESALE, load_table
+from shelfrank.sources.tables import GROCERY, WEB_SHOP, WHOLESALE, load_table, table_path
+from shelfrank.storage.scratch import scratch_path
+
+Result = TypeVar("Result")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +42,10 @@ def bought(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those pairs with the same fifth hidden on every run, so that models can be compared."""
     return exact_pair_split(bought(spark, data_dir), HIDDEN_SHARE)
+
+
+def run_job(
+    job: Callable[..., Result], spark: SparkSession, data_dir: str, table: str, /, **options
+) -> Result:
+    """Run a job on one of the tables, with its output in the scratch folder."""
+    return job(spark, table_path(data_dir, table), scratch_path(spark, job.__name__), **options)

@@ -1,80 +1,74 @@
 """The end-to-end jobs, run with their default parameters on the tables of a data folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import events, preferences, purchases, ratings
+from shelfrank.plans.inputs import run_job
 from shelfrank.sources.tables import table_path
-from shelfrank.storage.scratch import scratch_path
 
 
 def purchase_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five named products that each wholesale customer has not bought."""
-    return _run(purchases.purchase_recommender, spark, data_dir, "invoice_lines")
+    return run_job(purchases.purchase_recommender, spark, data_dir, "invoice_lines")
 
 
 def event_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items that each visitor of the web shop has not seen."""
-    return _run(events.event_recommender, spark, data_dir, "visitor_events")
+    return run_job(events.event_recommender, spark, data_dir, "visitor_events")
 
 
 def event_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web shop item with itself and the two items most like it in who clicks them."""
-    return _run(events.event_neighbours, spark, data_dir, "visitor_events")
+    return run_job(events.event_neighbours, spark, data_dir, "visitor_events")
 
 
 def event_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks after the training days the click model and popularity each foresee."""
-    return _run(events.event_backtest, spark, data_dir, "visitor_events")
+    return run_job(events.event_backtest, spark, data_dir, "visitor_events")
 
 
 def masked_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision at five of a confidence model trained without a fifth of the preferences."""
-    return _run(preferences.masked_precision, spark, data_dir, "customer_preferences")
+    return run_job(preferences.masked_precision, spark, data_dir, "customer_preferences")
 
 
 def masked_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean AUC of popularity and of a model trained without a fifth of the preferences."""
-    return _run(preferences.masked_auc, spark, data_dir, "customer_preferences")
+    return run_job(preferences.masked_auc, spark, data_dir, "customer_preferences")
 
 
 def tune_confidence_by_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four settings of the confidence model, compared by their hits among hidden purchases."""
-    return _run(preferences.precision_search, spark, data_dir, "customer_preferences")
+    return run_job(preferences.precision_search, spark, data_dir, "customer_preferences")
 
 
 def request_answering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each requested customer and five neighbours for each requested product."""
     requests = table_path(data_dir, "serving_requests")
     job = preferences.request_answering
-    return _run(job, spark, data_dir, "customer_preferences", requests=requests)
+    return run_job(job, spark, data_dir, "customer_preferences", requests=requests)
 
 
 def implicit_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products per customer and ten customers per product, with the model's test error."""
-    return _run(ratings.implicit_recommender, spark, data_dir, "customer_ratings")
+    return run_job(ratings.implicit_recommender, spark, data_dir, "customer_ratings")
 
 
 def implicit_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen settings of the implicit model over five folds, with the winner's test error."""
-    return _run(ratings.implicit_grid_search, spark, data_dir, "customer_ratings")
+    return run_job(ratings.implicit_grid_search, spark, data_dir, "customer_ratings")
 
 
 def rating_top_n_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's ten best test products under a new rating model, with its test error."""
-    return _run(ratings.rating_top_n, spark, data_dir, "customer_ratings")
+    return run_job(ratings.rating_top_n, spark, data_dir, "customer_ratings")
 
 
 def rating_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating model's error on each of five folds."""
-    return _run(ratings.rating_cross_validation, spark, data_dir, "customer_ratings")
+    return run_job(ratings.rating_cross_validation, spark, data_dir, "customer_ratings")
 
 
 def rating_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four settings of the rating model, compared over three folds."""
-    return _run(ratings.rating_grid_search, spark, data_dir, "customer_ratings")
-
-
-def _run(job: Callable, spark: SparkSession, data_dir: str, table: str, **options) -> DataFrame:
-    return job(spark, table_path(data_dir, table), scratch_path(spark, job.__name__), **options)
+    return run_job(ratings.rating_grid_search, spark, data_dir, "customer_ratings")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, PAIR, USER, WEIGHT
+from shelfrank.jobs.purchases import stock_number_matrix
 from shelfrank.operators import graph, purchases
 from shelfrank.operators.profiling import matrix_shape, with_figure
 from shelfrank.plans import inputs
 from shelfrank.sources.tables import WHOLESALE
-from shelfrank.storage.scratch import materialize, scratch_path
+from shelfrank.storage.scratch import materialize
 
 CORE_MIN_CODES_PER_CUSTOMER = 5
 CORE_MIN_CUSTOMERS_PER_CODE = 3
@@ -48,12 +49,7 @@ def purchase_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_stock_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product by customer matrix on integer stock numbers. Other codes are quarantined."""
-    bought = materialize(_purchases(spark, data_dir))
-    set_aside = WHOLESALE.restore(purchases.without_stock_number(bought))
-    set_aside.write.parquet(scratch_path(spark, "quarantine"))
-    matrix = WHOLESALE.restore(purchases.by_stock_number(bought))
-    stock_number = F.col(WHOLESALE.item).alias("stock_number")
-    return matrix.select(stock_number, WHOLESALE.user, WHOLESALE.weight, "spellings")
+    return inputs.run_job(stock_number_matrix, spark, data_dir, "invoice_lines")
 
 
 def dense_purchase_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import FEATURES, ITEM, PAIR, PREDICTION, SCORE, USER, WEIGHT
 from shelfrank.functions.vectors import has_direction
 from shelfrank.operators import recommend
+from shelfrank.operators.matrix import has_both_ids
 from shelfrank.plans import inputs
 from shelfrank.sources.stored_models import stored_ranking_model, stored_rating_model
 from shelfrank.sources.tables import GROCERY
@@ -34,7 +35,7 @@ def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_rated_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the products on each customer's rating rows, the ten with the highest estimates."""
-    candidates = inputs.ratings(spark, data_dir).select(*PAIR).dropna().distinct()
+    candidates = inputs.ratings(spark, data_dir).where(has_both_ids()).select(*PAIR).distinct()
     estimates = stored_rating_model(spark, data_dir).predict_all(candidates)
     counts = candidates.groupBy(USER).agg(F.count(ITEM).alias("candidates"))
     best = recommend.rank_predictions(estimates, 10)

@@ -6,45 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import BIAS, FEATURES, ITEM, USER
-from shelfrank.jobs.preferences import PRECISION_MODEL
-from shelfrank.jobs.ratings import IMPLICIT_TEST_SHARE, RATING_TEST_SHARE
+from shelfrank.jobs import models
+from shelfrank.jobs.ratings import IMPLICIT_TEST_SHARE
 from shelfrank.models.factors import FactorModel
-from shelfrank.models.objectives import (
-    BiasedRatings,
-    ImplicitFeedback,
-    Objective,
-    ScaledConfidence,
-    SvdPlusPlus,
-)
-from shelfrank.models.training import fit, fold_in
+from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback
+from shelfrank.models.training import fit
 from shelfrank.operators import splits
-from shelfrank.operators.matrix import of_items, transpose
+from shelfrank.operators.matrix import transpose
 from shelfrank.operators.metrics import prediction_errors
 from shelfrank.operators.preferences import rating_pairs, valid_ratings
 from shelfrank.operators.profiling import with_figure
 from shelfrank.plans import inputs
-from shelfrank.sources.stored_models import RANKING_FACTORS, stored_ranking_model
 from shelfrank.sources.tables import GROCERY
-from shelfrank.storage.scratch import materialize, scratch_path
-
-# How the stored ranking model is brought up to date.
-REFRESH = ScaledConfidence(factors=RANKING_FACTORS, iterations=5, double_precision=True)
+from shelfrank.storage.scratch import materialize
 
 
 def fit_implicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product vectors from ratings read as implicit feedback."""
-    model = _fit_and_store(rating_pairs(inputs.ratings(spark, data_dir)), ImplicitFeedback())
+    model = inputs.run_job(models.train_implicit, spark, data_dir, "customer_ratings")
     return _both_sides(model, "pairs")
 
 
 def fit_confidence_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product vectors from preferences, with confidence forty times the weight."""
-    return _both_sides(_fit_and_store(inputs.bought(spark, data_dir), PRECISION_MODEL), "pairs")
+    model = inputs.run_job(models.train_confidence, spark, data_dir, "customer_preferences")
+    return _both_sides(model, "pairs")
 
 
 def fit_biased_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating model of a mean, biases and vectors, fitted to 70% of the ratings."""
-    model = _fit_and_store(_training_ratings(spark, data_dir), BiasedRatings())
+    model = inputs.run_job(models.train_ratings, spark, data_dir, "customer_ratings")
     return _rating_model_rows(model, FEATURES)
 
 
@@ -53,20 +44,20 @@ def fit_svdpp_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A customer's ``features`` are returned without the part that their products imply.
     """
-    model = _fit_and_store(_training_ratings(spark, data_dir), SvdPlusPlus(), save_every=1)
+    model = inputs.run_job(models.train_svdpp, spark, data_dir, "customer_ratings")
     own_part = replace(model, users=model.users.withColumn(FEATURES, F.col("own_features")))
     return _rating_model_rows(own_part, FEATURES, "implied")
 
 
 def rating_baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Biases alone, products fitted first: they tell generous customers from well-liked products."""
+    """Biases alone, products first: they tell generous customers from well-liked products."""
     rated = valid_ratings(inputs.ratings(spark, data_dir))
     model = fit(transpose(rated), BiasedRatings(factors=0, double_precision=True))
     return _rating_model_rows(model.transposed())
 
 
 def implicit_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The implicit model's predictions for the 20% of pairs it was not trained on, with their RMSE."""
+    """The implicit model's predictions for the 20% of pairs kept from it, with their RMSE."""
     pairs = rating_pairs(inputs.ratings(spark, data_dir))
     split = splits.random_pair_split(pairs, IMPLICIT_TEST_SHARE)
     model = fit(splits.training_part(split), ImplicitFeedback())
@@ -76,35 +67,19 @@ def implicit_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors for the customers whom the stored model lacks, from their history alone.
-
-    The model is saved again with these customers added and the stored ones unchanged.
-    """
-    model = stored_ranking_model(spark, data_dir)
-    newcomers = fold_in(model, inputs.bought(spark, data_dir), REFRESH)
-    model.with_users(newcomers).save(scratch_path(spark, "model"))
+    """Vectors for the customers whom the stored model lacks, from their history alone."""
+    job = models.add_new_customers
+    newcomers = inputs.run_job(job, spark, data_dir, "customer_preferences", data_dir=data_dir)
     return GROCERY.restore(_loadings(newcomers, USER))
 
 
 def resume_factor_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored product vectors after five more iterations, with both sides saved after each."""
-    stored = stored_ranking_model(spark, data_dir).items
-    pairs = of_items(inputs.bought(spark, data_dir), stored)
-    model = fit(pairs, REFRESH, start=stored, save_every=1, save_users=True)
+    """The stored product vectors after five more iterations on current preferences."""
+    job = models.refresh_ranking_model
+    model = inputs.run_job(job, spark, data_dir, "customer_preferences", data_dir=data_dir)
     return GROCERY.restore(_loadings(model.items, ITEM))
 
 
-def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = valid_ratings(inputs.ratings(spark, data_dir))
-    return splits.training_part(splits.exact_pair_split(rated, RATING_TEST_SHARE))
-
-
-def _fit_and_store(rows: DataFrame, objective: Objective, **options) -> FactorModel:
-    path = scratch_path(rows.sparkSession, "model")
-    fit(rows, objective, **options).save(path)
-    return FactorModel.load(rows.sparkSession, path)
-
-
 def _both_sides(model: FactorModel, count_name: str) -> DataFrame:
     customers, products = (
         table.select(F.lit(side).alias("side"), "*").withColumnsRenamed(
@@ -116,8 +91,8 @@ def _both_sides(model: FactorModel, count_name: str) -> DataFrame:
 
 
 def _rating_model_rows(model: FactorModel, *vectors: str) -> DataFrame:
-    mean = F.lit(model.global_mean).alias("global_mean")
-    return _both_sides(model, "ratings").select("side", "entity_id", "ratings", mean, BIAS, *vectors)
+    rows, mean = _both_sides(model, "ratings"), F.lit(model.global_mean).alias("global_mean")
+    return rows.select("side", "entity_id", "ratings", mean, BIAS, *vectors)
 
 
 def _loadings(table: DataFrame, key: str) -> DataFrame:

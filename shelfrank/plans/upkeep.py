@@ -1,67 +1,55 @@
 """Queries that build a stored table step by step, as daily runs would, and return its content."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import PAIR, USER
-from shelfrank.operators import incremental
-from shelfrank.operators.events import calendar_index
+from shelfrank.jobs import upkeep
+from shelfrank.jobs.events import store_events
+from shelfrank.operators.incremental import delivery_dates
 from shelfrank.plans import inputs
-from shelfrank.sources.event_store import write_event_store
-from shelfrank.sources.stored_models import stored_ranking_model
-from shelfrank.sources.tables import GROCERY, WEB_SHOP, load_table
-from shelfrank.sources.text_export import append_export, read_export
+from shelfrank.sources.tables import table_path
 from shelfrank.storage.scratch import scratch_path
-from shelfrank.storage.tables import GrowingTable, KeyedTable
 
 CATCH_UP_RUNS = 3
 
 
 def append_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a text export holds after the invoice lines were appended twice: each row's copies."""
-    lines, folder = load_table(spark, data_dir, "invoice_lines"), scratch_path(spark, "export")
-    append_export(lines, folder)
-    append_export(lines, folder)
-    exported = read_export(spark, folder, lines.schema)
-    return exported.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    source, folder = table_path(data_dir, "invoice_lines"), scratch_path(spark, "export")
+    upkeep.export_table(spark, source, folder)
+    exported = upkeep.export_table(spark, source, folder)
+    return exported.groupBy(*exported.columns).agg(F.count("*").alias("copies"))
 
 
 def store_events_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the click log with one folder per date, and return each date's size and span."""
-    events = load_table(spark, data_dir, "visitor_events")
-    return calendar_index(write_event_store(events, scratch_path(spark, "events")))
+    return inputs.run_job(store_events, spark, data_dir, "visitor_events")
 
 
 def merge_daily_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visitor by item table once all deliveries of events are merged into it."""
-    table = KeyedTable(spark, scratch_path(spark, "interactions"), PAIR)
-    for events in _catch_up(inputs.events(spark, data_dir)):
-        incremental.merge_deliveries(table, events)
-    return WEB_SHOP.restore(table.read())
+    return _catch_up(upkeep.merge_deliveries, spark, data_dir)
 
 
 def extend_visitor_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visitor codes once all deliveries have added their new visitors."""
-    dictionary = GrowingTable(spark, scratch_path(spark, "visitor-codes"))
-    for events in _catch_up(inputs.events(spark, data_dir)):
-        incremental.extend_user_codes(dictionary, events)
-    return WEB_SHOP.restore(dictionary.read().withColumnRenamed("code", "visitor_code"))
+    return _catch_up(upkeep.extend_visitor_codes, spark, data_dir)
 
 
 def upsert_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's stored list of five, after the ratings have replaced the stale ones."""
-    model, bought = stored_ranking_model(spark, data_dir), inputs.bought(spark, data_dir)
-    table = KeyedTable(spark, scratch_path(spark, "lists"), [USER])
-    incremental.publish_lists(table, model, bought, 5)
-    incremental.refresh_lists(table, model, bought, inputs.ratings(spark, data_dir), 5)
-    return GROCERY.restore(table.read().withColumnRenamed("items", "products"))
-
-
-def _catch_up(events: DataFrame) -> Iterator[DataFrame]:
-    """All events, in a few consecutive runs of whole deliveries."""
-    days = incremental.delivery_dates(events)
-    for run in range(CATCH_UP_RUNS):
-        share = days[run * len(days) // CATCH_UP_RUNS : (run + 1) * len(days) // CATCH_UP_RUNS]
-        yield events.where(F.col(incremental.DELIVERY).isin(share))
+    job = upkeep.refresh_lists
+    return inputs.run_job(job, spark, data_dir, "customer_ratings", data_dir=data_dir)
+
+
+def _catch_up(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``job`` over the whole click log, in a few consecutive runs of whole deliveries."""
+    days = ["", *map(str, delivery_dates(inputs.events(spark, data_dir)))]
+    cuts = [days[run * (len(days) - 1) // CATCH_UP_RUNS] for run in range(CATCH_UP_RUNS + 1)]
+    source, output = table_path(data_dir, "visitor_events"), scratch_path(spark, job.__name__)
+    for after, through in pairwise(cuts):
+        table = job(spark, source, output, after=after, through=through)
+    return table

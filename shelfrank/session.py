@@ -1,10 +1,13 @@
-"""The Spark session for the command line. The library itself works in any session."""
+"""Spark sessions. The library works in any session and leaves its settings as they are."""
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     # Split a hot key's share of a join even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run many short queries: keep their compiled code, and record no Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -13,3 +16,16 @@ SETTINGS = {
 def build_session(name: str = "shelfrank", settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for long chains of stages whose partitioning is already decided.
+
+    Planning again and compiling code for each of those stages would take longer than small ones run.
+    """
+    sibling = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+    for key, value in (inherited | fixed).items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -1,7 +1,7 @@
 """Click-log CSV files, read so that every malformed line is kept exactly as it came.
 
-Spark's CSV reader would silently drop repeated headers and lines of spaces, and accept signs and
-padding in ids. The files are therefore read as splittable text and parsed against ``FIELDS``.
+Spark's CSV reader would silently drop lines of spaces, look past a blank first line for the header
+and accept signed ids. The files are read as splittable text instead, and parsed against ``FIELDS``.
 """
 
 from collections.abc import Iterator

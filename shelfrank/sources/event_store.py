@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import epoch_ms_to_date, parse_day
 from shelfrank.sources.tables import SCHEMAS
-from shelfrank.storage.folders import Folder
 
 EVENT_DATE = "event_date"
 
 
-def write_event_store(events: DataFrame, folder: str) -> DataFrame:
-    """Store every row under its date, a null date included, and return the store.
+def in_calendar_order(events: DataFrame) -> DataFrame:
+    """Every row with its ``event_date``, null included, arranged for a write partitioned by it.
 
-    Rebalancing lets Spark split a busy day over many tasks and gather quiet ones. The store appears
-    all at once, so a stopped write can simply be run again.
+    Rebalancing lets Spark split a busy day over many tasks and gather quiet ones.
     """
-    ordered = (
+    return (
         events.withColumn(EVENT_DATE, epoch_ms_to_date("event_ms"))
         .hint("rebalance", EVENT_DATE)
         .sortWithinPartitions(EVENT_DATE, "event_ms")
     )
-    return Folder(events.sparkSession, folder).publish_table(ordered, partition_by=EVENT_DATE)
 
 
 def read_event_days(

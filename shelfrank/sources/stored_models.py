@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from shelfrank.columns import BIAS, FEATURES, ITEM, USER
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.preferences import RATING_SCALE
-from shelfrank.sources.tables import GROCERY, load_table
+from shelfrank.sources.tables import GROCERY, load_table, table_path
 
 # What the tables do not record themselves: the vector lengths and the rating model's mean.
 RANKING_FACTORS = 16
 RATING_FACTORS = 8
 RATING_MEAN = 0.5625
 
+_TABLES = ("customer_factors", "product_factors")
+
+
+def model_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in _TABLES]
+
 
 def stored_ranking_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model that orders products by a plain dot product."""
@@ -34,5 +40,4 @@ def stored_rating_model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 
 def _factor_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("customer_factors", "product_factors")
-    return [GROCERY.adopt(load_table(spark, data_dir, name)) for name in names]
+    return [GROCERY.adopt(load_table(spark, data_dir, name)) for name in _TABLES]

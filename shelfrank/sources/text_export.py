@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\0", "%00"), ("\ufeff", "%EF%BB%BF"))
 _FORMAT = {
     "header": True,
+    "quoteAll": True,
     "escape": '"',
     "nullValue": "%NULL",
     "ignoreLeadingWhiteSpace": False,

@@ -34,7 +34,11 @@ class RunFolder:
                 "choose a new folder"
             )
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(
+        self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None
+    ) -> DataFrame:
         """The stored table ``name``. ``build`` is called only if it is not there yet."""
         target = self.folder / name
-        return target.read_table() if target.exists() else target.publish_table(build())
+        if target.exists():
+            return target.read_table()
+        return target.publish_table(build(), partition_by)
