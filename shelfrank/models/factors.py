@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import BIAS, FEATURES, FOLD, ITEM, PREDICTION, USER
 from shelfrank.functions.numbers import clip, or_zero
 from shelfrank.functions.vectors import dot
+from shelfrank.operators.lookup import look_up
 from shelfrank.operators.matrix import transpose
 from shelfrank.storage.folders import Folder
 
@@ -97,7 +98,7 @@ class FactorModel:
     def predict_known(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows whose user and item the model knows; drop the others."""
         prediction = self._clipped(self._unclipped())
-        return self._look_up(rows, "inner").select(*rows.columns, prediction.alias(PREDICTION))
+        return self._with_terms(rows, "inner").select(*rows.columns, prediction.alias(PREDICTION))
 
     def predict_all(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to every row, leaving out the terms that need an unknown id.
@@ -106,7 +107,7 @@ class FactorModel:
         had to be brought back onto the scale.
         """
         raw = F.col(PREDICTION)
-        estimates = self._look_up(rows, "left").select(
+        estimates = self._with_terms(rows, "left").select(
             *rows.columns,
             self._unclipped().alias(PREDICTION),
             F.col("_user_features").isNotNull().alias("user_known"),
@@ -115,16 +116,13 @@ class FactorModel:
         clipped = self._clipped(raw)
         return estimates.withColumns({"clipped": raw != clipped, PREDICTION: clipped})
 
-    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
-        """Users come first: items are mostly few enough for Spark to join without another shuffle.
-
-        Both are plain joins of stored tables, so adaptive execution splits a hot id's rows.
-        """
+    def _with_terms(self, rows: DataFrame, how: str) -> DataFrame:
+        """Users come first: items are mostly few enough for Spark to join without another shuffle."""
         folds = [FOLD] if FOLD in self.users.columns else []
         for key, table, prefix in ((USER, self.users, "_user"), (ITEM, self.items, "_item")):
             bias = F.col(BIAS).cast("double") if BIAS in table.columns else F.lit(0.0)
             terms = bias.alias(f"{prefix}_bias"), F.col(FEATURES).alias(f"{prefix}_features")
-            rows = rows.join(table.select(*folds, key, *terms), [*folds, key], how)
+            rows = look_up(rows, table.select(*folds, key, *terms), [*folds, key], how)
         return rows
 
     def _unclipped(self) -> Column:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfrank.columns import ITEM, USER
+from shelfrank.operators.lookup import look_up
 from shelfrank.operators.ordering import with_position
 from shelfrank.storage.scratch import materialize
 
@@ -22,7 +23,7 @@ def build_dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
 
 def translate(rows: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
     """Add the dictionary's other column, in either direction; null where it has no entry."""
-    return rows.join(dictionary, column, "left")
+    return look_up(rows, dictionary, [column])
 
 
 def encode_matrix(

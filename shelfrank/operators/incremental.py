@@ -33,7 +33,7 @@ def merge_deliveries(table: KeyedTable, events: DataFrame) -> list[date]:
     The deliveries are recorded in the same commit as their rows, so none is ever counted twice.
     """
     new = sorted(set(delivery_dates(events)) - merged_deliveries(table))
-    if not new:
+    if table.versions() and not new:
         return new
     changes = (
         weighted_events(events.where(F.col(DELIVERY).isin(new)))

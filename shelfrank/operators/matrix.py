@@ -40,9 +40,14 @@ def transpose(rows: DataFrame) -> DataFrame:
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of the users that occur in ``users``, however often they do."""
-    return rows.join(users.select(USER).distinct(), USER, "left_semi")
+    return rows.join(_distinct_ids(users, USER), USER, "left_semi")
 
 
 def of_items(rows: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of the items that occur in ``items``, however often they do."""
-    return rows.join(items.select(ITEM).distinct(), ITEM, "left_semi")
+    return rows.join(_distinct_ids(items, ITEM), ITEM, "left_semi")
+
+
+def _distinct_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Grouped inside a struct, so that a join shuffles the ids anew and may then split a hot key."""
+    return rows.select(F.struct(key).alias("ids")).distinct().select("ids.*")

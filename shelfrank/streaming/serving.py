@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.columns import ITEM, USER
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.incremental import add_stored
+from shelfrank.operators.lookup import look_up
 from shelfrank.operators.matrix import of_users
 from shelfrank.operators.metrics import error_sums, with_mean_errors
 from shelfrank.operators.preferences import valid_ratings
@@ -42,10 +43,10 @@ def answer_requests(
         with scratch.temporary("requests") as folder:
             # As a table the batch has a known size, so the model need not be shuffled to meet it.
             new = folder.publish_table(calls.where("is_new").select("request_id", USER))
-            known = of_users(model.users, new).select(USER, F.lit(True).alias("known"))
-            flagged = new.join(known, USER, "left").fillna({"known": False})
             ranked = recommend_items(model, n, seen=seen, users=new)
-            answers = with_item_list(flagged, ranked, "items")
+            known = of_users(model.users, new).select(USER, F.lit(True).alias("known"))
+            answers = look_up(new, with_item_list(known, ranked, "items"), [USER])
+            answers = answers.fillna({"known": False}).withColumn("items", F.coalesce("items", F.array()))
             table.append(answers.select("request_id", USER, "known", "items"), version=version)
 
     return follow(first_calls, table, commit, checkpoint, every)
@@ -60,8 +61,8 @@ def follow_rating_errors(
 ) -> StreamingQuery:
     """Keep a rating model's ``rmse`` and ``mae`` per item, the table's key.
 
-    The running sums live in the table, which is only as large as the catalogue. The query itself has
-    no state, which lets adaptive execution split a hot customer's share of the model lookup.
+    The running sums live in the table, which is only as large as the catalogue. The model is joined to
+    each batch, not to the stream, so that a hot customer's rows can be found and spread out.
     """
 
     def commit(batch: DataFrame, version: int) -> None:
