@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import IS_TEST, ITEM, PAIR, USER, WEIGHT
+from shelfrank.columns import IS_TEST, PAIR, WEIGHT
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ScaledConfidence
 from shelfrank.operators.encoding import build_dictionary, translate
@@ -127,23 +127,27 @@ def event_backtest(
     """Train on a range of days and count how many later, new clicks the lists foresee.
 
     Popularity is measured the same way. Only pairs whose visitor and item were both trained can be
-    foreseen. Writes ``interactions``, ``model``, ``model_lists``, ``popularity_lists`` and ``report``.
+    foreseen. Writes ``interactions``, ``model``, those ``targets``, ``model_lists``,
+    ``popularity_lists`` and ``report``.
     """
     settings = {"days": days, "objective": objective, "top": top}
     run = JobRun(spark, output, "event_backtest", [source], **settings)
     events = read_events(spark, source)
     pairs = _interactions(run, events, days)
     model = run.model(pairs, objective)
+
+    def later_pairs() -> DataFrame:
+        later = event_pairs(events.where(days.ends_before_event())).join(pairs, PAIR, "left_anti")
+        return WEB_SHOP.restore(of_users(of_items(later, model.items), model.users).select(*PAIR))
+
+    targets = WEB_SHOP.adopt(run.table("targets", later_pairs)).withColumn(IS_TEST, F.lit(True))
     scorers = {
-        "model": lambda: WEB_SHOP.restore(recommend_items(model, top, seen=pairs)),
-        "popularity": lambda: WEB_SHOP.restore(popular_unseen(pairs, top)),
+        "model": lambda: WEB_SHOP.restore(recommend_items(model, top, seen=pairs, users=targets)),
+        "popularity": lambda: WEB_SHOP.restore(popular_unseen(pairs, top, users=targets)),
     }
     lists = {name: WEB_SHOP.adopt(run.table(f"{name}_lists", scorers[name])) for name in scorers}
 
     def report() -> DataFrame:
-        later = event_pairs(events.where(days.ends_before_event()))
-        targets = of_users(of_items(later, model.items), model.users).join(pairs, PAIR, "left_anti")
-        targets = materialize(targets.select(USER, ITEM, F.lit(True).alias(IS_TEST)))
         by_model, by_popularity = (
             precision_at_k(ranked, targets, model.users, top).withColumnRenamed("hits", name)
             for name, ranked in lists.items()

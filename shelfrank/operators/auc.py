@@ -43,7 +43,11 @@ def roc_auc(counts: DataFrame) -> DataFrame:
 
 
 def pooled_auc(model: FactorModel, split: DataFrame) -> DataFrame:
-    """:func:`roc_auc` of the candidates of all users with a held-out pair, taken together."""
+    """:func:`roc_auc` of the candidates of all users with a held-out pair, taken together.
+
+    Only counts per distinct score leave a tile. That is little for vectors stored on a fixed grid; for
+    freshly trained ones nearly all scores differ, and :func:`user_auc` is far cheaper.
+    """
     users, items = model.ranking_vectors()
     tiling = Tiling(of_users(users, held_out_part(split)), items)
     schema = f"{SCORE} double, positives bigint, negatives bigint"

@@ -6,6 +6,7 @@ of users is searched exactly, and the lists are made long enough to hold the wan
 answers. Only samples of bounded size are collected.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ _SAMPLED_PER_CELL = 32
 _MIN_SAMPLED_ITEMS = 4096
 _TRIAL_USERS = 500
 _CENTRING_STEPS = 5
+_VECTORS_AT_ONCE = 1000
+# Keeps the items that tie with a floor on the list, however their score is summed.
+_FLOOR_MARGIN = 1e-12
 
 
 class _Cells(NamedTuple):
@@ -114,9 +118,15 @@ def _centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _centre_scores(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The vectors' scores for every centre, a few vectors at a time."""
+    parts = np.array_split(vectors, 1 + len(vectors) // _VECTORS_AT_ONCE)
+    return (part @ centres.T for part in parts)
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, 1 + len(vectors) // 1000)
-    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]).astype(np.int32)
+    nearest = [scores.argmax(axis=1) for scores in _centre_scores(vectors, centres)]
+    return np.concatenate(nearest).astype(np.int32)
 
 
 def _calibrate(
@@ -140,7 +150,8 @@ def _calibrate(
     depth = int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
     if depth >= len(items):
         return _Cells(centres, np.full(len(centres), -np.inf))
-    return _Cells(centres, np.array([-np.partition(-(items @ c), depth)[depth] for c in centres]))
+    floors = np.array([-np.partition(-(items @ centre), depth)[depth] for centre in centres])
+    return _Cells(centres, floors - _FLOOR_MARGIN)
 
 
 def _assign_users(users: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -155,7 +166,8 @@ def _shortlist_items(items: DataFrame, cells: _Cells, cosine: bool) -> DataFrame
     @F.arrow_udf("array<int>")
     def listing_cells(features: pa.Array) -> pa.Array:
         vectors = unit_rows(to_matrix(features)) if cosine else to_matrix(features)
-        rows, listed_in = np.nonzero(vectors @ cells.centres.T >= cells.floors - 1e-12)
+        reached = [scores >= cells.floors for scores in _centre_scores(vectors, cells.centres)]
+        rows, listed_in = np.nonzero(np.concatenate(reached))
         offsets = np.searchsorted(rows, np.arange(len(vectors) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), listed_in.astype(np.int32))
 

@@ -7,6 +7,7 @@ from shelfrank.columns import FEATURES, ITEM, PAIR, PREDICTION, SCORE, USER, WEI
 from shelfrank.functions.vectors import has_direction
 from shelfrank.operators import recommend
 from shelfrank.operators.matrix import has_both_ids
+from shelfrank.operators.preferences import rating_pairs
 from shelfrank.plans import inputs
 from shelfrank.sources.stored_models import stored_ranking_model, stored_rating_model
 from shelfrank.sources.tables import GROCERY
@@ -75,6 +76,15 @@ def recommend_with_cold_fallback(spark: SparkSession, data_dir: str) -> DataFram
     return GROCERY.restore(recommend.recommend_with_fallback(model, bought, 5))
 
 
+def recommend_by_estimated_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, the ten unrated products of the whole range with the highest estimates.
+
+    Estimates are not clipped here, so that they still tell the very best products apart.
+    """
+    model, rated = stored_rating_model(spark, data_dir), rating_pairs(inputs.ratings(spark, data_dir))
+    return GROCERY.restore(recommend.recommend_items(model, 10, seen=rated))
+
+
 def top_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most promising customers of every product."""
     return GROCERY.restore(recommend.recommend_users(stored_ranking_model(spark, data_dir), 10))

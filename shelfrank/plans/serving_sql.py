@@ -6,6 +6,7 @@ from shelfrank.plans.inputs_sql import (
     FIVE_UNBOUGHT,
     PREFERENCE_PAIRS,
     RATING_ESTIMATES,
+    RATINGS,
 )
 
 SCORE_PAIRS_DROP_COLD = f"""
@@ -69,6 +70,19 @@ FROM candidates ANTI JOIN pairs USING (id_cliente, cod_interno)
 QUALIFY rank <= 5
 """
 
+RECOMMEND_BY_ESTIMATED_RATING = f"""
+WITH {RATINGS},
+scores AS (
+    SELECT id_cliente, cod_interno,
+           0.5625::DOUBLE + c.rating_bias + p.rating_bias
+               + list_dot_product(c.rating_features::DOUBLE[], p.rating_features::DOUBLE[]) AS score
+    FROM customer_factors c, product_factors p
+)
+SELECT id_cliente, {BEST_FIRST} AS rank, cod_interno, score
+FROM scores ANTI JOIN ratings USING (id_cliente, cod_interno)
+QUALIFY rank <= 10
+"""
+
 TOP_CUSTOMERS_PER_PRODUCT = f"""
 WITH {ALL_SCORES}
 SELECT cod_interno,

@@ -1,5 +1,8 @@
 """Spark sessions. The library works in any session and leaves its settings as they are."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,5 +30,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
     for key, value in (inherited | fixed).items():
-        sibling.conf.set(key, value)
+        # Settings of the whole application are refused here, and apply to every session anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sources.files import file_name
+from shelfrank.sources.files import arriving_files, file_name
 
 
 class Field(NamedTuple):
@@ -43,9 +43,8 @@ def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_event_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Like :func:`read_event_files`, for files that keep arriving, however old they are."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _parse(reader.text(folder, lineSep="\n"))
+    """Like :func:`read_event_files`, for files that keep arriving."""
+    return _parse(arriving_files(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def good_events(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
-"""The names of the files behind a DataFrame's rows."""
+"""What the readers of folders of files share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def file_name(uri: str = "_metadata.file_path") -> Column:
     """The last part of a file's URI, without the percent-encoding. A plus sign is not a space."""
     encoded = F.substring_index(uri, "/", -1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark ignores those a week late."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

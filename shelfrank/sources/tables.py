@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.columns import Roles
+from shelfrank.sources.files import arriving_files
 
 SCHEMAS = {
     "visitor_events": (
@@ -53,5 +54,4 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a folder in which Parquet files of the table ``name`` keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
