@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but the dot product of long vectors run in the JVM."""

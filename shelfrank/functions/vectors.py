@@ -1,25 +1,27 @@
 """Arithmetic on array columns, carried out in double precision."""
 
-import operator
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.arrays import to_matrix
+
 # Longer sums compile to methods that are too large for the JVM to optimise.
 _MAX_UNROLLED = 20
 
 
-def dot(left: str, right: str, length: int | None = None) -> Column:
-    """The dot product of two arrays; null if either is null.
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two arrays of ``length`` values; null if either is null.
 
-    With a short, known ``length`` the sum is written out and stays in whole-stage codegen.
+    A short sum is written out and stays in whole-stage codegen. For a long one, a trip through Arrow
+    takes less than half the time of Spark's interpreted array functions.
     """
-    if length and length <= _MAX_UNROLLED:
-        terms = (F.get(left, i).cast("double") * F.get(right, i) for i in range(length))
-        return reduce(operator.add, terms, F.lit(0.0))
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    if length > _MAX_UNROLLED:
+        return F.arrow_udf(_dot_of_batch, "double")(left, right)
+    terms = (F.get(left, place).cast("double") * F.get(right, place) for place in range(length))
+    return sum(terms, F.lit(0.0))
 
 
 def has_direction(vector: str) -> Column:
@@ -29,5 +31,12 @@ def has_direction(vector: str) -> Column:
 
 def direction(vector: str) -> Column:
     """The unit vector in single precision, in which multiples of one vector come out equal."""
-    lengths = F.array_repeat(F.sqrt(dot(vector, vector)), F.size(vector))
+    square = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    lengths = F.array_repeat(F.sqrt(square), F.size(vector))
     return F.zip_with(vector, lengths, lambda value, size: F.try_divide(value, size).cast("float"))
+
+
+def _dot_of_batch(left: pa.Array, right: pa.Array) -> pa.Array:
+    has_both = pc.and_(left.is_valid(), right.is_valid())
+    products = np.vecdot(to_matrix(left.filter(has_both)), to_matrix(right.filter(has_both)))
+    return pc.replace_with_mask(pa.nulls(len(left), pa.float64()), has_both, pa.array(products))

@@ -15,7 +15,7 @@ from shelfrank.functions.draws import bucket
 from shelfrank.models import blocks
 from shelfrank.models.objectives import Objective
 from shelfrank.models.sizing import SidePlan
-from shelfrank.session import fixed_plan_session
+from shelfrank.session import training_session
 from shelfrank.storage.scratch import materialize, scratch_path
 
 
@@ -38,7 +38,7 @@ class Layout:
         packed = self._pack(flagged, USER).union(self._pack(flagged, ITEM))
         path = scratch_path(spark, "blocks")
         packed.write.parquet(path)
-        stored = fixed_plan_session(spark).read.schema(packed.schema).parquet(path)
+        stored = training_session(spark).read.schema(packed.schema).parquet(path)
         self._packed = {
             side: self._one_block_per_task(stored.where(stored.side == side), side).persist()
             for side in PAIR

@@ -37,7 +37,8 @@ class Objective(ABC):
     """Whether users must be solved once more after the last iteration."""
 
     def __post_init__(self):
-        if self.factors < self.covers_unobserved or self.iterations < 1 or self.regularisation <= 0:
+        fewest_factors = 1 if self.covers_unobserved else 0
+        if self.factors < fewest_factors or self.iterations < 1 or self.regularisation <= 0:
             raise ValueError(f"cannot train {self}")
 
     @property

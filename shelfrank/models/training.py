@@ -15,21 +15,22 @@ from pyspark.sql.types import IntegralType
 from shelfrank.columns import FEATURES, FOLD, ITEM, OTHER_SIDE, PAIR, USER, WEIGHT
 from shelfrank.functions.draws import uniform_draw
 from shelfrank.functions.literals import pick
+from shelfrank.functions.numbers import is_finite
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.layout import Layout
 from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback, Objective
 from shelfrank.models.sizing import BlockLimits, DegreeClass, measure_degrees, plan_sides
 from shelfrank.operators.encoding import build_dictionary, translate
-from shelfrank.operators.matrix import of_items
+from shelfrank.operators.matrix import has_both_ids, of_items
 from shelfrank.storage.runs import RunFolder
 from shelfrank.storage.scratch import materialize, scratch_path
 
 _STARTING_LENGTH = 0.1
 
 
-def fit(rows: DataFrame, objective: Objective, **options) -> FactorModel:
+def fit(rows: DataFrame, objective: Objective, limits: BlockLimits = BlockLimits(), **options) -> FactorModel:
     """Train one model on ``(user_id, item_id, weight)`` rows; see :meth:`TrainingSet.fit`."""
-    with TrainingSet(rows, objective.factors) as training_set:
+    with TrainingSet(rows, objective.factors, limits=limits) as training_set:
         return training_set.fit(objective, **options)
 
 
@@ -43,10 +44,10 @@ def fold_in(model: FactorModel, pairs: DataFrame, objective: ImplicitFeedback) -
 class TrainingSet:
     """Rows laid out for training any number of models. Use it in a ``with`` block.
 
-    Ids may be of any type but must not be null, and weights must be finite. With ``folds``, the rows
-    have a ``fold`` column and each fit trains one model per fold at once, on the rows outside it.
-    The layout is sized for vectors of about ``factors`` values. ``catalogue`` lists all items, if
-    there are more than occur in the rows.
+    Ids may be of any type. Rows without both ids and a finite weight are left out, and implicit
+    feedback needs positive weights. With ``folds``, the rows have a ``fold`` column and each fit trains
+    one model per fold at once, on the rows outside it. The layout is sized for vectors of about
+    ``factors`` values. ``catalogue`` lists all items, if there are more than occur in the rows.
     """
 
     def __init__(
@@ -96,9 +97,10 @@ class TrainingSet:
         ``start`` gives items their first ``features``; the others start at random. The item vectors,
         which determine all that follows, are written under ``progress`` every ``save_every``
         iterations, and with ``save_users`` the user vectors too. That cuts the lineage, and a later
-        call with the same folder goes on from there to the same result.
+        call with the same folder goes on from there, to the same result or for more iterations.
         """
         settings = {**objective.parameters(), "rows": self._row_count, "folds": self._folds}
+        del settings["iterations"]
         saved = RunFolder(self._spark, progress or scratch_path(self._spark, "fit"), settings)
 
         def advance(iteration: int, side: str, vectors: DataFrame, sweeps: int) -> DataFrame:
@@ -139,7 +141,7 @@ class TrainingSet:
             trains = F.explode(F.array_remove(every_fold, F.col(FOLD).cast("int")))
         else:
             trains = F.lit(0)
-        rows = rows.select(*PAIR, WEIGHT, trains.alias(FOLD))
+        rows = rows.where(has_both_ids() & is_finite(WEIGHT)).select(*PAIR, WEIGHT, trains.alias(FOLD))
         pairs = rows.groupBy(*PAIR, FOLD).agg(
             F.count("*").alias("rows"), F.sum(WEIGHT).cast("double").alias("total")
         )

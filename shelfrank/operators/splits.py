@@ -135,6 +135,7 @@ def _nth_row(band: DataFrame, size: int, n: int) -> tuple[Row, int, int]:
     """The ``n``-th of ``size`` rows, its number of copies, and how many are among the first n."""
     counted = band.groupBy(*band.columns).agg(F.count("*").alias("_copies"))
     if size <= _ROWS_FOR_ONE_TASK:
+        # All draws of a band share their first digit.
         so_far = Window.partitionBy(F.substring(_DRAW, 1, 1)).orderBy(*band.columns)
         placed = counted.withColumn("_before", F.sum("_copies").over(so_far) - F.col("_copies"))
     else:

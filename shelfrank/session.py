@@ -14,6 +14,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_FOR_TRAINING = {
+    # Training is a long chain of stages whose partitioning is already decided. Planning again and
+    # compiling code for each would take longer than small ones run.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    # Learned values never repeat.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def build_session(name: str = "shelfrank", settings: dict[str, str] | None = None) -> SparkSession:
@@ -21,15 +29,11 @@ def build_session(name: str = "shelfrank", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` for long chains of stages whose partitioning is already decided.
-
-    Planning again and compiling code for each of those stages would take longer than small ones run.
-    """
+def training_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark``, with the same settings except for ``_FOR_TRAINING``."""
     sibling = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
-    for key, value in (inherited | fixed).items():
+    for key, value in (inherited | _FOR_TRAINING).items():
         # Settings of the whole application are refused here, and apply to every session anyway.
         with suppress(AnalysisException):
             sibling.conf.set(key, value)

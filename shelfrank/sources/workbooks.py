@@ -15,6 +15,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.numbers import whole_number
 from shelfrank.sources.files import file_name
@@ -23,10 +24,9 @@ from shelfrank.storage.scratch import materialize
 # The headings to look for in row 1 of the first tab.
 HEADINGS = ("CustomerID", "StockCode", "Description", "Quantity")
 
-_CELL = pa.struct([("text", pa.string()), ("is_number", pa.bool_())])
-_ROWS = pa.schema([("uri", pa.string()), ("row", pa.int32()), *((h, _CELL) for h in HEADINGS)])
-_ROWS_DDL = "uri string, row int, " + ", ".join(
-    f"{heading} struct<text: string, is_number: boolean>" for heading in HEADINGS
+_CELL = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
+_ROWS = pa.schema(
+    {"uri": pa.string(), "is_readable": pa.bool_(), "row": pa.int32()} | dict.fromkeys(HEADINGS, _CELL)
 )
 # What a cut-off, corrupted, encrypted or foreign file raises on its way through the decoder.
 _DAMAGE = (
@@ -52,7 +52,7 @@ def read_workbooks(spark: SparkSession, folder: str, file_pattern: str = "*") ->
     """Read the first tab of every workbook in ``folder``, finding columns by their headings."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=file_pattern)
     contents = files.select(F.col("_metadata.file_path").alias("uri"), "content")
-    rows = materialize(contents.mapInArrow(_decode_files, _ROWS_DDL))
+    rows = materialize(contents.mapInArrow(_decode_files, from_arrow_schema(_ROWS)))
 
     code = F.col("StockCode.text")
     numeric_code = F.floor(code.try_cast("decimal(38, 6)")).cast("string")
@@ -64,22 +64,29 @@ def read_workbooks(spark: SparkSession, folder: str, file_pattern: str = "*") ->
         F.col("Description.text").alias("description"),
         whole_number("Quantity.text").alias("quantity"),
     )
-    # Spark starts no task for a file of no bytes, so failures are found from the listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    name = file_name("uri").alias("file_name")
-    decoded = rows.where(F.col("row").isNull()).select(name)
-    return Workbooks(lines, listed.select(name).join(decoded, "file_name", "left_anti"))
+    receipts = rows.where(F.col("row").isNull()).select(file_name("uri").alias("file_name"), "is_readable")
+    unreadable = receipts.where(~F.col("is_readable")).select("file_name")
+    return Workbooks(lines, _with_empty_files(unreadable, receipts, files))
+
+
+def _with_empty_files(unreadable: DataFrame, receipts: DataFrame, files: DataFrame) -> DataFrame:
+    """Spark starts no task for a file of no bytes, so those can be named only from its listing."""
+    if receipts.count() == len(files._jdf.inputFiles()):
+        return unreadable
+    listing = files.sparkSession.createDataFrame(pa.table({"uri": files.inputFiles()}))
+    listed = listing.select(file_name("uri").alias("file_name"))
+    return unreadable.union(listed.join(receipts, "file_name", "left_anti"))
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each readable file, yield its rows and one row without a number as a receipt."""
+    """For each file, yield a receipt without a row number and then all of its rows or none."""
     for batch in batches:
         for uri, content in zip(batch["uri"].to_pylist(), batch["content"]):
             try:
-                rows = [{"uri": uri, **row} for row in _rows_below_headings(content.as_py())]
+                rows = [{"is_readable": True}, *_rows_below_headings(content.as_py())]
             except _DAMAGE:
-                continue
-            yield pa.RecordBatch.from_pylist([{"uri": uri}, *rows], _ROWS)
+                rows = [{"is_readable": False}]
+            yield pa.RecordBatch.from_pylist([{"uri": uri, **row} for row in rows], _ROWS)
 
 
 def _rows_below_headings(content: bytes) -> Iterator[dict]:

@@ -4,22 +4,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfrank.session import build_session
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.driver.memory", "4g")
-        # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        },
     )
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

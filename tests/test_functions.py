@@ -58,11 +58,11 @@ def test_stock_numbers_are_ascii_digits_between_spaces(spark):
     assert evaluate(spark, digits_as_number("x"), cases, "string") == list(cases.values())
 
 
-@pytest.mark.parametrize("length", [None, 3])
+@pytest.mark.parametrize("length", [3, 150])
 def test_dot_products_are_in_double_precision(spark, length):
-    vector = [float(value) for value in np.float32([0.1, 1e4, -0.3])]
-    squares = evaluate(spark, dot("x", "x", length), [vector, None], "array<float>")
-    assert squares == [pytest.approx(np.dot(vector, vector), rel=1e-15), None]
+    vector = [float(value) for value in np.float32([0.1, 1e4, -0.3] * (length // 3))]
+    squares = evaluate(spark, dot("x", "x", length), [None, vector, None], "array<float>")
+    assert squares == [None, pytest.approx(np.dot(vector, vector), rel=1e-15), None]
 
 
 def test_multiples_share_a_direction_and_zero_has_none(spark):

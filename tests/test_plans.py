@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import lookup
 from shelfrank.operators.matrix import of_items
 from shelfrank.plans import clicks, evaluation, preferences, purchases, serving
-from shelfrank.session import fixed_plan_session
+from shelfrank.session import training_session
 from tests.support import rows_of
 
 
@@ -93,7 +93,7 @@ def test_the_training_session_inherits_settings_and_changes_none(spark, settings
     settings({"fs.example.option": "on"})
     # A second builder leaves an application-wide setting in the session, where none can be set.
     SparkSession.builder.config("spark.task.maxFailures", "4").getOrCreate()
-    sibling = fixed_plan_session(spark)
+    sibling = training_session(spark)
     assert sibling.conf.get("fs.example.option") == "on"
     assert sibling.conf.get("spark.sql.adaptive.enabled") == "false"
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

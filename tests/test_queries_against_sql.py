@@ -20,5 +20,5 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)

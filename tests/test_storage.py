@@ -20,7 +20,8 @@ def failing_rows(spark):
 def test_working_tables_lie_in_the_sessions_checkpoint_folder(spark):
     table, count = materialize_counted(spark.range(5))
     assert count == table.count() == 5
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in path for path in table.inputFiles())
     assert materialize_counted(spark.range(5).where("id < 0").distinct())[1] == 0
 
 
