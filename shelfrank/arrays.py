@@ -1,9 +1,13 @@
-"""Vectors between Arrow columns and NumPy matrices, for code that runs inside tasks."""
+"""Between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ALIGNMENT = 8
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column as a double-precision matrix with one row per list."""
@@ -26,3 +30,21 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. All-zero rows stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    """Numeric arrays of any shapes as one binary value, which Spark can move without decoding it."""
+    sink = pa.BufferOutputStream()
+    for array in arrays:
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(array)), sink)
+        sink.write(bytes(-sink.tell() % _ALIGNMENT))
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
+    """The arrays of :func:`pack`, as read-only views."""
+    source, arrays = pa.BufferReader(packed.as_buffer()), []
+    while source.tell() < source.size():
+        arrays.append(pa.ipc.read_tensor(source).to_numpy())
+        source.read(-source.tell() % _ALIGNMENT)
+    return arrays

@@ -1,7 +1,7 @@
-"""Jobs that bring a stored table up to date with the files in a landing folder, and then end.
+"""Jobs that bring a stored table up to date with the files in a landing folder.
 
-Run one again with the same output to take in what has arrived since. The functions of
-:mod:`shelfrank.streaming` can also be left running.
+Run one again with the same output to take in what has arrived since, or give it a pace with
+``every`` to leave it running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,38 +14,37 @@ from shelfrank.sources.stored_models import stored_ranking_model, stored_rating_
 from shelfrank.sources.tables import GROCERY, WEB_SHOP, WHOLESALE, load_table, stream_table
 from shelfrank.storage.scratch import materialize
 from shelfrank.storage.tables import GrowingTable, KeyedTable
+from shelfrank.streaming.follow import Pace
 from shelfrank.streaming.ingest import file_ledger, ingest_event_files
 from shelfrank.streaming.interactions import follow_events, follow_purchases
 from shelfrank.streaming.serving import answer_requests, follow_rating_errors
 from shelfrank.streaming.top_items import DAY, follow_daily_top_items
 
-FILES_PER_BATCH = 1000
-
 
 def update_event_log(
-    spark: SparkSession, source: str, output: str, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Take in new click-log CSV files, each exactly once.
 
     Appends to ``events``, ``quarantine`` and ``ledger``, and returns the ledger.
     """
-    lines = stream_event_files(spark, source, files_per_batch)
+    lines = stream_event_files(spark, source, pace.files_per_batch)
     events, quarantine, ledger = (
         GrowingTable(spark, f"{output}/{name}") for name in ("events", "quarantine", "ledger")
     )
-    ingest_event_files(lines, events, quarantine, ledger, _checkpoint(output)).awaitTermination()
+    ingest_event_files(lines, events, quarantine, ledger, _checkpoint(output), pace).awaitTermination()
     if not ledger.versions():
         return spark.createDataFrame([], file_ledger(lines).schema)
     return ledger.read()
 
 
 def update_event_interactions(
-    spark: SparkSession, source: str, output: str, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Add new clicks to every visitor and item's counts and weight in ``interactions``."""
-    events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", files_per_batch))
+    events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/interactions", PAIR)
-    follow_events(events, table, _checkpoint(output)).awaitTermination()
+    follow_events(events, table, _checkpoint(output), pace).awaitTermination()
     return WEB_SHOP.restore(table.read())
 
 
@@ -55,22 +54,22 @@ def update_daily_top_items(
     output: str,
     *,
     top: int = 10,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Add new clicks, however late, to each day's most popular items in ``top_items``."""
-    events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", files_per_batch))
+    events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/top_items", [DAY])
-    follow_daily_top_items(events, table, top, _checkpoint(output)).awaitTermination()
+    follow_daily_top_items(events, table, top, _checkpoint(output), pace).awaitTermination()
     return WEB_SHOP.restore(flatten_lists(table.read(), DAY))
 
 
 def update_purchases(
-    spark: SparkSession, source: str, output: str, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Add new invoice lines and returns to ``purchases``."""
-    lines = WHOLESALE.adopt(stream_table(spark, source, "invoice_lines", files_per_batch))
+    lines = WHOLESALE.adopt(stream_table(spark, source, "invoice_lines", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/purchases", PAIR)
-    follow_purchases(lines, table, _checkpoint(output)).awaitTermination()
+    follow_purchases(lines, table, _checkpoint(output), pace).awaitTermination()
     return WHOLESALE.restore(table.read())
 
 
@@ -81,14 +80,14 @@ def update_answers(
     *,
     data_dir: str,
     top: int = 5,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each new request once in ``answers``, from the model and purchases in ``data_dir``."""
-    requests = GROCERY.adopt(stream_table(spark, source, "serving_requests", files_per_batch))
+    requests = GROCERY.adopt(stream_table(spark, source, "serving_requests", pace.files_per_batch))
     preferences = GROCERY.adopt(load_table(spark, data_dir, "customer_preferences"))
     bought = materialize(preference_pairs(preferences).select(*PAIR))
     model, table = stored_ranking_model(spark, data_dir), GrowingTable(spark, f"{output}/answers")
-    answer_requests(requests, model, bought, table, top, _checkpoint(output)).awaitTermination()
+    answer_requests(requests, model, bought, table, top, _checkpoint(output), pace).awaitTermination()
     return GROCERY.restore(table.read()).withColumnRenamed("items", "products")
 
 
@@ -98,13 +97,13 @@ def update_rating_errors(
     output: str,
     *,
     data_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Add new ratings to ``errors``, the error per product of the rating model in ``data_dir``."""
-    ratings = GROCERY.adopt(stream_table(spark, source, "customer_ratings", files_per_batch))
+    ratings = GROCERY.adopt(stream_table(spark, source, "customer_ratings", pace.files_per_batch))
     model = stored_rating_model(spark, data_dir)
     table = KeyedTable(spark, f"{output}/errors", [ITEM])
-    follow_rating_errors(ratings, model, table, _checkpoint(output)).awaitTermination()
+    follow_rating_errors(ratings, model, table, _checkpoint(output), pace).awaitTermination()
     return GROCERY.restore(table.read().select(ITEM, "ratings", "rmse", "mae"))
 
 

@@ -1,40 +1,32 @@
-"""What a training task does with one block of users or of items.
+"""A block of users or of items as a training task sees it.
 
-A block solves its members from the messages of the other side's blocks, and sends messages back.
-An ordinary member keeps its pairs in its own block and is sent its partners' vectors. A *hot*
-member has too many pairs for one task: its pairs stay with the partners, whose blocks send it only
+An ordinary member keeps its pairs in its own block and is sent its partners' vectors. A *hot* member
+has too many pairs for that: they stay with the partners, whose blocks *host* them and send it only
 their share of its normal equations.
 """
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.arrays import to_lists, to_matrix
-from shelfrank.columns import OTHER_SIDE
-from shelfrank.models import least_squares
+from shelfrank import arrays
+from shelfrank.models.least_squares import Problems
 from shelfrank.models.objectives import Objective
 
-BLOCK_SCHEMA = "block int, content binary"
-MESSAGE_SCHEMA = "block int, sender int, kind int, content binary"
-
-# A Gram matrix concerns all blocks of a fold and is addressed to the first of them.
-VECTORS, TALLIES, EQUATIONS, GRAM = range(4)
+BLOCK_SCHEMA = "block int, first_partner_block int, mean double, own binary, hosted binary, routes binary"
 
 
 class Keyed(NamedTuple):
-    """Rows of numbers under ids: the content of every message."""
+    """Rows of numbers under distinct ids."""
 
     ids: np.ndarray
     rows: np.ndarray
 
     @classmethod
-    def total(cls, parts: Iterable["Keyed"]) -> "Keyed":
-        """The sum of the rows of each id, in ascending order of id. No part repeats an id."""
-        parts = list(parts)
+    def total(cls, parts: Sequence["Keyed"]) -> "Keyed":
+        """The sum of the rows of each id, in ascending order of id."""
         ids = np.unique(np.concatenate([part.ids for part in parts]))
         rows = np.zeros((len(ids), parts[0].rows.shape[1]), parts[0].rows.dtype)
         for part in parts:
@@ -42,7 +34,11 @@ class Keyed(NamedTuple):
         return cls(ids, rows)
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.rows[np.searchsorted(self.ids, ids)]
+        """The rows of some of the ids, which must be in ascending order here."""
+        places = np.searchsorted(self.ids, ids)
+        if not np.array_equal(self.ids.take(places, mode="clip"), ids):
+            raise KeyError("a block lacks a vector that one of its pairs needs")
+        return self.rows[places]
 
 
 class Pairs(NamedTuple):
@@ -58,23 +54,24 @@ class Pairs(NamedTuple):
 
     @classmethod
     def group(cls, links: pa.Table, owner: str, owner_block: str, partner: str) -> "Pairs":
+        """Owners come in order of their block, then of their id."""
+        links = links.sort_by([(name, "ascending") for name in (owner_block, owner, partner)])
+        owners = links[owner].to_numpy()
+        firsts = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
         partners, partner_of_pair = np.unique(links[partner].to_numpy(), return_inverse=True)
-        owners, owner_of_pair = np.unique(links[owner].to_numpy(), return_inverse=True)
-        order = np.argsort(owner_of_pair * len(partners) + partner_of_pair)
-        starts = np.searchsorted(owner_of_pair[order], np.arange(len(owners) + 1))
         return cls(
-            owners,
-            links[owner_block].to_numpy()[order[starts[:-1]]],
-            starts,
+            owners[firsts],
+            links[owner_block].to_numpy()[firsts],
+            np.append(firsts, len(owners)),
             partners,
-            partner_of_pair[order].astype(np.int32),
-            links["rows"].to_numpy()[order],
-            links["total"].to_numpy()[order],
+            partner_of_pair.astype(np.int32),
+            links["rows"].to_numpy(),
+            links["total"].to_numpy(),
         )
 
     def problems(
         self, objective: Objective, side: str, vectors: Keyed, mean: float
-    ) -> tuple[least_squares.Problems, np.ndarray]:
+    ) -> tuple[Problems, np.ndarray]:
         """The owners' problems, and their tallies: observations, then the objective's sums."""
         partners = vectors.rows_of(self.partners).astype(np.float64, copy=False)
         offsets = objective.offsets(partners, mean)[self.partner_of_pair]
@@ -82,9 +79,8 @@ class Pairs(NamedTuple):
         summands = (values[self.partner_of_pair] for values in objective.summands(side, partners).T)
         tallies = [np.add.reduceat(observations, self.starts[:-1], dtype=np.float64)]
         tallies += [np.add.reduceat(values, self.starts[:-1]) for values in summands]
-        problems = least_squares.Problems(
-            self.starts, self.partner_of_pair, objective.regressors(partners), curvature, target
-        )
+        regressors = objective.regressors(partners)
+        problems = Problems(self.starts, self.partner_of_pair, regressors, curvature, target)
         return problems, np.column_stack(tallies)
 
 
@@ -96,134 +92,38 @@ class Block(NamedTuple):
     """The pairs of this block's ordinary members."""
     hosted: Pairs
     """The pairs of hot partners with this block's members."""
-    routes: dict[int, np.ndarray]
-    """The members whose vectors each partner block needs."""
+    routes: Sequence[np.ndarray]
+    """Partner blocks in ascending order, and beside each a member whose vector it needs."""
 
     @classmethod
-    def unpack(cls, packed: pa.Table) -> "Block":
-        *header, own, hosted, routes = pickle.loads(packed["content"][0].as_buffer())
-        return cls(*header, Pairs(*own), Pairs(*hosted), routes)
-
-
-def pack_block(number: int, first_partner_block: int, mean: float, links: pa.Table) -> pa.Table:
-    """Turn the links of a block's members into the single row that every iteration reads."""
-    is_hot, is_hosted = links["is_hot"].to_numpy(), links["partner_is_hot"].to_numpy()
-    own = Pairs.group(links.filter(~is_hot), "id", "block", "partner")
-    hosted = Pairs.group(links.filter(is_hosted), "partner", "partner_block", "id")
-    members, targets = (links[name].to_numpy()[~is_hosted] for name in ("id", "partner_block"))
-    routes = {target: np.unique(members[places]) for target, places in _by_target(targets)}
-    content = (number, first_partner_block, mean, tuple(own), tuple(hosted), routes)
-    return pa.table({"block": pa.array([number], pa.int32()), "content": [pickle.dumps(content)]})
-
-
-def announcing_task(objective: Objective, side: str) -> tuple[Callable, str]:
-    """The task that turns a block's stored vectors into messages, and its output schema.
+    def from_links(cls, number: int, first_partner_block: int, mean: float, links: pa.Table) -> "Block":
+        is_hot, is_hosted = links["is_hot"].to_numpy(), links["partner_is_hot"].to_numpy()
+        own = Pairs.group(links.filter(~is_hot), "id", "block", "partner")
+        hosted = Pairs.group(links.filter(is_hosted), "partner", "partner_block", "id")
+        needs = links.filter(~is_hosted).group_by(["partner_block", "id"], use_threads=False).aggregate([])
+        needs = needs.sort_by([("partner_block", "ascending"), ("id", "ascending")])
+        routes = needs["partner_block"].to_numpy(), needs["id"].to_numpy()
+        return cls(number, first_partner_block, mean, own, hosted, routes)
 
-    Vectors without any pair still count in the Gram matrix.
-    """
-
-    def announce(packed: pa.Table, stored: pa.Table) -> pa.Table:
-        vectors = Keyed.total([Keyed(stored["id"].to_numpy(), to_matrix(stored["vector"]))])
-        return _messages(objective, side, Block.unpack(packed), vectors)
-
-    return announce, MESSAGE_SCHEMA
-
-
-def solving_task(objective: Objective, side: str, is_last: bool) -> tuple[Callable, str]:
-    """The task that solves a block, and its output schema: messages, or at last the vectors."""
+    @classmethod
+    def from_row(cls, row: pa.Table) -> "Block":
+        figures = (row[name][0].as_py() for name in ("block", "first_partner_block", "mean"))
+        own, hosted, routes = (arrays.unpack(row[name][0]) for name in ("own", "hosted", "routes"))
+        return cls(*figures, Pairs(*own), Pairs(*hosted), routes)
 
-    def solve(messages: pa.Table, packed: pa.Table) -> pa.Table:
-        block = Block.unpack(packed)
-        ids, solved = _solve(objective, side, block, _totals_by_kind(messages))
-        if not is_last:
-            return _messages(objective, side, block, Keyed(ids, solved[:, 1:]))
+    def to_row(self) -> pa.Table:
+        """The block as the single row of ``BLOCK_SCHEMA`` that every iteration reads."""
         return pa.table(
             {
-                "block": np.full(len(ids), block.number, np.int32),
-                "id": ids,
-                "observations": solved[:, 0].astype(np.int64),
-                "vector": to_lists(_as_kept(objective, solved[:, 1:])),
+                "block": np.int32([self.number]),
+                "first_partner_block": np.int32([self.first_partner_block]),
+                "mean": [self.mean],
+                **{name: [arrays.pack(getattr(self, name))] for name in ("own", "hosted", "routes")},
             }
         )
 
-    vector_schema = f"block int, id bigint, observations bigint, vector {objective.vector_type}"
-    return solve, vector_schema if is_last else MESSAGE_SCHEMA
-
-
-def merge_messages(messages: pa.Table) -> pa.Table:
-    """Combine messages that share their target block and sender into one of each kind."""
-    block, sender = messages["block"][0].as_py(), messages["relay"][0].as_py()
-    totals = _totals_by_kind(messages)
-    return _message_table(sender, [(block, kind, tuple(total)) for kind, total in totals.items()])
-
-
-def _solve(objective: Objective, side: str, block: Block, inbox: dict[int, Keyed]) -> Keyed:
-    """Each member's number of observations, followed by its new vector."""
-    gram = inbox[GRAM].rows if GRAM in inbox else None
-
-    def settle(ids, solver, problems, tallies) -> Keyed:
-        observations, sums = tallies[:, 0], tallies[:, 1:]
-        penalty, prior = objective.penalty(observations), objective.prior(side, sums)
-        solutions = solver(problems, penalty, gram, prior)
-        vectors = objective.vectors(side, solutions, observations, sums)
-        return Keyed(ids, np.column_stack([observations, vectors]))
-
-    parts = []
-    if len(block.own.owners):
-        problems, tallies = block.own.problems(objective, side, inbox[VECTORS], block.mean)
-        parts.append(settle(block.own.owners, least_squares.solve, problems, tallies))
-    if EQUATIONS in inbox:
-        (ids, equations), tallies = inbox[EQUATIONS], inbox[TALLIES].rows
-        parts.append(settle(ids, least_squares.solve_normal_equations, equations, tallies))
-    if len(parts) > 1:
-        return Keyed.total(parts)
-    return parts[0] if parts else Keyed(np.empty(0, np.int64), np.empty((0, 1)))
-
-
-def _messages(objective: Objective, side: str, block: Block, vectors: Keyed) -> pa.Table:
-    vectors = Keyed(vectors.ids, _as_kept(objective, vectors.rows))
-    outbox = [(to, VECTORS, (ids, vectors.rows_of(ids))) for to, ids in block.routes.items()]
-    guests = block.hosted
-    if len(guests.owners):
-        problems, tallies = guests.problems(objective, OTHER_SIDE[side], vectors, block.mean)
-        equations = least_squares.normal_equations(problems)
-        for to, places in _by_target(guests.owner_blocks):
-            outbox.append((to, TALLIES, (guests.owners[places], tallies[places])))
-            outbox.append((to, EQUATIONS, (guests.owners[places], equations[places])))
-    if objective.covers_unobserved and len(vectors.ids):
-        exact = vectors.rows.astype(np.float64, copy=False)
-        gram = exact.T @ exact
-        outbox.append((block.first_partner_block, GRAM, (np.arange(len(gram)), gram)))
-    return _message_table(block.number, outbox)
-
-
-def _as_kept(objective: Objective, vectors: np.ndarray) -> np.ndarray:
-    return vectors if objective.double_precision else vectors.astype(np.float32)
-
-
-def _totals_by_kind(messages: pa.Table) -> dict[int, Keyed]:
-    """Messages are added in order of sender, so that a repeated task gives the very same sums."""
-    contents, parts = messages["content"], {}
-    kinds, senders = messages["kind"].to_pylist(), messages["sender"].to_numpy()
-    for place in np.argsort(senders).tolist():
-        content = Keyed(*pickle.loads(contents[place].as_buffer()))
-        parts.setdefault(kinds[place], []).append(content)
-    return {kind: Keyed.total(contents) for kind, contents in parts.items()}
-
-
-def _message_table(sender: int, outbox: list[tuple[int, int, tuple]]) -> pa.Table:
-    return pa.table(
-        {
-            "block": pa.array([target for target, _, _ in outbox], pa.int32()),
-            "sender": pa.array([sender] * len(outbox), pa.int32()),
-            "kind": pa.array([kind for _, kind, _ in outbox], pa.int32()),
-            "content": pa.array([pickle.dumps(content, 5) for _, _, content in outbox], pa.binary()),
-        }
-    )
-
-
-def _by_target(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct target with the places at which it occurs."""
-    order = np.argsort(targets, kind="stable")
-    distinct, starts = np.unique(targets[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+def runs_of(blocks: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct value of a sorted array of block numbers, with the places that it fills."""
+    distinct, firsts = np.unique(blocks, return_index=True)
+    return zip(distinct.tolist(), map(slice, firsts, [*firsts[1:], len(blocks)]))

@@ -1,20 +1,23 @@
 """Training pairs packed into cached blocks, and the chain of Spark stages that runs over them.
 
 Half an iteration is one shuffle of messages and one task per block. The pairs never move again, and
-no vector is collected or broadcast. :mod:`shelfrank.models.blocks` has the tasks' side of this.
+no vector is collected or broadcast. :mod:`shelfrank.models.tasks` has the tasks' side of this.
 """
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shelfrank.columns import FOLD, ITEM, OTHER_SIDE, PAIR, USER
 from shelfrank.functions.draws import bucket
-from shelfrank.models import blocks
+from shelfrank.models import tasks
+from shelfrank.models.blocks import BLOCK_SCHEMA, Block
 from shelfrank.models.objectives import Objective
-from shelfrank.models.sizing import SidePlan
+from shelfrank.models.sizing import BlockLimits, SidePlan
 from shelfrank.session import training_session
 from shelfrank.storage.scratch import materialize, scratch_path
 
@@ -27,11 +30,11 @@ class Layout:
     """
 
     def __init__(
-        self, pairs: DataFrame, plans: dict[str, SidePlan], means: list[float], max_senders: int
+        self, pairs: DataFrame, plans: dict[str, SidePlan], means: list[float], limits: BlockLimits
     ):
         self._plans = plans
         self._means = means
-        self._max_senders = max_senders
+        self._limits = limits
 
         # Blocks are written before they are cached, so those of a lost executor are just read again.
         spark, flagged = pairs.sparkSession, self._with_hot_flags(pairs)
@@ -56,29 +59,40 @@ class Layout:
         """
         placed = vectors.select(self._block(side, "id").alias("block"), "id", "vector")
         groups = self._packed[side].groupBy("block").cogroup(self._by_block(placed, side))
-        flow = groups.applyInArrow(*blocks.announcing_task(objective, side))
-        gram_copies = {receiver: self._gram_to_every_block(receiver) for receiver in PAIR}
+        sides = {name: self._tasks(objective, name) for name in PAIR}
+        gram_copies = {name: self._gram_to_every_block(name) for name in PAIR}
+        flow = _apply(groups, sides[side].announce, tasks.MESSAGE_SCHEMA)
         for remaining in reversed(range(sweeps)):
+            if sides[side].defers:
+                flow = flow.mapInArrow(sides[side].expand_deferred, tasks.MESSAGE_SCHEMA)
             inbox, side = self._relay(flow, self._plans[side].blocks), OTHER_SIDE[side]
             if objective.covers_unobserved:
                 inbox = inbox.withColumn("block", gram_copies[side])
             groups = self._by_block(inbox, side).cogroup(self._packed[side].groupBy("block"))
-            flow = groups.applyInArrow(*blocks.solving_task(objective, side, is_last=not remaining))
+            if remaining:
+                flow = _apply(groups, sides[side].solve_and_announce, tasks.MESSAGE_SCHEMA)
+            else:
+                flow = _apply(groups, sides[side].solve_and_report, sides[side].vector_schema)
         fold = F.floor(F.col("block") / self._plans[side].blocks).cast("int")
         return flow.withColumn(FOLD, fold).drop("block")
 
+    def _tasks(self, objective: Objective, side: str) -> tasks.SideTasks:
+        """A hot partner's equations take about as much room as one vector per factor."""
+        equations = self._plans[OTHER_SIDE[side]].hot_members * objective.factors
+        return tasks.SideTasks(objective, side, defers=equations > self._limits.vectors)
+
     def _relay(self, messages: DataFrame, senders: int) -> DataFrame:
         """Combine messages in steps until no block hears from too many senders."""
-        while senders > self._max_senders:
-            senders = math.ceil(senders / self._max_senders)
+        while senders > self._limits.senders:
+            senders = math.ceil(senders / self._limits.senders)
             relays = messages.withColumn("relay", F.col("sender") % senders)
             messages = relays.groupBy("block", "relay").applyInArrow(
-                blocks.merge_messages, blocks.MESSAGE_SCHEMA
+                tasks.merge_messages, tasks.MESSAGE_SCHEMA
             )
         return messages
 
     def _gram_to_every_block(self, side: str) -> Column:
-        further = F.when(F.col("kind") == blocks.GRAM, self._plans[side].blocks - 1).otherwise(0)
+        further = F.when(F.col("kind") == tasks.GRAM, self._plans[side].blocks - 1).otherwise(0)
         return F.explode(F.sequence("block", F.col("block") + further))
 
     def _block(self, side: str, key: str) -> Column:
@@ -93,12 +107,12 @@ class Layout:
     def _with_hot_flags(self, pairs: DataFrame) -> DataFrame:
         """The hot members are written out, so Spark broadcasts them only if they prove few."""
         flagged = pairs
-        for side, (_, hot_above) in self._plans.items():
+        for side, plan in self._plans.items():
             flag = f"{side}_is_hot"
-            if hot_above is None:
+            if plan.hot_members == 0:
                 flagged = flagged.withColumn(flag, F.lit(False))
             else:
-                members = pairs.groupBy(FOLD, side).agg((F.count("*") > hot_above).alias(flag))
+                members = pairs.groupBy(FOLD, side).agg((F.count("*") > plan.hot_above).alias(flag))
                 flagged = flagged.join(materialize(members.where(flag)), [FOLD, side], "left")
         return flagged.fillna(False)
 
@@ -115,7 +129,7 @@ class Layout:
             "rows",
             "total",
         )
-        if self._plans[side].hot_above is not None:
+        if self._plans[side].hot_members:
             # A hot member needs to know only which blocks its ordinary partners are in.
             is_route = F.col("is_hot") & ~F.col("partner_is_hot")
             blank = dict.fromkeys(["partner", "rows", "total"], F.lit(0))
@@ -128,8 +142,13 @@ class Layout:
         def pack(key: tuple, _: pa.Table, block_links: pa.Table) -> pa.Table:
             number = key[0].as_py()
             fold = number // own_blocks
-            return blocks.pack_block(number, fold * partner_blocks, means[fold], block_links)
+            return Block.from_links(number, fold * partner_blocks, means[fold], block_links).to_row()
 
         numbers = flagged.sparkSession.range(len(means) * own_blocks).selectExpr("int(id) as block")
         groups = self._by_block(numbers, side).cogroup(self._by_block(links, side))
-        return groups.applyInArrow(pack, blocks.BLOCK_SCHEMA).withColumn("side", F.lit(side))
+        return groups.applyInArrow(pack, BLOCK_SCHEMA).withColumn("side", F.lit(side))
+
+
+def _apply(groups: PandasCogroupedOps, task: Callable, schema: str) -> DataFrame:
+    """Spark counts a task's parameters to decide what to pass, and would count a method's ``self``."""
+    return groups.applyInArrow(lambda left, right: task(left, right), schema)

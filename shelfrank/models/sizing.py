@@ -41,8 +41,10 @@ class DegreeClass(NamedTuple):
 class SidePlan(NamedTuple):
     blocks: int
     """Blocks per fold."""
-    hot_above: int | None
-    """Members with more pairs than this are hot; None if there are none."""
+    hot_above: int
+    """Members with more pairs than this are hot."""
+    hot_members: int
+    """How many those are, in the fold that has the most."""
 
 
 def measure_degrees(pairs: DataFrame) -> list[DegreeClass]:
@@ -103,6 +105,6 @@ def plan_sides(
         )
         in_full_waves = blocks if blocks <= cores else math.ceil(blocks / cores) * cores
         blocks = max(1, min(math.ceil(in_full_waves), most("members", side)))
-        return SidePlan(blocks, thresholds[side] if hot else None)
+        return SidePlan(blocks, thresholds[side], hot)
 
     return {side: plan(side) for side in PAIR}

@@ -75,7 +75,7 @@ class TrainingSet:
         self._row_count = sum(users.rows for users in degrees if users.side == USER)
         cores = self._spark.sparkContext.defaultParallelism / models
         self.plans = plan_sides(degrees, factors, cores, limits)
-        self._layout = Layout(self._pairs, self.plans, self._means, limits.senders)
+        self._layout = Layout(self._pairs, self.plans, self._means, limits)
 
     def __enter__(self) -> "TrainingSet":
         return self

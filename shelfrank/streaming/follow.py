@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +19,28 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is run."""
+
+    files_per_batch: int = 1000
+    every: str = ""
+    """How often to look for new data, such as ``1 minute``. If empty, take in what is there and end."""
+    state_partitions: int = 0
+    """How many tasks share the state, fixed by the first run. If 0, the session's shuffle partitions."""
+
+
 def follow(
     changes: DataFrame,
     table: KeyedTable | GrowingTable,
     commit: Callable[[DataFrame, int], None],
     checkpoint: str,
-    every: str | None = None,
+    pace: Pace,
 ) -> StreamingQuery:
     """Call ``commit(batch, version)`` for each batch, which ends by giving ``table`` that version.
 
     A batch's number is its version, so a batch that Spark replays after a stop is recognised and not
-    applied again. The query looks for new data ``every`` so often, such as ``"1 minute"``; without
-    that it takes in what is there and ends.
+    applied again.
     """
 
     def apply_once(batch: DataFrame, version: int) -> None:
@@ -39,20 +50,27 @@ def follow(
         else:
             commit(batch, version)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _defaults(changes.sparkSession, _STATE_ON_DISK):
+    spark = changes.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    with _while_starting(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings only for as long as it takes a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.sources.event_files import BAD_LINE, bad_lines, good_events
 from shelfrank.storage.scratch import reused
 from shelfrank.storage.tables import GrowingTable
-from shelfrank.streaming.follow import follow
+from shelfrank.streaming.follow import Pace, follow
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_event_files(
     quarantine: GrowingTable,
     ledger: GrowingTable,
     checkpoint: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append the good and the bad lines of each file to their tables, then enter it in the ledger.
 
@@ -41,4 +41,4 @@ def ingest_event_files(
                 if version not in table.versions():
                     table.append(select(batch), version=version)
 
-    return follow(lines, ledger, commit, checkpoint, every)
+    return follow(lines, ledger, commit, checkpoint, pace)

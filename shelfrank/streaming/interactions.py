@@ -12,13 +12,13 @@ from shelfrank.operators.events import weighted_events
 from shelfrank.operators.matrix import with_confidence
 from shelfrank.operators.purchases import net_quantities, with_purchase_weight
 from shelfrank.storage.tables import KeyedTable
-from shelfrank.streaming.follow import follow
+from shelfrank.streaming.follow import Pace, follow
 
 _EVENT_COUNTS = {"views": "view", "carts": "addtocart", "transactions": "transaction"}
 
 
 def follow_events(
-    events: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+    events: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each pair's ``views``, ``carts``, ``transactions``, ``weight`` and ``confidence``."""
     counts = [F.count_if(F.col("event_name") == e).alias(name) for name, e in _EVENT_COUNTS.items()]
@@ -27,11 +27,11 @@ def follow_events(
     def commit(changed: DataFrame, version: int) -> None:
         table.upsert(changed, version=version)
 
-    return follow(with_confidence(totals), table, commit, checkpoint, every)
+    return follow(with_confidence(totals), table, commit, checkpoint, pace)
 
 
 def follow_purchases(
-    lines: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+    lines: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each purchase's ``net_quantity`` and ``weight``.
 
@@ -43,4 +43,4 @@ def follow_purchases(
     def commit(changed: DataFrame, version: int) -> None:
         table.upsert(changed, delete_where=F.col(WEIGHT).isNull(), version=version)
 
-    return follow(totals, table, commit, checkpoint, every)
+    return follow(totals, table, commit, checkpoint, pace)

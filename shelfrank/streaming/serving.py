@@ -14,7 +14,7 @@ from shelfrank.operators.preferences import valid_ratings
 from shelfrank.operators.recommend import recommend_items, with_item_list
 from shelfrank.storage.scratch import scratch_root
 from shelfrank.storage.tables import GrowingTable, KeyedTable
-from shelfrank.streaming.follow import follow
+from shelfrank.streaming.follow import Pace, follow
 
 
 def answer_requests(
@@ -24,7 +24,7 @@ def answer_requests(
     table: GrowingTable,
     n: int,
     checkpoint: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append one answer per ``request_id``: whether its user is ``known``, and ``n`` unseen ``items``.
 
@@ -49,7 +49,7 @@ def answer_requests(
             answers = answers.fillna({"known": False}).withColumn("items", F.coalesce("items", F.array()))
             table.append(answers.select("request_id", USER, "known", "items"), version=version)
 
-    return follow(first_calls, table, commit, checkpoint, every)
+    return follow(first_calls, table, commit, checkpoint, pace)
 
 
 def follow_rating_errors(
@@ -57,7 +57,7 @@ def follow_rating_errors(
     model: FactorModel,
     table: KeyedTable,
     checkpoint: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep a rating model's ``rmse`` and ``mae`` per item, the table's key.
 
@@ -69,4 +69,4 @@ def follow_rating_errors(
         sums = model.predict_all(batch).groupBy(ITEM).agg(*error_sums())
         table.upsert(with_mean_errors(add_stored(table, sums)), version=version)
 
-    return follow(valid_ratings(ratings, model.scale), table, commit, checkpoint, every)
+    return follow(valid_ratings(ratings, model.scale), table, commit, checkpoint, pace)

@@ -9,13 +9,13 @@ from shelfrank.operators.events import weighted_events, with_event_date
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.recommend import flatten_lists, nest_lists
 from shelfrank.storage.tables import KeyedTable
-from shelfrank.streaming.follow import follow
+from shelfrank.streaming.follow import Pace, follow
 
 DAY = "event_date"
 
 
 def follow_daily_top_items(
-    events: DataFrame, table: KeyedTable, n: int, checkpoint: str, every: str | None = None
+    events: DataFrame, table: KeyedTable, n: int, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep one list of ``n`` items with their ``popularity`` per UTC date, the table's key.
 
@@ -43,4 +43,4 @@ def follow_daily_top_items(
         )
         table.upsert(best(contenders).join(stored, stored.columns, "left_anti"), version=version)
 
-    return follow(totals, table, commit, checkpoint, every)
+    return follow(totals, table, commit, checkpoint, pace)

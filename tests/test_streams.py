@@ -8,6 +8,7 @@ from shelfrank.jobs import streams
 from shelfrank.plans import serving
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.storage.tables import GrowingTable, KeyedTable
+from shelfrank.streaming.follow import Pace
 from tests.support import assert_same_rows, rows_of
 
 DAY_MS = 86_400_000
@@ -28,7 +29,7 @@ class Feed:
 
     def run(self, job, **options) -> list[tuple]:
         paths = str(self.source), str(self.output)
-        return rows_of(job(self.spark, *paths, files_per_batch=1, **options))
+        return rows_of(job(self.spark, *paths, pace=Pace(files_per_batch=1, state_partitions=2), **options))
 
     def run_with_a_stop(self, job, **options) -> list[tuple]:
         """Stop right after a table's commit, before Spark has recorded the batch as done."""

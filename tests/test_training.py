@@ -27,7 +27,7 @@ from tests.brute_force import Matrix, refit_implicit
 from tests.support import assert_same_rows, rows_of
 
 # So tight that the planted data gets many blocks, hot users, hot items and relayed messages.
-TIGHT = BlockLimits(pairs=100, vectors=100, senders=3, min_hot_pairs=1)
+TIGHT = BlockLimits(pairs=100, vectors=64, senders=3, min_hot_pairs=1)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,9 @@ def test_blocks_hot_members_and_relays_do_not_change_the_model(rows, kind):
     objective = kind(factors=4, iterations=2, double_precision=True)
     with TrainingSet(rows, 4, limits=TIGHT) as cramped:
         plans = cramped.plans.values()
-        assert all(plan.hot_above and plan.blocks > TIGHT.senders for plan in plans)
+        assert all(plan.hot_members and plan.blocks > TIGHT.senders for plan in plans)
+        fewest, most = sorted(plan.hot_members for plan in plans)
+        assert 4 * fewest <= TIGHT.vectors < 4 * most, "only one side should defer its equations"
         assert_same_model(cramped.fit(objective), fit(rows, objective))
 
 
@@ -198,5 +200,5 @@ def test_no_block_outgrows_its_limits_when_one_item_has_a_third_of_a_billion_pai
         DegreeClass(0, ITEM, top=2**9, members=2**20, pairs=2**29, rows=2**29, total=1.0),
     ]
     plans = plan_sides(degrees, factors=50, cores=64, limits=limits)
-    assert plans[USER].hot_above is None and pairs / plans[USER].blocks <= limits.vectors
+    assert plans[USER].hot_members == 0 and pairs / plans[USER].blocks <= limits.vectors
     assert plans[ITEM].hot_above <= limits.vectors and 2**29 / plans[ITEM].blocks <= limits.vectors
