@@ -1,14 +1,14 @@
 """Small Python values as constant columns."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def pick(values: Sequence[float], index: Column | str, element_type: str = "bigint") -> Column:
+def pick(values: Iterable[float], index: Column | str, element_type: str = "bigint") -> Column:
     """``values[index]``. The list reaches Spark as one string and folds to a constant array."""
     array = F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
     return F.get(array, index)

@@ -1,32 +1,27 @@
 """Jobs on the web shop's click log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import IS_TEST, PAIR, WEIGHT
+from shelfrank.jobs.defaults import TRAINING_DAYS
+from shelfrank.jobs.inputs import read_events
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ScaledConfidence
 from shelfrank.operators.encoding import build_dictionary, translate
-from shelfrank.operators.events import (
-    DateRange,
-    calendar_index,
-    event_outcomes,
-    event_pairs,
-    weighted_events,
-)
+from shelfrank.operators.events import DateRange, calendar_index, event_outcomes, event_pairs, weighted_events
 from shelfrank.operators.matrix import of_items, of_users, sum_pairs
 from shelfrank.operators.metrics import precision_at_k
 from shelfrank.operators.popularity import popular_unseen
-from shelfrank.operators.profiling import profile_columns
+from shelfrank.operators.profiling import profile_columns, with_figure
 from shelfrank.operators.recommend import recommend_items, similar_items
 from shelfrank.sources.event_files import bad_lines, good_events, read_event_files
 from shelfrank.sources.event_store import EVENT_DATE, in_calendar_order
 from shelfrank.sources.tables import WEB_SHOP, read_as
 from shelfrank.storage.scratch import materialize, reused
 
-# The days that the click models are trained on unless others are given.
-TRAINING_DAYS = DateRange("2015-5-3", "2015-5-18")
-
 
 def import_event_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read a folder of click-log CSV files into typed rows, setting malformed lines aside.
@@ -54,7 +49,7 @@ def event_file_matrix(
         coded = pairs = materialize(WEB_SHOP.restore(sum_pairs(kept)))
         codes = {WEB_SHOP.user: "visitor_code", WEB_SHOP.item: "item_code"}
         for column, code in codes.items():
-            dictionary = run.table(f"{code}s", lambda: build_dictionary(pairs, column, code))
+            dictionary = run.table(f"{code}s", partial(build_dictionary, pairs, column, code))
             coded = translate(coded, dictionary, column)
         return coded.select(*codes, *codes.values(), WEIGHT)
 
@@ -148,23 +143,14 @@ def event_backtest(
     lists = {name: WEB_SHOP.adopt(run.table(f"{name}_lists", scorers[name])) for name in scorers}
 
     def report() -> DataFrame:
-        by_model, by_popularity = (
-            precision_at_k(ranked, targets, model.users, top).withColumnRenamed("hits", name)
-            for name, ranked in lists.items()
-        )
-        return by_model.unionByName(by_popularity, allowMissingColumns=True).agg(
-            F.max("users").alias("visitors"),
-            F.max("possible_hidden").alias("possible"),
-            *(F.max(name).alias(f"{name}_hits") for name in lists),
-        )
+        by_model, by_popularity = (precision_at_k(lists[name], targets, targets, top) for name in scorers)
+        counts = by_model.select("users", "possible_hidden", "hits")
+        named = counts.toDF("visitors", "possible", "model_hits")
+        return with_figure(named, by_popularity, "hits", "popularity_hits")
 
     return run.table("report", report)
 
 
-def read_events(spark: SparkSession, source: str) -> DataFrame:
-    return WEB_SHOP.adopt(read_as(spark, source, "visitor_events"))
-
-
 def _interactions(run: JobRun, events: DataFrame, days: DateRange) -> DataFrame:
     table = run.table("interactions", lambda: WEB_SHOP.restore(event_pairs(events, days)))
     return WEB_SHOP.adopt(table)

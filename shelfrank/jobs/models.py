@@ -5,27 +5,19 @@ Those that produce a model save it as ``model`` and return it as loaded from the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.preferences import PRECISION_MODEL, read_bought
-from shelfrank.jobs.ratings import RATING_TEST_SHARE, read_ratings
+from shelfrank.jobs.defaults import PRECISION_MODEL, RATING_TEST_SHARE, REFRESH
+from shelfrank.jobs.inputs import read_bought, read_ratings
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.factors import FactorModel
-from shelfrank.models.objectives import (
-    BiasedRatings,
-    ImplicitFeedback,
-    ScaledConfidence,
-    SvdPlusPlus,
-)
+from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback, ScaledConfidence, SvdPlusPlus
 from shelfrank.models.training import fold_in
 from shelfrank.operators.matrix import of_items
 from shelfrank.operators.preferences import rating_pairs, valid_ratings
 from shelfrank.operators.recommend import flatten_lists, nest_lists, recommend_items
 from shelfrank.operators.splits import exact_pair_split, training_part
-from shelfrank.sources.stored_models import RANKING_FACTORS, model_paths, stored_ranking_model
+from shelfrank.sources.stored_models import model_paths, stored_ranking_model
 from shelfrank.sources.tables import GROCERY
 
-# How the stored ranking model is brought up to date.
-REFRESH = ScaledConfidence(factors=RANKING_FACTORS, iterations=5, double_precision=True)
-
 
 def train_implicit(
     spark: SparkSession,

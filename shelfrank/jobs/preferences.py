@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, RANK, SCORE, USER
+from shelfrank.jobs.defaults import HIDDEN_SHARE, PRECISION_MODEL
+from shelfrank.jobs.inputs import read_bought, read_requests
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.objectives import ScaledConfidence
 from shelfrank.models.tuning import Grid, search
 from shelfrank.operators.auc import mean_auc, popularity_auc, user_auc
 from shelfrank.operators.metrics import precision_at_k
-from shelfrank.operators.preferences import preference_pairs
 from shelfrank.operators.profiling import with_figure
 from shelfrank.operators.recommend import recommend_items, similar_items
 from shelfrank.operators.splits import altered_users, exact_pair_split, training_part
-from shelfrank.sources.tables import GROCERY, read_as
+from shelfrank.sources.tables import GROCERY
 from shelfrank.storage.scratch import materialize
 
-HIDDEN_SHARE = 0.2
-# The larger, more strongly regularised model that short lists are made with.
-PRECISION_MODEL = ScaledConfidence(factors=50, iterations=10, regularisation=1.0)
-
 
 def masked_precision(
     spark: SparkSession,
@@ -135,7 +132,7 @@ def request_answering(
     """
     settings = {"objective": objective, "top": top}
     run = JobRun(spark, output, "request_answering", [source, requests], **settings)
-    asked = GROCERY.adopt(read_as(spark, requests, "serving_requests"))
+    asked = read_requests(spark, requests)
     model = run.model(read_bought(spark, source), objective)
 
     def unknown(kind: str, key: str, trained: DataFrame) -> DataFrame:
@@ -157,8 +154,3 @@ def request_answering(
         "product_lists", lambda: entries("product", similar_items(model.items, top, subjects=asked))
     )
     return for_customers.unionByName(for_products)
-
-
-def read_bought(spark: SparkSession, source: str) -> DataFrame:
-    """The pairs with a positive total in the preference table at ``source``."""
-    return preference_pairs(GROCERY.adopt(read_as(spark, source, "customer_preferences")))

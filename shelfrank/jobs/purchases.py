@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.columns import ITEM, PAIR, RANK, SCORE, USER, WEIGHT
+from shelfrank.jobs.inputs import read_invoice_lines
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ImplicitFeedback
 from shelfrank.operators.profiling import matrix_shape, with_figure
@@ -16,7 +17,7 @@ from shelfrank.operators.purchases import (
     without_stock_number,
 )
 from shelfrank.operators.recommend import recommend_items
-from shelfrank.sources.tables import WHOLESALE, read_as
+from shelfrank.sources.tables import WHOLESALE
 from shelfrank.sources.workbooks import read_workbooks
 
 
@@ -52,7 +53,7 @@ def stock_number_matrix(spark: SparkSession, source: str, output: str) -> DataFr
     Writes ``purchases``, ``matrix``, and a ``quarantine`` of purchases whose code is not a number.
     """
     run = JobRun(spark, output, "stock_number_matrix", [source])
-    bought = _purchases(run, WHOLESALE.adopt(read_as(spark, source, "invoice_lines")))
+    bought = _purchases(run, read_invoice_lines(spark, source))
     run.table("quarantine", lambda: WHOLESALE.restore(without_stock_number(bought)))
     matrix = by_stock_number(bought).select(ITEM, USER, WEIGHT, "spellings")
     return run.table("matrix", lambda: replace(WHOLESALE, item="stock_number").restore(matrix))
@@ -71,7 +72,7 @@ def purchase_recommender(
     Writes ``purchases``, ``sparsity``, ``model`` and ``recommendations``.
     """
     run = JobRun(spark, output, "purchase_recommender", [source], objective=objective, top=top)
-    lines = WHOLESALE.adopt(read_as(spark, source, "invoice_lines"))
+    lines = read_invoice_lines(spark, source)
     bought = _purchases(run, lines)
     run.table("sparsity", lambda: matrix_shape(bought))
     model = run.model(bought, objective)

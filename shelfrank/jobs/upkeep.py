@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import PAIR, USER
 from shelfrank.functions.dates import parse_day
-from shelfrank.jobs.events import read_events
-from shelfrank.jobs.preferences import read_bought
-from shelfrank.jobs.ratings import read_ratings
+from shelfrank.jobs.inputs import read_bought, read_events, read_ratings
 from shelfrank.operators import incremental
 from shelfrank.sources.stored_models import stored_ranking_model
 from shelfrank.sources.tables import GROCERY, WEB_SHOP, table_path

@@ -29,9 +29,7 @@ class Layout:
     weight. ``means`` is each fold's mean weight.
     """
 
-    def __init__(
-        self, pairs: DataFrame, plans: dict[str, SidePlan], means: list[float], limits: BlockLimits
-    ):
+    def __init__(self, pairs: DataFrame, plans: dict[str, SidePlan], means: list[float], limits: BlockLimits):
         self._plans = plans
         self._means = means
         self._limits = limits

@@ -53,7 +53,7 @@ def components(pairs: DataFrame) -> DataFrame:
     anchors = materialize(pairs.groupBy(USER).agg(F.min(ITEM).alias("anchor")))
     links = pairs.join(anchors, USER).select(F.col("anchor").alias("a"), F.col(ITEM).alias("b"))
     items = pairs.select(ITEM).distinct().withColumn("node", F.col(ITEM))
-    items = materialize(_contract(items, links))
+    items = materialize(_merge_linked(items, links))
 
     users = anchors.withColumnRenamed("anchor", ITEM).join(items, ITEM).select(USER, "node")
     sizes = (
@@ -68,7 +68,7 @@ def components(pairs: DataFrame) -> DataFrame:
     return users.join(materialize(sizes), "node").drop("node")
 
 
-def _contract(members: DataFrame, links: DataFrame) -> DataFrame:
+def _merge_linked(members: DataFrame, links: DataFrame) -> DataFrame:
     """Rewrite the ``node`` of ``members`` until all that ``links`` connect share one.
 
     Each step gives the nodes random priorities and merges every node into the best one that any task

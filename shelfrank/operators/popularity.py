@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, RANK, SCORE, USER, WEIGHT
+from shelfrank.operators.matrix import of_users
 from shelfrank.operators.ordering import with_position
 from shelfrank.storage.scratch import materialize
 
@@ -27,19 +28,20 @@ def popular_unseen(pairs: DataFrame, n: int, users: DataFrame | None = None) ->
     """For each user, the ``n`` most popular items outside their own pairs, as ranked rows.
 
     ``users`` defaults to all users of ``pairs``. A user who knows ``h`` items is served from the
-    first ``h + n`` positions of the ranking, so the work is linear in the number of pairs.
+    first ``h + n`` positions of the ranking, so the work is linear in the number of pairs. They
+    are read several times and should be a stored table.
     """
-    pairs = materialize(pairs)
     ranking = popularity_ranking(pairs).select(ITEM, SCORE, "position")
     catalogue = ranking.count()
     waiting = (pairs if users is None else users).select(USER).dropna().distinct()
     waiting = waiting.withColumn("listed", F.lit(0))
 
+    own = pairs if users is None else of_users(pairs, users)
     lists = []
     for start in range(0, max(catalogue, 1), PAGE_SIZE):
         end = min(start + PAGE_SIZE, catalogue)
         page = F.broadcast(ranking.where(F.col("position").between(start, end - 1)))
-        served = _free_positions(waiting, pairs.join(page, ITEM), start, end, n)
+        served = _free_positions(waiting, own.join(page, ITEM), start, end, n)
         if end < catalogue:
             served = materialize(served)
         entries = served.select(USER, "listed", F.posexplode("free").alias("place", "position"))

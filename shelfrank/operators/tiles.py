@@ -77,6 +77,22 @@ class Tile:
             )
 
 
+class _Grid(NamedTuple):
+    """The tiles of one cell."""
+
+    blocks: int
+    shards: int
+    vectors: int
+    """How many vectors are sent to them in all."""
+
+    @classmethod
+    def fitting(cls, users: int, items: int, scores_per_core: float) -> "_Grid":
+        """Idle cores are filled by cutting the users further, which needs no merging afterwards."""
+        shards = max(1, math.ceil(items / MAX_TILE_SIDE))
+        blocks = max(1, math.ceil(users / MAX_TILE_SIDE), round(users * items / shards / scores_per_core))
+        return cls(blocks, shards, users * shards + items * blocks)
+
+
 class Tiling:
     """How two tables of ``features`` are cut into tiles. Creating it counts both.
 
@@ -92,21 +108,17 @@ class Tiling:
 
         sizes = self._cell_sizes()
         cores = users.sparkSession.sparkContext.defaultParallelism
-        scores_per_core = max(sum(m * n for m, n in sizes) / cores, _MIN_TILE_SCORES)
-        self._shards = [max(1, math.ceil(n / MAX_TILE_SIDE)) for _, n in sizes]
-        self._blocks = [
-            max(1, math.ceil(m / MAX_TILE_SIDE), round(m * n / shards / scores_per_core))
-            for (m, n), shards in zip(sizes, self._shards)
-        ]
-        grids = list(zip(self._blocks, self._shards))
-        *self._first_tiles, tiles = accumulate((b * s for b, s in grids), initial=0)
-        vectors = sum(m * s + n * b for (m, n), (b, s) in zip(sizes, grids))
-        self._tasks = min(tiles, max(cores, vectors // (2 * MAX_TILE_SIDE)), _MAX_TASKS)
+        scores_per_core = max(sum(map(math.prod, sizes)) / cores, _MIN_TILE_SCORES)
+        self._grids = [_Grid.fitting(*size, scores_per_core) for size in sizes]
+        *self._first_tiles, tiles = accumulate((grid.blocks * grid.shards for grid in self._grids), initial=0)
+        # A full tile is a task of its own; the tiles of small cells share one.
+        full_tiles = 2 * sum(grid.vectors for grid in self._grids) // MAX_TILE_SIDE
+        self._tasks = min(tiles, max(cores, full_tiles), _MAX_TASKS)
 
     @property
     def is_sharded(self) -> bool:
         """Whether a user can be in several tiles, whose results must then be merged."""
-        return max(self._shards) > 1
+        return any(grid.shards > 1 for grid in self._grids)
 
     def scan(
         self,
@@ -120,7 +132,8 @@ class Tiling:
         ``pairs`` are distinct known pairs, optionally with ``is_test``; each goes to its one tile.
         ``probes`` are further ``features`` of a user, which go to all tiles of that user.
         """
-        blocks, shards = pick(self._blocks, CELL, "int"), pick(self._shards, CELL, "int")
+        blocks = pick([grid.blocks for grid in self._grids], CELL, "int")
+        shards = pick([grid.shards for grid in self._grids], CELL, "int")
         first_tile = pick(self._first_tiles, CELL, "int")
         block_start = first_tile + bucket(USER, blocks, seed=1) * shards
         shard = bucket(ITEM, shards, seed=1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, PAIR, SCORE, USER, WEIGHT
-from shelfrank.jobs.events import TRAINING_DAYS
+from shelfrank.jobs.defaults import TRAINING_DAYS
 from shelfrank.operators import categories, sketches
 from shelfrank.operators.encoding import encode_matrix
 from shelfrank.operators.events import event_pairs, event_weight, weighted_events, with_event_date
@@ -15,6 +15,7 @@ from shelfrank.operators.ordering import with_position
 from shelfrank.operators.popularity import popular_unseen
 from shelfrank.plans import inputs
 from shelfrank.sources.tables import WEB_SHOP, load_table
+from shelfrank.storage.scratch import materialize
 
 SHOP_ZONE = "-03:00"
 
@@ -44,8 +45,8 @@ def encode_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every visitor of the training days, the ten most popular items they have not seen."""
-    ranked = popular_unseen(event_pairs(inputs.events(spark, data_dir), TRAINING_DAYS), 10)
-    return WEB_SHOP.restore(ranked.withColumnRenamed(SCORE, "popularity"))
+    pairs = materialize(event_pairs(inputs.events(spark, data_dir), TRAINING_DAYS))
+    return WEB_SHOP.restore(popular_unseen(pairs, 10).withColumnRenamed(SCORE, "popularity"))
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,6 @@
 """What the queries of :mod:`shelfrank.plans.evaluation` return, stated for DuckDB by brute force."""
 
-from shelfrank.plans.inputs_sql import (
-    ALL_SCORES,
-    BEST_FIRST,
-    HOLDOUT,
-    PREFERENCE_PAIRS,
-    RATING_ESTIMATES,
-)
+from shelfrank.plans.inputs_sql import ALL_SCORES, BEST_FIRST, HOLDOUT, PREFERENCE_PAIRS, RATING_ESTIMATES
 
 _CANDIDATES = f"""{HOLDOUT}, {ALL_SCORES},
 candidates AS (

@@ -1,42 +1,49 @@
-"""The shop's tables under the shared column names."""
+"""The tables of a data folder, under the shared column names."""
 
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.preferences import HIDDEN_SHARE
-from shelfrank.operators.preferences import preference_pairs
+from shelfrank.jobs.defaults import HIDDEN_SHARE
+from shelfrank.jobs.inputs import (
+    read_bought,
+    read_events,
+    read_invoice_lines,
+    read_preferences,
+    read_ratings,
+    read_requests,
+)
 from shelfrank.operators.splits import exact_pair_split
-from shelfrank.sources.tables import GROCERY, WEB_SHOP, WHOLESALE, load_table, table_path
+from shelfrank.sources.tables import table_path
 from shelfrank.storage.scratch import scratch_path
 
 Result = TypeVar("Result")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WEB_SHOP.adopt(load_table(spark, data_dir, "visitor_events"))
+    return read_events(spark, table_path(data_dir, "visitor_events"))
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WHOLESALE.adopt(load_table(spark, data_dir, "invoice_lines"))
+    return read_invoice_lines(spark, table_path(data_dir, "invoice_lines"))
 
 
 def preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GROCERY.adopt(load_table(spark, data_dir, "customer_preferences"))
+    return read_preferences(spark, table_path(data_dir, "customer_preferences"))
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GROCERY.adopt(load_table(spark, data_dir, "customer_ratings"))
+    return read_ratings(spark, table_path(data_dir, "customer_ratings"))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GROCERY.adopt(load_table(spark, data_dir, "serving_requests"))
+    return read_requests(spark, table_path(data_dir, "serving_requests"))
 
 
 def bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grocery pairs with a positive total preference."""
-    return preference_pairs(preferences(spark, data_dir))
+    return read_bought(spark, table_path(data_dir, "customer_preferences"))
 
 
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import IS_TEST, ITEM, PAIR, RANK, SCORE, USER, WEIGHT
-from shelfrank.jobs.ratings import IMPLICIT_TEST_SHARE, RATING_TEST_SHARE
+from shelfrank.jobs.defaults import IMPLICIT_TEST_SHARE, RATING_TEST_SHARE
 from shelfrank.operators import matrix, profiling, splits
 from shelfrank.operators.encoding import build_dictionary, translate
 from shelfrank.operators.metrics import cold_start_summary

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import BIAS, FEATURES, ITEM, USER
 from shelfrank.jobs import models
-from shelfrank.jobs.ratings import IMPLICIT_TEST_SHARE
+from shelfrank.jobs.defaults import IMPLICIT_TEST_SHARE
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback
 from shelfrank.models.training import fit
