@@ -42,7 +42,14 @@ QUERIES = _functions_taking(
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    try:
+        _run(parser.parse_args(argv))
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"shelfrank: {error}\n")
+
+
+def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(f"shelfrank {arguments.command}")
     if arguments.command != "query":
         job = JOBS[arguments.command.replace("-", "_")]

@@ -44,10 +44,13 @@ def with_event_date(events: DataFrame, zone: str = "UTC") -> DataFrame:
     return events.withColumn("event_date", epoch_ms_to_date("event_ms", zone))
 
 
-def weighted_events(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
-    """The events that have both ids and a known name, each with its ``weight``."""
-    known = F.col("event_name").isin(*weights)
-    return events.where(has_both_ids() & known).withColumn(WEIGHT, event_weight(weights))
+def weighted_events(
+    events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS, default: int | None = None
+) -> DataFrame:
+    """The events with both ids, each with its ``weight``. Without a ``default``, unknown names drop out."""
+    if default is None:
+        events = events.where(F.col("event_name").isin(*weights))
+    return events.where(has_both_ids()).withColumn(WEIGHT, F.coalesce(event_weight(weights), F.lit(default)))
 
 
 def event_pairs(events: DataFrame, days: DateRange | None = None) -> DataFrame:

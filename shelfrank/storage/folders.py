@@ -34,7 +34,7 @@ class Folder:
         """Figures that change when a file at this path or pattern is added, removed or replaced."""
         matches = list(self._files.globStatus(self._location) or [])
         if not matches:
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"there is nothing at {self.path}")
         contents = [self._files.getContentSummary(match.getPath()) for match in matches]
         return {
             "path": self.path,
@@ -85,7 +85,7 @@ class Folder:
         Readers therefore find either nothing or the complete content.
         """
         if self.exists():
-            raise FileExistsError(self.path)
+            raise FileExistsError(f"{self.path} already exists")
         parent = Folder(self.spark, self.path.rpartition("/")[0] + "/")
         with parent.temporary("_draft") as draft:
             yield draft

@@ -15,13 +15,15 @@ class RunFolder:
     """Named outputs that are each written once, as plain Parquet folders.
 
     Opening the folder again with the same ``settings`` reuses every finished output and computes
-    only the missing ones. Other settings are refused, so that two runs are never mixed.
+    only the missing ones. Other settings and other content are refused, so nothing is ever mixed.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: dict):
         self.folder = Folder(spark, path)
         record = self.folder / _SETTINGS
         if not record.exists():
+            if any(not name.startswith(("_", ".")) for name in self.folder.children()):
+                raise FileExistsError(f"{self.folder.path} holds other files; choose a new folder")
             with record.publishing() as draft:
                 draft.write_json(_SETTINGS_FILE, settings)
             return

@@ -53,6 +53,8 @@ def test_events_add_up_within_inclusive_dates(spark):
     assert rows_of(events.event_pairs(log, days)) == [(1, 5, 7)]
     outcomes = {"kept": 4, "outside_dates": 3, "unknown_name": 1, "missing_id": 1}
     assert dict(events.event_outcomes(log, days).collect()) == outcomes
+    reweighted = events.weighted_events(log, {"transaction": 10}, default=1)
+    assert rows_of(matrix.sum_pairs(reweighted)) == [(1, 5, 26)]
 
 
 def test_every_rating_is_either_valid_or_rejected_with_a_reason(spark):

@@ -200,3 +200,9 @@ def test_command_line_options_reach_the_job(tmp_path):
 def test_a_named_query_runs_from_the_command_line(spark, odd_dir, capsys):
     cli.main(["query", "matrix_sparsity", odd_dir])
     assert "sparsity_pct" in capsys.readouterr().out
+
+
+def test_a_missing_input_ends_the_command_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["train-implicit", str(tmp_path / "missing"), str(tmp_path / "output")])
+    assert "there is nothing at" in capsys.readouterr().err and not (tmp_path / "output").exists()

@@ -51,6 +51,12 @@ def test_a_run_reuses_its_outputs_and_refuses_other_settings(spark, tmp_path):
         RunFolder(spark, str(tmp_path), {"sizes": (1, 3)})
 
 
+def test_a_run_does_not_take_other_files_for_its_own(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    with pytest.raises(FileExistsError, match="holds other files"):
+        RunFolder(spark, str(tmp_path), {})
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every), {}
