@@ -118,12 +118,12 @@ class FactorModel:
 
     def _with_terms(self, rows: DataFrame, how: str) -> DataFrame:
         """Users come first: items are mostly few enough for Spark to join without another shuffle."""
-        folds = [FOLD] if FOLD in self.users.columns else []
+        joined, folds = rows, [FOLD] if FOLD in self.users.columns else []
         for key, table, prefix in ((USER, self.users, "_user"), (ITEM, self.items, "_item")):
             bias = F.col(BIAS).cast("double") if BIAS in table.columns else F.lit(0.0)
             terms = bias.alias(f"{prefix}_bias"), F.col(FEATURES).alias(f"{prefix}_features")
-            rows = look_up(rows, table.select(*folds, key, *terms), [*folds, key], how)
-        return rows
+            joined = look_up(joined, table.select(*folds, key, *terms), [*folds, key], how, sample_from=rows)
+        return joined
 
     def _unclipped(self) -> Column:
         interaction = dot("_user_features", "_item_features", self.factors)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.draws import bucket
+
 HOT_ROWS = 100_000
 _SAMPLED_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1000
@@ -12,21 +14,30 @@ _MAX_SALTS = 2000
 _SALT = "_salt"
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner or a left join, with hot keys salted.
 
     A table below Spark's broadcast limit needs no more than that join. Otherwise the rows of a hot
     key, the null key included, are spread over many tasks that each get a copy of its entry. Adaptive
-    execution alone would miss a flood of equal rows, because it goes by their compressed size.
+    execution alone would miss a flood of equal rows, because it goes by their compressed size. Hot
+    keys are found in a sample of the rows, or of ``sample_from`` if that has their keys at less cost.
     """
     keys, key_hash = list(keys), F.xxhash64(*keys)
-    hot = [] if _fits_broadcast(table) else _hot_values(rows, key_hash)
+    sample_from = rows if sample_from is None else sample_from
+    hot = [] if _fits_broadcast(table) else _hot_values(sample_from, key_hash)
     if not hot:
         return rows.join(table, keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key_hash.isin(hot), min(partitions, _MAX_SALTS)).otherwise(1)
-    # Unlike a random number, a row's partition is the same when a lost task runs again.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    # Unlike a random number, this salt is the same when a lost task runs again. Only equal rows of one
+    # partition stay together, and one task has held those already.
+    salted = rows.withColumn(_SALT, bucket(F.struct(F.spark_partition_id(), "*"), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 

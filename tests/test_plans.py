@@ -77,6 +77,15 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, many_partitions, monkeypatch,
     assert largest_share.first()[0] <= 5000
 
 
+def test_a_lookup_spreads_a_hot_key_that_comes_in_one_partition(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_ROWS", 1000)
+    rows = spark.range(10_000, numPartitions=2).select("id", F.greatest("id", F.lit(4999)).alias("key"))
+    joined = lookup.look_up(rows, spark.range(10_000).toDF("key"), ["key"])
+    per_task = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    shares = [size for key, _, size in per_task if key == 4999]
+    assert sum(shares) == 5000 and max(shares) <= 2500
+
+
 def test_a_semi_join_splits_a_hot_key(spark, many_partitions, settings):
     settings(
         {
