@@ -23,10 +23,11 @@ def look_up(
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner or a left join, with hot keys salted.
 
-    A table below Spark's broadcast limit needs no more than that join. Otherwise the rows of a hot
-    key, the null key included, are spread over many tasks that each get a copy of its entry. Adaptive
-    execution alone would miss a flood of equal rows, because it goes by their compressed size. Hot
-    keys are found in a sample of the rows, or of ``sample_from`` if that has their keys at less cost.
+    A table below Spark's broadcast limit needs no more than that join. Otherwise the rows of a hot key,
+    the null key included, are spread over many tasks that each get a copy of its entry. Adaptive
+    execution alone would miss a flood of equal rows, because it goes by their compressed size.
+
+    Hot keys are found in a sample of the rows, or of ``sample_from`` if that has their keys at less cost.
     """
     keys, key_hash = list(keys), F.xxhash64(*keys)
     sample_from = rows if sample_from is None else sample_from

@@ -69,6 +69,11 @@ def rating_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(ratings.rating_cross_validation, spark, data_dir, "customer_ratings")
 
 
+def rating_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of biases alone, of biases with twenty factors, and of SVD++, on one split."""
+    return run_job(ratings.rating_model_comparison, spark, data_dir, "customer_ratings")
+
+
 def rating_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four settings of the rating model, compared over three folds."""
     return run_job(ratings.rating_grid_search, spark, data_dir, "customer_ratings")

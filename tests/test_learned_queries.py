@@ -330,6 +330,13 @@ def test_every_fold_beats_its_training_mean(spark, shop_dir):
         assert row.mae <= row.rmse < row.baseline_rmse
 
 
+def test_factors_improve_on_biases_alone(spark, shop_dir):
+    ratings = select(shop_dir, SPLIT_RATINGS)
+    errors = jobs.rating_model_comparison(spark, shop_dir).toPandas().set_index("model")
+    assert (errors.ratings == ratings.is_test.sum()).all() and (errors.mae <= errors.rmse).all()
+    assert errors.rmse[["biased_factors", "svdpp"]].max() < errors.rmse["biases"] < ratings.preferencia.std()
+
+
 def test_implicit_grid_search_refits_its_winner(spark, shop_dir):
     pairs = select(shop_dir, RATING_PAIRS)
     report = jobs.implicit_grid_search_job(spark, shop_dir).toPandas()

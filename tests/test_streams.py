@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from shelfrank.columns import PAIR
 from shelfrank.jobs import streams
 from shelfrank.plans import serving
-from shelfrank.sources.tables import SCHEMAS
+from shelfrank.sources.tables import SCHEMAS, WHOLESALE, stream_table
 from shelfrank.storage.tables import GrowingTable, KeyedTable
 from shelfrank.streaming.follow import Pace
+from shelfrank.streaming.interactions import follow_purchases
 from tests.support import assert_same_rows, rows_of
 
 DAY_MS = 86_400_000
@@ -83,6 +85,21 @@ def test_a_purchase_is_withdrawn_and_comes_back_with_its_true_total(feed):
     assert feed.run(streams.update_purchases) == [(7, "a", 4, 4), (7, "b", 0, 1), (7, "c", 2, 2)]
 
 
+def test_a_stream_can_be_left_running(feed):
+    lines = WHOLESALE.adopt(stream_table(feed.spark, str(feed.source), "invoice_lines"))
+    table = KeyedTable(feed.spark, str(feed.output / "purchases"), PAIR)
+    query = follow_purchases(lines, table, str(feed.output / "checkpoint"), Pace(every="1 second"))
+    try:
+        for total in (2, 4):
+            feed.deliver("invoice_lines", [("1", "a", None, 2, None, None, 7, None)])
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert query.isActive and rows_of(table.read()) == [(7, "a", total, total)]
+    finally:
+        query.stop()
+
+
 def test_late_clicks_correct_only_their_own_day(feed):
     job, first, second = streams.update_daily_top_items, date(1970, 1, 1), date(1970, 1, 2)
     names = {1: "transaction", 2: "addtocart", 3: "addtocart"}
