@@ -1,7 +1,8 @@
 """The interaction matrix as a graph between users and items.
 
 Every step is an aggregate that combines before its shuffle, or a join with a written table, which
-adaptive execution broadcasts when it is small and splits when a key is hot.
+adaptive execution broadcasts when it is small and splits when a key is hot. A round's tables are
+removed once the next round has been written.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, PAIR, USER
-from shelfrank.storage.scratch import materialize, materialize_counted
+from shelfrank.operators.lookup import look_up
+from shelfrank.storage.scratch import materialize, materialize_counted, release
 
 # Fewer removed ids than this are cheaper to join against again than to rewrite the pairs without.
 REWRITE_ABOVE = 500_000
@@ -32,15 +34,18 @@ def dense_core(pairs: DataFrame, min_items_per_user: int, min_users_per_item: in
     while True:
         degrees = core.groupingSets([[USER], [ITEM]], *PAIR).count()
         thin = degrees.where(F.col("count") < enough).select(*PAIR)
-        before = removed_count
-        removed, removed_count = materialize_counted(removed.union(thin))
-        if removed_count == before:
+        grown, grown_count = materialize_counted(removed.union(thin))
+        if grown_count == removed_count:
+            release(grown)
             return core.select(*pairs.columns)
+        release(removed)
+        removed, removed_count = grown, grown_count
         core = stored.join(removed.select(USER).dropna(), USER, "left_anti")
         core = core.join(removed.select(ITEM).dropna(), ITEM, "left_anti")
         if removed_count > REWRITE_ABOVE:
-            core = stored = materialize(core)
-            removed, removed_count = removed.limit(0), 0
+            core = materialize(core)
+            release(stored, removed)
+            stored, removed, removed_count = core, core.select(*PAIR).limit(0), 0
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -53,10 +58,11 @@ def components(pairs: DataFrame) -> DataFrame:
     anchors = materialize(pairs.groupBy(USER).agg(F.min(ITEM).alias("anchor")))
     links = pairs.join(anchors, USER).select(F.col("anchor").alias("a"), F.col(ITEM).alias("b"))
     items = pairs.select(ITEM).distinct().withColumn("node", F.col(ITEM))
-    items = materialize(_merge_linked(items, links))
+    items = merge_linked(items, links)
+    release(pairs)
 
-    users = anchors.withColumnRenamed("anchor", ITEM).join(items, ITEM).select(USER, "node")
-    sizes = (
+    users = look_up(anchors.withColumnRenamed("anchor", ITEM), items, [ITEM], "inner").select(USER, "node")
+    sizes = materialize(
         users.unionByName(items, allowMissingColumns=True)
         .groupBy("node")
         .agg(
@@ -65,28 +71,32 @@ def components(pairs: DataFrame) -> DataFrame:
             F.count(ITEM).alias("items"),
         )
     )
-    return users.join(materialize(sizes), "node").drop("node")
+    return look_up(users, sizes, ["node"], "inner").drop("node")
 
 
-def _merge_linked(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Rewrite the ``node`` of ``members`` until all that ``links`` connect share one.
+def merge_linked(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` as a working table in which all that ``links`` (a, b) connect share one ``node``.
 
     Each step gives the nodes random priorities and merges every node into the best one that any task
     can reach from it over its own share of the links. With neighbours alone, that shrinks even a
     long chain by a constant factor (Boegeholz, Brand and Todor, 2020), so the number of steps is
     logarithmic at worst instead of the graph's diameter.
     """
+    merges, superseded = [], []
     for step in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, remaining = materialize_counted(ordered.where("a != b").distinct())
+        left, remaining = materialize_counted(ordered.where("a != b").distinct())
+        release(*superseded)
         if remaining == 0:
+            members = materialize(members)
+            release(left, *merges)
             return members
         priorities = {f"priority_{end}": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
-        offers = links.withColumns(priorities).mapInArrow(_offers, links.toDF("old", "new").schema)
+        offers = left.withColumns(priorities).mapInArrow(_offers, left.toDF("old", "new").schema)
         best = F.min_by("new", F.xxhash64(F.lit(step), "new"))
-        merges = materialize(offers.groupBy("old").agg(best.alias("new")))
-        members = _relabel(members, "node", merges)
-        links = _relabel(_relabel(links, "a", merges), "b", merges)
+        merges.append(materialize(offers.groupBy("old").agg(best.alias("new"))))
+        members = _relabel(members, "node", merges[-1])
+        links, superseded = _relabel(_relabel(left, "a", merges[-1]), "b", merges[-1]), [left]
 
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +108,12 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         priorities = np.empty(len(nodes), np.int64)
         priorities[places] = np.concatenate([links["priority_a"], links["priority_b"]])
         best_first = np.argsort(priorities)
-        roots = _lowest_connected(*np.argsort(best_first)[places].reshape(2, -1), len(nodes))
+        roots = lowest_connected(*np.argsort(best_first)[places].reshape(2, -1), len(nodes))
         yield pa.record_batch({"old": nodes.take(best_first), "new": nodes.take(best_first[roots])})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each number below ``nodes``, the lowest one that links from ``a`` to ``b`` connect it with."""
     roots = np.arange(nodes)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

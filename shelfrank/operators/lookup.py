@@ -1,17 +1,20 @@
 """Joining many rows to a table of a few rows per key, when one key may hold most of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from shelfrank.functions.draws import bucket
+from shelfrank.session import shuffle_partitions
+from shelfrank.storage.scratch import materialize, release
 
 HOT_ROWS = 100_000
 _SAMPLED_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1000
-_MAX_SALTS = 2000
-_SALT = "_salt"
+_SHARES_PER_TASK = 4
+_HASH, _SALT, _SALTS = "_lookup_hash", "_lookup_salt", "_lookup_salts"
 
 
 def look_up(
@@ -23,34 +26,67 @@ def look_up(
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner or a left join, with hot keys salted.
 
-    A table below Spark's broadcast limit needs no more than that join. Otherwise the rows of a hot key,
-    the null key included, are spread over many tasks that each get a copy of its entry. Adaptive
-    execution alone would miss a flood of equal rows, because it goes by their compressed size.
+    ``table`` is measured first, so it should be cheap to read. Below the session's broadcast limit it is
+    broadcast. Otherwise the rows of a hot key, the null key included, are spread over many tasks that each
+    get a copy of its entry. Adaptive execution alone would miss a flood of equal rows, because it goes by
+    their compressed size.
 
     Hot keys are found in a sample of the rows, or of ``sample_from`` if that has their keys at less cost.
     """
     keys, key_hash = list(keys), F.xxhash64(*keys)
-    sample_from = rows if sample_from is None else sample_from
-    hot = [] if _fits_broadcast(table) else _hot_values(sample_from, key_hash)
-    if not hot:
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(rows if sample_from is None else sample_from, key_hash)
+    if hot is None:
         return rows.join(table, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot), min(partitions, _MAX_SALTS)).otherwise(1)
+    rows, table = (x.withColumn(_HASH, key_hash).join(F.broadcast(hot), _HASH, "left") for x in (rows, table))
+    salts = F.coalesce(_SALTS, F.lit(1))
     # Unlike a random number, this salt is the same when a lost task runs again. Only equal rows of one
     # partition stay together, and one task has held those already.
     salted = rows.withColumn(_SALT, bucket(F.struct(F.spark_partition_id(), "*"), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salted.drop(_HASH, _SALTS).join(copies.drop(_HASH, _SALTS), [*keys, _SALT], how).drop(_SALT)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(size) <= limit
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the uncompressed rows of ``table`` are within the session's broadcast limit."""
+    limit = _broadcast_limit(table.sparkSession)
+    return limit > 0 and (table.select(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0) <= limit
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The most frequent values of about ``HOT_ROWS`` rows or more, judged from a sample."""
-    sample = rows.select(value.alias("value")).sample(min(1.0, _SAMPLED_PER_HOT_KEY / HOT_ROWS), 0)
-    frequent = sample.groupBy("value").count().where(F.col("count") >= _SAMPLED_PER_HOT_KEY)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * 8
+    elif isinstance(kind, ArrayType | MapType):
+        content = F.octet_length(F.to_json(value))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0)).cast("bigint")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The hashes of the hot keys with a number of salts for each, or None if no key is hot.
+
+    A key is hot if it has about ``HOT_ROWS`` rows or more, and more than a quarter of what a task gets on
+    average. There are therefore fewer than four hot keys per task, however large the table is.
+    """
+    sample = rows.select(key_hash.alias(_HASH)).sample(min(1.0, _SAMPLED_PER_HOT_KEY / HOT_ROWS), 0)
+    sampled, count = Observation(), F.col("count")
+    counts = sample.groupBy(_HASH).count()
+    counts = counts.observe(sampled, F.sum(count).alias("rows"), F.max(count).alias("most"))
+    frequent = materialize(counts.where(count >= _SAMPLED_PER_HOT_KEY))
+    if (sampled.get["most"] or 0) < _SAMPLED_PER_HOT_KEY:
+        release(frequent)
+        return None
+    share = sampled.get["rows"] / (_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return frequent.where(count > share).select(_HASH, F.ceil(count / share).cast("int").alias(_SALTS))

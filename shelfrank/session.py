@@ -38,3 +38,7 @@ def training_session(spark: SparkSession) -> SparkSession:
         with suppress(AnalysisException):
             sibling.conf.set(key, value)
     return sibling
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

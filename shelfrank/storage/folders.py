@@ -65,15 +65,15 @@ class Folder:
     @contextmanager
     def temporary(self, prefix: str = "tmp") -> Iterator["Folder"]:
         """A new, uniquely named child that is removed when the block ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = OwnFolder(self, prefix)
         try:
             yield child
         finally:
-            self._files.delete(child._location, True)
+            child.remove()
 
     def until_exit(self, prefix: str = "tmp") -> "Folder":
         """A new, uniquely named child that is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = OwnFolder(self, prefix)
         self._files.mkdirs(child._location)
         self._files.deleteOnExit(child._location)
         return child
@@ -97,3 +97,13 @@ class Folder:
         with self.publishing() as draft:
             rows.write.parquet(draft.path, partitionBy=partition_by)
         return self.read_table(rows.schema)
+
+
+class OwnFolder(Folder):
+    """A child of ``parent`` under a name that this run made up: the only kind that can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -5,13 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.storage.folders import Folder
+from shelfrank.storage.folders import Folder, OwnFolder
 
 _roots: dict[str, str] = {}
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,12 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and return that table.
 
     This cuts the lineage, outlives any executor, holds no memory, and gives the optimiser the true
-    size of the data, which ``checkpoint()`` does not.
+    size of the data, which ``checkpoint()`` does not. The table lasts until :func:`release` is called
+    on it or the application ends.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(scratch_root(rows.sparkSession), "table")
+    rows.write.parquet(folder.path)
+    table = folder.read_table(rows.schema)
+    _folders[table] = folder
+    return table
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -57,6 +61,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()
+
+
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block in which they are read more than once."""
