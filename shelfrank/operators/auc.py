@@ -64,33 +64,29 @@ def user_auc(model: FactorModel, split: DataFrame) -> DataFrame:
 
 
 def sampled_user_auc(
-    model: FactorModel, split: DataFrame, panel_size: int = 800, seed: int = 0
+    model: FactorModel, split: DataFrame, negatives: int = 600, seed: int = 0
 ) -> DataFrame:
     """Like :func:`user_auc` for users with both classes, at a cost independent of the catalogue.
 
-    The catalogue is dealt into panels of at least about ``panel_size`` items, and a user's positives
-    meet the negatives of one panel. Users are spread over all panels, so the errors cancel in the
-    mean. A user whose own items leave too little of their panel meets the whole catalogue.
+    The catalogue is dealt into panels, each a third larger than the wanted number of ``negatives``. A user's
+    positives meet as many panels as it takes to expect that many, which is one unless the user has much of the
+    catalogue. Users start at different panels, so the errors cancel in the mean.
     """
     users, items = model.ranking_vectors()
     catalogue = items.count()
-    panels = max(1, catalogue // panel_size)
-    user_panel, item_panel = bucket(USER, panels, seed + 2), bucket(ITEM, panels, seed + 3)
-
+    panels = max(1, 3 * catalogue // (4 * negatives))
     classes = (
         of_items(split, items)
         .groupBy(USER)
-        .agg(
-            F.count_if(IS_TEST).alias("positives"),
-            (catalogue - F.count("*")).alias("negatives"),
-            F.count_if(user_panel == item_panel).alias("own_in_panel"),
-        )
+        .agg(F.count_if(IS_TEST).alias("positives"), (catalogue - F.count("*")).alias("negatives"))
         .where("positives > 0 and negatives > 0")
     )
-    cell = F.when(F.col("own_in_panel") <= panel_size / 4, user_panel).otherwise(panels)
-    tested = materialize(users.join(classes, USER).withColumn(CELL, cell))
-    on_panels = items.withColumn(CELL, F.explode(F.array(item_panel, F.lit(panels))))
-    estimates = _with_auc(_user_wins(tested, items, split, on_panels)).select(USER, "auc")
+    tested = materialize(users.join(classes, USER))
+    needed = F.least(F.ceil(negatives * panels / F.col("negatives")), F.lit(panels)).cast("int")
+    own_panels = F.transform(F.sequence(F.lit(1), needed), lambda n: (bucket(USER, panels, seed + 2) + n) % panels)
+    meeting = tested.withColumn(CELL, F.explode(own_panels))
+    on_panels = items.withColumn(CELL, bucket(ITEM, panels, seed + 3))
+    estimates = _with_auc(_user_wins(meeting, items, split, on_panels)).select(USER, "auc")
     return tested.select(USER, "positives", "negatives").join(estimates, USER)
 
 
@@ -165,7 +161,7 @@ def _user_wins(
     )
     positives = held_out_part(split).join(items, ITEM).select(USER, FEATURES)
     wins = tiling.scan(_count_wins, schema, pairs=split, probes=positives)
-    if not tiling.is_sharded:
+    if opponents is None and not tiling.is_sharded:
         return wins
     return wins.groupBy(USER).agg(F.max("positives").alias("positives"), *_sums("negatives", "wins"))
 

@@ -1,45 +1,17 @@
-"""Approximate search, in which a user is scored only against a shortlist for their kind of taste.
+"""Approximate search, in which a user is scored only against the shortlist for their kind of taste."""
 
-Users are grouped into cells by the direction of their vectors, and a cell's shortlist is the items
-that score highest for its centre. The length of the shortlists is measured, not guessed: a sample
-of users is searched exactly, and the lists are made long enough to hold the wanted share of those
-answers. Only samples of bounded size are collected.
-"""
-
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.arrays import to_matrix, unit_rows
 from shelfrank.columns import FEATURES, ITEM, RANK, USER
 from shelfrank.functions.draws import uniform_draw
 from shelfrank.functions.vectors import has_direction
 from shelfrank.operators.matrix import of_users
 from shelfrank.operators.search import best_matches
-from shelfrank.operators.tiles import CELL
-from shelfrank.storage.scratch import materialize, materialize_counted
-
-# Sending an item to one more cell costs about as much as scoring it for this many users.
-_USERS_PER_CELL = 1000
-_MIN_CELLS = 32
-_MAX_CELLS = 4096
-_SAMPLED_PER_CELL = 32
-_MIN_SAMPLED_ITEMS = 4096
-_TRIAL_USERS = 500
-_CENTRING_STEPS = 5
-_VECTORS_AT_ONCE = 1000
-# Keeps the items that tie with a floor on the list, however their score is summed.
-_FLOOR_MARGIN = 1e-12
-
+from shelfrank.operators.taste_cells import fit_cells
+from shelfrank.storage.scratch import materialize, materialize_counted, release
 
-class _Cells(NamedTuple):
-    centres: np.ndarray
-    floors: np.ndarray
-    """The lowest score for each centre that still puts an item on its shortlist."""
+TRIAL_USERS = 500
 
 
 def approximate_matches(
@@ -54,122 +26,25 @@ def approximate_matches(
 ) -> DataFrame:
     """Like :func:`best_matches`, finding about ``recall`` of its answers for part of its work.
 
-    Scores are exact. A user whose shortlist runs out is searched exactly, so no list comes short.
+    The shortlists are sized on the exact answers of ``TRIAL_USERS`` users. Scores are exact. A user whose
+    shortlist runs out is searched exactly, so no list comes short.
     """
+    exclude = None if exclude is None else materialize(exclude)
 
     def search_exactly(some_users: DataFrame) -> DataFrame:
         own = None if exclude is None else of_users(exclude, some_users)
         return best_matches(some_users, items, n, exclude=own, cosine=cosine)
 
-    directed = users.where(has_direction(FEATURES))
-    user_count, item_count = directed.count(), items.count()
-    if min(user_count, item_count) <= _TRIAL_USERS:
-        return best_matches(users, items, n, exclude=exclude, cosine=cosine)
-
-    exclude = None if exclude is None else materialize(exclude)
-    cell_count = min(max(user_count // _USERS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
-    sampled = cell_count * _SAMPLED_PER_CELL
-    centres = _centres(_vectors(_sample(directed, USER, sampled / user_count, seed)), cell_count)
-    some_items = _sample(items, ITEM, max(sampled, _MIN_SAMPLED_ITEMS) / item_count, seed + 1)
-    trial_users = _sample(directed, USER, _TRIAL_USERS / user_count, seed + 2)
-    answers = _answer_vectors(search_exactly(trial_users), trial_users, items)
-    cells = _calibrate(centres, _vectors(some_items), *answers, recall, cosine)
+    drawn = users.where(has_direction(FEATURES)).orderBy(uniform_draw(seed + 1, USER)).limit(TRIAL_USERS)
+    trial_users = materialize(drawn)
+    asked = search_exactly(trial_users).join(F.broadcast(trial_users.withColumnRenamed(FEATURES, "asker")), USER)
+    trials = items.join(F.broadcast(asked), ITEM).select(F.concat("asker", FEATURES).alias(FEATURES))
+    cells = fit_cells(users, items, trials, recall, cosine, seed)
+    release(trial_users)
 
-    found = materialize(
-        best_matches(
-            _assign_users(users, cells.centres),
-            _shortlist_items(items, cells, cosine),
-            n,
-            exclude=exclude,
-            cosine=cosine,
-        )
-    )
+    found = materialize(best_matches(*cells, n, exclude=exclude, cosine=cosine))
     served = found.where(F.col(RANK) == n).select(USER)
     unserved, unserved_count = materialize_counted(users.join(served, USER, "left_anti"))
     if unserved_count == 0:
         return found
     return found.join(unserved, USER, "left_anti").unionByName(search_exactly(unserved))
-
-
-def _sample(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
-    return rows.where(uniform_draw(seed, key) < share)
-
-
-def _vectors(sample: DataFrame) -> np.ndarray:
-    return to_matrix(sample.select(FEATURES).toArrow()[FEATURES])
-
-
-def _answer_vectors(
-    answers: DataFrame, trial_users: DataFrame, items: DataFrame
-) -> tuple[np.ndarray, np.ndarray]:
-    """The user's and the item's vector for each exact answer of the few trial users."""
-    asked = answers.join(F.broadcast(trial_users.withColumnRenamed(FEATURES, "asker")), USER)
-    both = items.join(F.broadcast(asked), ITEM).select("asker", FEATURES).toArrow()
-    return to_matrix(both["asker"]), to_matrix(both[FEATURES])
-
-
-def _centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means. Sorting the sample first makes the result independent of row order."""
-    directions = np.unique(unit_rows(sample), axis=0)
-    centres = np.random.default_rng(0).permutation(directions)[:count]
-    for _ in range(_CENTRING_STEPS):
-        np.add.at(centres, _nearest(directions, centres), directions)
-        centres = unit_rows(centres)
-    return centres
-
-
-def _centre_scores(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """The vectors' scores for every centre, a few vectors at a time."""
-    parts = np.array_split(vectors, 1 + len(vectors) // _VECTORS_AT_ONCE)
-    return (part @ centres.T for part in parts)
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = [scores.argmax(axis=1) for scores in _centre_scores(vectors, centres)]
-    return np.concatenate(nearest).astype(np.int32)
-
-
-def _calibrate(
-    centres: np.ndarray,
-    items: np.ndarray,
-    askers: np.ndarray,
-    answers: np.ndarray,
-    recall: float,
-    cosine: bool,
-) -> _Cells:
-    """Cut every centre's ranking of the sampled items at the depth that holds enough answers."""
-    if len(answers) == 0:
-        return _Cells(centres, np.full(len(centres), -np.inf))
-    if cosine:
-        items, answers = unit_rows(items), unit_rows(answers)
-    home = _nearest(askers, centres)
-    depths = [
-        np.searchsorted(np.sort(-(items @ centres[cell])), -(answers[home == cell] @ centres[cell]))
-        for cell in np.unique(home)
-    ]
-    depth = int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
-    if depth >= len(items):
-        return _Cells(centres, np.full(len(centres), -np.inf))
-    floors = np.array([-np.partition(-(items @ centre), depth)[depth] for centre in centres])
-    return _Cells(centres, floors - _FLOOR_MARGIN)
-
-
-def _assign_users(users: DataFrame, centres: np.ndarray) -> DataFrame:
-    @F.arrow_udf("int")
-    def nearest_cell(features: pa.Array) -> pa.Array:
-        return pa.array(_nearest(to_matrix(features), centres))
-
-    return materialize(users.select(USER, FEATURES, nearest_cell(FEATURES).alias(CELL)))
-
-
-def _shortlist_items(items: DataFrame, cells: _Cells, cosine: bool) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def listing_cells(features: pa.Array) -> pa.Array:
-        vectors = unit_rows(to_matrix(features)) if cosine else to_matrix(features)
-        reached = [scores >= cells.floors for scores in _centre_scores(vectors, cells.centres)]
-        rows, listed_in = np.nonzero(np.concatenate(reached))
-        offsets = np.searchsorted(rows, np.arange(len(vectors) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), listed_in.astype(np.int32))
-
-    listed = materialize(items.select(ITEM, FEATURES, listing_cells(FEATURES).alias(CELL)))
-    return listed.withColumn(CELL, F.explode(CELL))

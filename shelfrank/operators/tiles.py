@@ -8,29 +8,33 @@ each user's best few items. Nothing is broadcast or collected, so either side ma
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.arrays import to_matrix
 from shelfrank.columns import FEATURES, IS_TEST, ITEM, PAIR, USER
 from shelfrank.functions.draws import bucket
-from shelfrank.functions.literals import pick
+from shelfrank.operators.lookup import look_up
+from shelfrank.storage.scratch import materialize
 
 CELL = "cell"
 
 MAX_TILE_SIDE = 20_000
+# A side whose vectors each go to more than a few tiles is spread out before they are copied.
+COPIES_PER_TASK = 100_000
+_FEW_TILES = 4
 _MIN_TILE_SCORES = 1_000_000
 _CHUNK_SCORES = 500_000
 _MAX_TASKS = 100_000
 
 _TILE = "tile"
+_TASK = "task"
 _KIND = "kind"
 _USER_ROW, _ITEM_ROW, _PAIR_ROW, _PROBE_ROW = range(4)
 
@@ -77,48 +81,41 @@ class Tile:
             )
 
 
-class _Grid(NamedTuple):
-    """The tiles of one cell."""
+class _Volume(NamedTuple):
+    """What a tiling amounts to. Copies are the vectors of one side that are sent to all tiles together."""
 
-    blocks: int
-    shards: int
-    vectors: int
-    """How many vectors are sent to them in all."""
-
-    @classmethod
-    def fitting(cls, users: int, items: int, scores_per_core: float) -> "_Grid":
-        """Idle cores are filled by cutting the users further, which needs no merging afterwards."""
-        shards = max(1, math.ceil(items / MAX_TILE_SIDE))
-        blocks = max(1, math.ceil(users / MAX_TILE_SIDE), round(users * items / shards / scores_per_core))
-        return cls(blocks, shards, users * shards + items * blocks)
+    users: int
+    items: int
+    user_copies: int
+    item_copies: int
+    tiles: int
 
 
 class Tiling:
     """How two tables of ``features`` are cut into tiles. Creating it counts both.
 
-    If both have a ``cell`` column, numbered from 0, a user meets only the items of their own cell.
-    A user has one cell; an item may be listed under several.
+    If both have a ``cell`` column, a user meets only the items of the same cell. Users and items may be listed
+    under several cells, and there may be any number of cells.
     """
 
     def __init__(self, users: DataFrame, items: DataFrame):
-        self._has_cells = CELL in users.columns
-        cell = F.col(CELL) if self._has_cells else F.lit(0).alias(CELL)
-        self._users = users.select(USER, FEATURES, cell, F.lit(_USER_ROW).alias(_KIND))
-        self._items = items.select(ITEM, FEATURES, cell, F.lit(_ITEM_ROW).alias(_KIND))
+        cell = [CELL] if CELL in users.columns else []
+        self._users = users.select(USER, FEATURES, *cell, F.lit(_USER_ROW).alias(_KIND))
+        self._items = items.select(ITEM, FEATURES, *cell, F.lit(_ITEM_ROW).alias(_KIND))
+        both = self._users.select(*cell, _KIND).union(self._items.select(*cell, _KIND))
+        is_user = F.col(_KIND) == _USER_ROW
+        sizes = both.groupBy(*cell).agg(F.count_if(is_user).alias("users"), F.count_if(~is_user).alias("items"))
 
-        sizes = self._cell_sizes()
         cores = users.sparkSession.sparkContext.defaultParallelism
-        scores_per_core = max(sum(map(math.prod, sizes)) / cores, _MIN_TILE_SCORES)
-        self._grids = [_Grid.fitting(*size, scores_per_core) for size in sizes]
-        *self._first_tiles, tiles = accumulate((grid.blocks * grid.shards for grid in self._grids), initial=0)
+        self._volume, self._with_grid = _grid_per_cell(sizes) if cell else _single_grid(*sizes.first(), cores)
         # A full tile is a task of its own; the tiles of small cells share one.
-        full_tiles = 2 * sum(grid.vectors for grid in self._grids) // MAX_TILE_SIDE
-        self._tasks = min(tiles, max(cores, full_tiles), _MAX_TASKS)
+        full_tiles = 2 * (self._volume.user_copies + self._volume.item_copies) // MAX_TILE_SIDE
+        self._tasks = max(1, min(self._volume.tiles, max(cores, full_tiles), _MAX_TASKS))
 
     @property
     def is_sharded(self) -> bool:
-        """Whether a user can be in several tiles, whose results must then be merged."""
-        return any(grid.shards > 1 for grid in self._grids)
+        """Whether a row of the users can be in several tiles, whose results must then be merged."""
+        return self._volume.user_copies > self._volume.users
 
     def scan(
         self,
@@ -132,24 +129,25 @@ class Tiling:
         ``pairs`` are distinct known pairs, optionally with ``is_test``; each goes to its one tile.
         ``probes`` are further ``features`` of a user, which go to all tiles of that user.
         """
-        blocks = pick([grid.blocks for grid in self._grids], CELL, "int")
-        shards = pick([grid.shards for grid in self._grids], CELL, "int")
-        first_tile = pick(self._first_tiles, CELL, "int")
+        blocks, shards, first_tile = F.col("blocks"), F.col("shards"), F.col("first_tile")
         block_start = first_tile + bucket(USER, blocks, seed=1) * shards
         shard = bucket(ITEM, shards, seed=1)
         along_block = _tiles(block_start, shards, F.lit(1))
         along_shard = _tiles(first_tile + shard, blocks, shards)
 
-        untested = F.lit(False).alias(IS_TEST)
-        parts = [self._users.select("*", untested, along_block), self._items.select("*", along_shard)]
+        untested, volume = F.lit(False).alias(IS_TEST), self._volume
+        users = _spread(self._with_grid(self._users), USER, volume.users, volume.user_copies)
+        items = _spread(self._with_grid(self._items), ITEM, volume.items, volume.item_copies)
+        parts = [users.select("*", untested, along_block), items.select("*", along_shard)]
         if pairs is not None:
             is_test = F.col(IS_TEST) if IS_TEST in pairs.columns else untested
             # Arrow takes quadratic time to write a run of null lists, so pairs get empty ones.
             pairs = pairs.select(*PAIR, is_test, F.array().alias(FEATURES))
-            pairs = self._in_users_cell(pairs, _PAIR_ROW)
+            pairs = self._in_users_cells(pairs, _PAIR_ROW)
             parts.append(pairs.withColumn(_TILE, block_start + shard))
         if probes is not None:
-            probes = self._in_users_cell(probes.select(USER, FEATURES), _PROBE_ROW)
+            probes = self._in_users_cells(probes.select(USER, FEATURES), _PROBE_ROW)
+            probes = _spread(probes, F.hash(USER, FEATURES), volume.users, volume.user_copies)
             parts.append(probes.select("*", along_block))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,21 +155,52 @@ class Tiling:
             if len(tile.users) and len(tile.items):
                 yield from reduce_tile(tile)
 
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).drop(CELL)
-        return rows.repartitionById(self._tasks, _TILE).groupBy(_TILE).applyInArrow(run, schema)
-
-    def _cell_sizes(self) -> list[tuple[int, int]]:
-        """The numbers of users and of items in each cell."""
-        both = self._users.select(CELL, _KIND).union(self._items.select(CELL, _KIND))
-        counts = {(cell, kind): n for cell, kind, n in both.groupBy(CELL, _KIND).count().collect()}
-        cells = range(1 + max((cell for cell, _ in counts), default=0))
-        return [(counts.get((c, _USER_ROW), 0), counts.get((c, _ITEM_ROW), 0)) for c in cells]
-
-    def _in_users_cell(self, rows: DataFrame, kind: int) -> DataFrame:
-        rows = rows.withColumn(_KIND, F.lit(kind))
-        if self._has_cells:
-            return rows.join(self._users.select(USER, CELL), USER)
-        return rows.withColumn(CELL, F.lit(0))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        task = (F.col(_TILE) % self._tasks).cast("int")
+        rows = rows.drop(CELL, "blocks", "shards", "first_tile").withColumn(_TASK, task)
+        return rows.repartitionById(self._tasks, _TASK).groupBy(_TASK, _TILE).applyInArrow(run, schema)
+
+    def _in_users_cells(self, rows: DataFrame, kind: int) -> DataFrame:
+        if CELL in self._users.columns:
+            rows = rows.join(self._users.select(USER, CELL), USER)
+        return self._with_grid(rows.withColumn(_KIND, F.lit(kind)))
+
+
+def _single_grid(users: int, items: int, cores: int) -> tuple[_Volume, Callable]:
+    """The volume, and a function that gives rows their grid's ``blocks``, ``shards`` and ``first_tile``.
+
+    Idle cores are filled by cutting the users further, which needs no merging afterwards.
+    """
+    shards = max(1, math.ceil(items / MAX_TILE_SIDE))
+    scores_per_core = max(users * items / cores, _MIN_TILE_SCORES)
+    blocks = max(1, math.ceil(users / MAX_TILE_SIDE), round(users * items / shards / scores_per_core))
+    grid = {"blocks": blocks, "shards": shards, "first_tile": 0}
+    volume = _Volume(users, items, users * shards, items * blocks, blocks * shards)
+    return volume, lambda rows: rows.withColumns({name: F.lit(n).cast("long") for name, n in grid.items()})
+
+
+def _grid_per_cell(sizes: DataFrame) -> tuple[_Volume, Callable]:
+    """Like :func:`_single_grid`. The cells that need more than one tile are kept in a table."""
+    blocks, shards = (F.greatest(F.ceil(F.col(side) / MAX_TILE_SIDE), F.lit(1)) for side in ("users", "items"))
+    terms = (F.col("users"), F.col("items"), F.col("users") * shards, F.col("items") * blocks, blocks * shards)
+    totals = Observation()
+    sizes = sizes.observe(totals, *(F.sum(term).alias(name) for name, term in zip(_Volume._fields, terms)))
+    grids = sizes.select(CELL, blocks.alias("blocks"), shards.alias("shards"))
+    large, large_count = materialize_counted(grids.where("blocks * shards > 1"))
+
+    def with_grid(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("first_tile", F.shiftrightunsigned(F.xxhash64(CELL), 2))
+        if large_count:
+            return look_up(rows, large, [CELL]).fillna({"blocks": 1, "shards": 1})
+        return rows.withColumns({"blocks": F.lit(1), "shards": F.lit(1)})
+
+    return _Volume(*(totals.get[name] or 0 for name in _Volume._fields)), with_grid
+
+
+def _spread(side: DataFrame, key: Column | str, rows: int, copies: int) -> DataFrame:
+    """Otherwise the few tasks that read a small catalogue would write its copies for all users' blocks."""
+    tasks = min(math.ceil(copies / COPIES_PER_TASK), _MAX_TASKS)
+    return side.repartition(tasks, key) if tasks > 1 and copies > _FEW_TILES * rows else side
 
 
 def _tiles(first: Column, count: Column, step: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelfrank.models.factors import FactorModel
-from shelfrank.operators import auc, metrics, popularity, recommend, shortlists, tiles
+from shelfrank.operators import auc, metrics, popularity, recommend, shortlists, taste_cells, tiles
 from shelfrank.operators.search import best_matches
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -170,17 +170,26 @@ def test_vectors_of_different_lengths_are_an_error(spark, model):
         best_matches(ragged, model.items, 1).collect()
 
 
-def test_shortlists_skip_most_of_the_catalogue_and_keep_their_recall(spark, monkeypatch):
-    users = vector_table(spark, dict(enumerate(_rng.normal(size=(2000, 4)))), "user_id long")
-    items = vector_table(spark, dict(enumerate(_rng.normal(size=(2000, 4)))), "item_id long")
-    shortlisted = []
+@pytest.fixture
+def shortlisted(monkeypatch) -> list[int]:
+    """The length of each user's shortlist in the latest approximate search."""
+    lengths = []
 
     def watched(some_users, some_items, *arguments, **options):
         if "cell" in some_items.columns:
-            shortlisted.extend(size for _, size in some_items.groupBy("cell").count().collect())
+            lengths[:] = [row["count"] for row in some_users.join(some_items.groupBy("cell").count(), "cell").collect()]
         return best_matches(some_users, some_items, *arguments, **options)
 
     monkeypatch.setattr(shortlists, "best_matches", watched)
+    return lengths
+
+
+@pytest.mark.parametrize("parts_per_step", [256, 5])
+def test_shortlists_skip_most_of_the_catalogue_and_keep_their_recall(spark, monkeypatch, shortlisted, parts_per_step):
+    monkeypatch.setattr(taste_cells, "PARTS_PER_STEP", parts_per_step)
+    tastes, traits = np.random.default_rng(1).normal(size=(2, 2000, 4))
+    users = vector_table(spark, dict(enumerate(tastes)), "user_id long")
+    items = vector_table(spark, dict(enumerate(traits)), "item_id long")
     found, exact = (
         set(search(users, items, 5).select("user_id", "item_id").collect())
         for search in (shortlists.approximate_matches, best_matches)
@@ -189,6 +198,45 @@ def test_shortlists_skip_most_of_the_catalogue_and_keep_their_recall(spark, monk
     assert 0 < max(shortlisted) < 200
 
 
+def test_scores_per_user_hardly_grow_with_the_users(spark, shortlisted):
+    scores = []
+    for count in (1000, 30_000):
+        tastes = np.random.default_rng(count).normal(size=(count, 4))
+        users = vector_table(spark, dict(enumerate(tastes)), "user_id long")
+        assert recommend.similar_users(users, 5).count() == 5 * count
+        scores.append(np.mean(shortlisted))
+    assert scores[1] < 2 * scores[0] < 1000
+
+
+def test_a_small_catalogue_is_shortlisted_too(spark, model, shortlisted):
+    users = vector_table(spark, dict(enumerate(np.random.default_rng(2).normal(size=(3000, 3)))), "user_id long")
+    assert shortlists.approximate_matches(users, model.items, 3).count() == 9000
+    assert len(shortlisted) == 3000 and np.mean(shortlisted) < len(ITEMS) / 4
+
+
+def test_many_tasks_copy_a_catalogue_that_lies_in_one_partition(model, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_SIDE", 5)
+    monkeypatch.setattr(tiles, "COPIES_PER_TASK", 100)
+    spread, copiers = tiles._spread, {}
+
+    def watched(side, key, *sizes):
+        side = spread(side, key, *sizes)
+        copiers[key] = side.select(F.spark_partition_id()).distinct().count()
+        return side
+
+    monkeypatch.setattr(tiles, "_spread", watched)
+    ranked = best_matches(model.users.coalesce(1), model.items.coalesce(1), 3)
+    assert_same_rows(rows_of(ranked), brute_force.best_items(USERS, ITEMS, 3))
+    assert copiers["item_id"] >= 6 and copiers["user_id"] >= 6
+
+
+def test_a_user_who_has_nearly_everything_meets_more_panels(model, split):
+    sampled = {row.user_id: row.auc for row in auc.sampled_user_auc(model, split, negatives=15).collect()}
+    exact = {user: brute_force.auc(*scores) for user, scores in model_classes().items() if all(scores)}
+    assert sampled.keys() == exact.keys() and sampled[1] == pytest.approx(exact[1])
+    assert sampled != pytest.approx(exact) and sampled == pytest.approx(exact, abs=0.3)
+
+
 def test_a_crowd_of_equal_users_gets_its_lowest_ids_as_neighbours(spark):
     crowd = {user: np.array([1, 2, 0]) * (1 + user % 3) for user in range(900)}
     others = dict(enumerate(_rng.normal(size=(900, 3)), 900))
