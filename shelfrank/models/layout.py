@@ -4,13 +4,16 @@ Half an iteration is one shuffle of messages and one task per block. The pairs n
 no vector is collected or broadcast. :mod:`shelfrank.models.tasks` has the tasks' side of this.
 """
 
+import gc
 import math
+import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import StructType
 
 from shelfrank.columns import FOLD, ITEM, OTHER_SIDE, PAIR, USER
 from shelfrank.functions.draws import bucket
@@ -19,7 +22,10 @@ from shelfrank.models.blocks import BLOCK_SCHEMA, Block
 from shelfrank.models.objectives import Objective
 from shelfrank.models.sizing import BlockLimits, SidePlan
 from shelfrank.session import training_session
-from shelfrank.storage.scratch import materialize, scratch_path
+from shelfrank.storage.folders import OwnFolder
+from shelfrank.storage.scratch import materialize, release, scratch_root
+
+_LIBRARY_OBJECTS = 10_000
 
 
 class Layout:
@@ -33,13 +39,15 @@ class Layout:
         self._plans = plans
         self._means = means
         self._limits = limits
+        self._hot_members = []
 
         # Blocks are written before they are cached, so those of a lost executor are just read again.
         spark, flagged = pairs.sparkSession, self._with_hot_flags(pairs)
         packed = self._pack(flagged, USER).union(self._pack(flagged, ITEM))
-        path = scratch_path(spark, "blocks")
-        packed.write.parquet(path)
-        stored = training_session(spark).read.schema(packed.schema).parquet(path)
+        self._folder = OwnFolder(scratch_root(spark), "blocks")
+        packed.write.parquet(self._folder.path)
+        release(*self._hot_members)
+        stored = training_session(spark).read.schema(packed.schema).parquet(self._folder.path)
         self._packed = {
             side: self._one_block_per_task(stored.where(stored.side == side), side).persist()
             for side in PAIR
@@ -48,6 +56,7 @@ class Layout:
     def release(self) -> None:
         for packed in self._packed.values():
             packed.unpersist()
+        self._folder.remove()
 
     def sweep(self, objective: Objective, side: str, vectors: DataFrame, sweeps: int) -> DataFrame:
         """From the ``(fold, id, vector)`` rows of one side, solve the sides in turn.
@@ -59,18 +68,20 @@ class Layout:
         groups = self._packed[side].groupBy("block").cogroup(self._by_block(placed, side))
         sides = {name: self._tasks(objective, name) for name in PAIR}
         gram_copies = {name: self._gram_to_every_block(name) for name in PAIR}
-        flow = _apply(groups, sides[side].announce, tasks.MESSAGE_SCHEMA)
+        shipped, blocks = cloudpickle.dumps(sides), {name: self._packed[name].groupBy("block") for name in PAIR}
+        messages = StructType.fromDDL(tasks.MESSAGE_SCHEMA)
+        flow = groups.applyInArrow(_task(shipped, side, "announce"), messages)
         for remaining in reversed(range(sweeps)):
             if sides[side].defers:
-                flow = flow.mapInArrow(sides[side].expand_deferred, tasks.MESSAGE_SCHEMA)
-            inbox, side = self._relay(flow, self._plans[side].blocks), OTHER_SIDE[side]
+                flow = flow.mapInArrow(sides[side].expand_deferred, messages)
+            inbox, side = self._relay(flow, side), OTHER_SIDE[side]
             if objective.covers_unobserved:
                 inbox = inbox.withColumn("block", gram_copies[side])
-            groups = self._by_block(inbox, side).cogroup(self._packed[side].groupBy("block"))
+            groups = self._by_block(inbox, side).cogroup(blocks[side])
             if remaining:
-                flow = _apply(groups, sides[side].solve_and_announce, tasks.MESSAGE_SCHEMA)
+                flow = groups.applyInArrow(_task(shipped, side, "solve_and_announce"), messages)
             else:
-                flow = _apply(groups, sides[side].solve_and_report, sides[side].vector_schema)
+                flow = groups.applyInArrow(_task(shipped, side, "solve_and_report"), sides[side].vector_schema)
         fold = F.floor(F.col("block") / self._plans[side].blocks).cast("int")
         return flow.withColumn(FOLD, fold).drop("block")
 
@@ -79,14 +90,17 @@ class Layout:
         equations = self._plans[OTHER_SIDE[side]].hot_members * objective.factors
         return tasks.SideTasks(objective, side, defers=equations > self._limits.vectors)
 
-    def _relay(self, messages: DataFrame, senders: int) -> DataFrame:
-        """Combine messages in steps until no block hears from too many senders."""
+    def _relay(self, messages: DataFrame, side: str) -> DataFrame:
+        """Combine a side's messages in steps until no block hears from too many senders.
+
+        A step carries all that the receiving blocks get, so it has as many tasks as the larger side has blocks.
+        """
+        senders = self._plans[side].blocks
+        partitions = len(self._means) * max(plan.blocks for plan in self._plans.values())
         while senders > self._limits.senders:
             senders = math.ceil(senders / self._limits.senders)
-            relays = messages.withColumn("relay", F.col("sender") % senders)
-            messages = relays.groupBy("block", "relay").applyInArrow(
-                tasks.merge_messages, tasks.MESSAGE_SCHEMA
-            )
+            relays = messages.withColumn("relay", F.col("sender") % senders).repartition(partitions, "block", "relay")
+            messages = relays.groupBy("block", "relay").applyInArrow(tasks.merge_messages, tasks.MESSAGE_SCHEMA)
         return messages
 
     def _gram_to_every_block(self, side: str) -> Column:
@@ -111,7 +125,8 @@ class Layout:
                 flagged = flagged.withColumn(flag, F.lit(False))
             else:
                 members = pairs.groupBy(FOLD, side).agg((F.count("*") > plan.hot_above).alias(flag))
-                flagged = flagged.join(materialize(members.where(flag)), [FOLD, side], "left")
+                self._hot_members.append(materialize(members.where(flag)))
+                flagged = flagged.join(self._hot_members[-1], [FOLD, side], "left")
         return flagged.fillna(False)
 
     def _pack(self, flagged: DataFrame, side: str) -> DataFrame:
@@ -147,6 +162,13 @@ class Layout:
         return groups.applyInArrow(pack, BLOCK_SCHEMA).withColumn("side", F.lit(side))
 
 
-def _apply(groups: PandasCogroupedOps, task: Callable, schema: str) -> DataFrame:
-    """Spark counts a task's parameters to decide what to pass, and would count a method's ``self``."""
-    return groups.applyInArrow(lambda left, right: task(left, right), schema)
+def _task(shipped: bytes, side: str, method: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A method of one side's tasks. Their code is pickled once for a whole chain instead of once per stage."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        # A worker collects garbage after every task. Walking its libraries each time would outlast a small task.
+        if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+            gc.freeze()
+        return getattr(pickle.loads(shipped)[side], method)(left, right)
+
+    return run

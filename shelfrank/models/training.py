@@ -23,7 +23,7 @@ from shelfrank.models.sizing import BlockLimits, DegreeClass, measure_degrees, p
 from shelfrank.operators.encoding import build_dictionary, translate
 from shelfrank.operators.matrix import has_both_ids, of_items
 from shelfrank.storage.runs import RunFolder
-from shelfrank.storage.scratch import materialize, scratch_path
+from shelfrank.storage.scratch import materialize, release, scratch_path
 
 _STARTING_LENGTH = 0.1
 
@@ -81,7 +81,9 @@ class TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
+        """Remove the pairs and their blocks. Models that were trained on them stay readable."""
         self._layout.release()
+        release(self._pairs)
 
     def fit(
         self,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, USER, WEIGHT
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, release
 
 CATEGORY = "categoryid"
 PARENT = "parentid"
@@ -60,8 +60,9 @@ def ancestry(tree: DataFrame) -> DataFrame:
             .select(CATEGORY, ancestors.alias("ancestors"), "onward.next", status.alias("status"))
         )
         progress = Observation()
-        walks = walks.where(~is_open).unionByName(longer)
-        walks = materialize(walks.observe(progress, F.count_if(is_open).alias("open")))
+        extended = walks.where(~is_open).unionByName(longer)
+        walks, previous = materialize(extended.observe(progress, F.count_if(is_open).alias("open"))), walks
+        release(previous)
         if progress.get["open"] == 0:
             return walks.drop("next")
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from shelfrank.operators import categories, graph
+from shelfrank.storage.scratch import scratch_root
 from tests.support import assert_same_rows, rows_of
 
 PAIRS = "user_id long, item_id string"
@@ -45,3 +46,20 @@ def test_ancestors_of_deep_orphaned_and_looped_categories(spark):
         expected.append((category, walk, status))
     tree = spark.createDataFrame(parents.items(), "categoryid long, parentid long")
     assert_same_rows(rows_of(categories.ancestry(tree)), expected)
+
+
+@pytest.mark.parametrize("walk", ["core", "ancestry", "components"])
+def test_more_rounds_leave_no_more_working_tables(spark, walk):
+    def tables_left(length: int) -> int:
+        chain = [(user, str(user + step)) for user in range(length) for step in (0, 1)]
+        before = len(scratch_root(spark).children())
+        if walk == "core":
+            assert graph.dense_core(spark.createDataFrame(chain, PAIRS), 2, 2).count() == 0
+        elif walk == "ancestry":
+            tree = spark.range(length).selectExpr("id as categoryid", "nullif(id - 1, -1) as parentid")
+            assert categories.ancestry(tree).count() == length
+        else:
+            assert graph.components(spark.createDataFrame(chain, PAIRS)).count() == length
+        return len(scratch_root(spark).children()) - before
+
+    assert tables_left(1) == tables_left(5) <= 3

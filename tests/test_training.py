@@ -1,5 +1,6 @@
 """The trainer on small planted data, against dense arithmetic and against Spark's own ALS."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -23,6 +24,7 @@ from shelfrank.models.tuning import out_of_fold_predictions
 from shelfrank.operators.auc import mean_auc, user_auc
 from shelfrank.operators.recommend import recommend_items
 from shelfrank.operators.splits import exact_pair_split, row_folds, training_part
+from shelfrank.storage.scratch import scratch_root
 from tests.brute_force import Matrix, refit_implicit
 from tests.support import assert_same_rows, rows_of
 
@@ -70,6 +72,26 @@ def test_blocks_hot_members_and_relays_do_not_change_the_model(rows, kind):
         assert_same_model(cramped.fit(objective), fit(rows, objective))
 
 
+def test_relays_get_more_tasks_as_the_blocks_grow(rows):
+    def relay_tasks(limits: BlockLimits) -> int:
+        objective = ImplicitFeedback(factors=4)
+        with TrainingSet(rows, 4, limits=limits) as laid_out:
+            swept = laid_out._layout.sweep(objective, ITEM, laid_out._first_items(objective, None), 1)
+            plan = swept._jdf.queryExecution().executedPlan().toString()
+            [tasks] = set(re.findall(r"hashpartitioning\(block#\d+, relay#\d+, (\d+)\)", plan))
+            assert int(tasks) == max(side.blocks for side in laid_out.plans.values())
+            return int(tasks)
+
+    assert relay_tasks(BlockLimits(pairs=25, senders=3)) > relay_tasks(BlockLimits(pairs=200, senders=3))
+
+
+def test_a_closed_training_set_leaves_only_the_model(spark, rows):
+    before = set(scratch_root(spark).children())
+    model = fit(rows, ImplicitFeedback(factors=2, iterations=1))
+    assert [name.partition("-")[0] for name in set(scratch_root(spark).children()) - before] == ["fit"]
+    assert model.users.count() == 80
+
+
 def test_confidence_below_one_is_solved_exactly(rows, planted):
     objective = ScaledConfidence(factors=12, iterations=2, alpha=1.5, double_precision=True)
     model, weights = fit(rows, objective), Matrix(planted).values.T
