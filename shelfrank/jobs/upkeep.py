@@ -21,7 +21,7 @@ def merge_deliveries(
 
     ``after`` and ``through`` bound the delivery dates that are read.
     """
-    table = KeyedTable(spark, output, PAIR)
+    table = incremental.interaction_table(spark, output)
     incremental.merge_deliveries(table, _deliveries(spark, source, after, through))
     return WEB_SHOP.restore(table.read())
 

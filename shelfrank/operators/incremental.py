@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, PAIR, USER, WEIGHT
@@ -12,7 +12,7 @@ from shelfrank.operators.events import weighted_events
 from shelfrank.operators.ordering import with_position
 from shelfrank.operators.recommend import recommend_items, with_item_list
 from shelfrank.storage.scratch import materialize_counted
-from shelfrank.storage.tables import GrowingTable, KeyedTable
+from shelfrank.storage.tables import GrowingTable, KeyedTable, TotalsTable
 
 DELIVERY = "delivered_on"
 
@@ -22,17 +22,23 @@ def delivery_dates(events: DataFrame) -> list[date]:
     return sorted(day for [day] in events.select(DELIVERY).distinct().collect())
 
 
-def merged_deliveries(table: KeyedTable) -> set[date]:
-    """The deliveries that :func:`merge_deliveries` has put into ``table``."""
-    return {date.fromisoformat(day) for note in table.notes() for day in note["deliveries"]}
+def interaction_table(spark: SparkSession, path: str) -> TotalsTable:
+    """The visitor by item table that :func:`merge_deliveries` keeps at ``path``."""
+    return TotalsTable(spark, path, PAIR, highest=("last_event_ms", "last_delivery"))
 
 
-def merge_deliveries(table: KeyedTable, events: DataFrame) -> list[date]:
-    """Add whole deliveries of events to a table keyed by pair; return those that were new.
+def merged_deliveries(table: TotalsTable) -> set[date]:
+    """The deliveries that :func:`merge_deliveries` has put into ``table``; its latest note names them all."""
+    return {date.fromisoformat(day) for latest in table.versions()[-1:] for day in table.note(latest)["deliveries"]}
+
+
+def merge_deliveries(table: TotalsTable, events: DataFrame) -> list[date]:
+    """Add whole deliveries of events to an :func:`interaction_table`; return those that were new.
 
     The deliveries are recorded in the same commit as their rows, so none is ever counted twice.
     """
-    new = sorted(set(delivery_dates(events)) - merged_deliveries(table))
+    merged = merged_deliveries(table)
+    new = sorted(set(delivery_dates(events)) - merged)
     if table.versions() and not new:
         return new
     changes = (
@@ -45,19 +51,17 @@ def merge_deliveries(table: KeyedTable, events: DataFrame) -> list[date]:
             F.max(DELIVERY).alias("last_delivery"),
         )
     )
-    totals = add_stored(table, changes, latest=("last_event_ms", "last_delivery"))
-    table.upsert(totals, note={"deliveries": new})
+    table.upsert(changes, note={"deliveries": sorted([*merged, *new])})
     return new
 
 
-def add_stored(table: KeyedTable, changes: DataFrame, latest: tuple[str, ...] = ()) -> DataFrame:
-    """The new totals of the changed keys. Columns add up; those in ``latest`` keep the higher."""
+def add_stored(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The new sums of the changed keys. This reads the whole table, so it suits one no larger than a catalogue."""
     if not table.versions():
         return changes
     values = [name for name in changes.columns if name not in table.key]
     stored = table.read().select(*table.key, *(F.col(n).alias(f"stored_{n}") for n in values))
     totals = {name: F.col(name) + or_zero(f"stored_{name}") for name in values}
-    totals |= {name: F.greatest(name, f"stored_{name}") for name in latest}
     return changes.join(stored, table.key, "left").withColumns(totals).select(*changes.columns)
 
 

@@ -1,8 +1,10 @@
 """Parquet tables that change in numbered versions. Each expects one writer at a time.
 
-A version becomes visible in one rename, so a stop leaves the previous one readable.
+A version becomes visible in one rename, so a stop leaves the previous one readable. Versions have no gaps, so
+the latest is found with a few probes and old ones are never listed.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,9 +21,10 @@ class GrowingTable:
     """A table that only takes new rows. Any Parquet reader can read its folder."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._folder = Folder(spark, path)
 
-    def versions(self) -> list[int]:
+    def versions(self) -> range:
         """The committed versions, oldest first."""
         return _versions_in(self._folder, f"{_VERSION}=")
 
@@ -51,13 +54,12 @@ class KeyedTable:
         self._snapshots = Folder(spark, f"{path}/snapshots")
         self._snapshot_every = snapshot_every
 
-    def versions(self) -> list[int]:
+    def versions(self) -> range:
         """The committed versions, oldest first."""
         return _versions_in(self._changes)
 
-    def notes(self) -> list[dict]:
-        """The note of each version, oldest first."""
-        return [_version(self._changes, number).read_json(_NOTE) for number in self.versions()]
+    def note(self, version: int) -> dict:
+        return _version(self._changes, version).read_json(_NOTE)
 
     def upsert(
         self,
@@ -82,32 +84,52 @@ class KeyedTable:
 
     def _live_folders(self) -> list[Folder]:
         """The newest snapshot, if any, and the changes after it."""
-        base = max(_versions_in(self._snapshots), default=-1)
-        changes = [_version(self._changes, number) for number in self.versions() if number > base]
-        return changes if base < 0 else [_version(self._snapshots, base), *changes]
+        folders = []
+        for number in reversed(self.versions()):
+            if (snapshot := _version(self._snapshots, number)).exists():
+                return [snapshot, *folders]
+            folders.insert(0, _version(self._changes, number))
+        return folders
 
     def _current_rows(self) -> DataFrame:
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self._changes.path}")
         rows = self.spark.read.parquet(*(folder.path for folder in folders))
-        if len(folders) > 1:
-            folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-            rows = (
-                rows.withColumn(_VERSION, folder_name)
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop(_VERSION, "_age")
-            )
-        return rows.where(~F.col(_DELETED))
+        return (self._one_row_per_key(rows) if len(folders) > 1 else rows).where(~F.col(_DELETED))
+
+    def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
+        folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+        return (
+            rows.withColumn(_VERSION, folder_name)
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop(_VERSION, "_age")
+        )
+
 
+class TotalsTable(KeyedTable):
+    """A keyed table in which an upsert adds to a key's columns, or raises those named in ``highest``.
 
-def _following(versions: list[int], wanted: int | None) -> int:
-    latest = max(versions, default=-1)
-    if wanted is not None and wanted <= latest:
-        raise ValueError(f"version {wanted} does not come after version {latest}")
-    return latest + 1 if wanted is None else wanted
+    An upsert writes its own rows without reading any stored ones. They are folded by reads and snapshots.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], highest: Sequence[str] = (), snapshot_every: int = 20
+    ):
+        super().__init__(spark, path, key, snapshot_every)
+        self._highest = {*highest, _DELETED}
+
+    def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*((F.max if x in self._highest else F.sum)(x).alias(x) for x in values))
+
+
+def _following(versions: range, wanted: int | None) -> int:
+    if wanted not in (None, len(versions)):
+        raise ValueError(f"version {wanted} does not come after version {len(versions) - 1}")
+    return len(versions)
 
 
 def _version(parent: Folder, number: int, prefix: str = "") -> Folder:
@@ -115,6 +137,11 @@ def _version(parent: Folder, number: int, prefix: str = "") -> Folder:
     return parent / f"{prefix}{number:010d}"
 
 
-def _versions_in(parent: Folder, prefix: str = "") -> list[int]:
-    names = (name.removeprefix(prefix) for name in parent.children())
-    return [int(name) for name in names if name.isdigit()]
+def _versions_in(parent: Folder, prefix: str = "") -> range:
+    def is_missing(number: int) -> bool:
+        return not _version(parent, number, prefix).exists()
+
+    bound = 1
+    while not is_missing(bound - 1):
+        bound *= 2
+    return range(bisect_left(range(bound), True, lo=bound // 2, key=is_missing))

@@ -1,12 +1,14 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.storage import clustered
 from shelfrank.storage.folders import Folder
 from shelfrank.storage.runs import RunFolder
-from shelfrank.storage.scratch import checkpoint_dir, materialize_counted
-from shelfrank.storage.tables import GrowingTable, KeyedTable
+from shelfrank.storage.scratch import checkpoint_dir, materialize, materialize_counted, release, scratch_root
+from shelfrank.storage.tables import GrowingTable, KeyedTable, TotalsTable
 from tests.support import rows_of
 
 
@@ -65,7 +67,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
         table.upsert(rows, delete_where=F.col("value").isNull(), note={"size": len(changes)})
         expected |= changes
         assert dict(table.read().collect()) == {k: v for k, v in expected.items() if v is not None}
-    assert [note["size"] for note in table.notes()] == [2, 2, 0, 2, 1, 1]
+    assert [table.note(version)["size"] for version in table.versions()] == [2, 2, 0, 2, 1, 1]
     assert (tmp_path / "snapshots").exists() == (snapshot_every == 2)
 
 
@@ -79,4 +81,54 @@ def test_a_stop_leaves_the_last_version_readable(spark, tmp_path, failing_rows):
             commit(failing_rows)
         with pytest.raises(ValueError, match="does not come after"):
             commit(first, version=0)
-        assert table.versions() == [0] and rows_of(table.read()) == [(1, 10)]
+        assert list(table.versions()) == [0] and rows_of(table.read()) == [(1, 10)]
+
+
+def test_only_working_tables_are_released(spark, tmp_path):
+    kept, before = Folder(spark, str(tmp_path / "kept")).publish_table(spark.range(3)), scratch_root(spark).children()
+    working = materialize(kept)
+    release(kept, working.select("id"))
+    assert kept.count() == working.count() == 3
+    release(working)
+    assert scratch_root(spark).children() == before
+
+
+def test_adding_to_totals_reads_no_stored_row(spark, tmp_path):
+    table, schema = TotalsTable(spark, str(tmp_path), ["key"], ["latest"]), "key long, total long, latest long"
+    table.upsert(spark.createDataFrame([(1, 10, 7), (2, 20, None)], schema).coalesce(1))
+    [stored] = tmp_path.rglob("*.parquet")
+    content = stored.read_bytes()
+    # The file is corrupted on purpose, so that any attempt to read it fails.
+    stored.write_bytes(bytes(len(content)))
+    table.upsert(spark.createDataFrame([(1, 1, 3), (2, 2, 4), (3, 3, None)], schema))
+    stored.write_bytes(content)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 11, 7), (2, 22, 4), (3, 3, None)]
+
+
+def test_totals_are_the_same_across_snapshots(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    for count in range(1, 6):
+        table.upsert(spark.range(1).selectExpr("id as key", "5L as total"))
+        assert rows_of(table.read()) == [(0, 5 * count)]
+    assert len(list((tmp_path / "snapshots").glob("0*"))) == 2
+
+
+def test_a_commit_does_not_visit_old_versions(spark, tmp_path, monkeypatch):
+    for version in range(5000):
+        (tmp_path / f"changes/{version:010d}").mkdir(parents=True)
+    (tmp_path / "snapshots/0000004995").mkdir(parents=True)
+    exists, probes = Folder.exists, []
+    monkeypatch.setattr(Folder, "exists", lambda folder: probes.append(folder) or exists(folder))
+    monkeypatch.setattr(Folder, "children", lambda _: pytest.fail("listed a folder"))
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    assert (tmp_path / "changes/0000005000").exists() and len(probes) < 80
+
+
+def test_a_clustered_table_reads_only_the_clusters_of_the_wanted_keys(spark, monkeypatch):
+    monkeypatch.setattr(clustered, "ROWS_PER_CLUSTER", 100)
+    table = clustered.ClusteredTable(spark.range(1000).selectExpr("id % 500 as key", "id as value"), "key")
+    found = table.rows_of(spark.createDataFrame([(7,), (7,), (None,)], "key int"))
+    assert rows_of(found) == [(7, 7), (7, 507)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*cluster#\d+ = \d", plan)
+    assert table.rows_of(spark.range(0).toDF("key")).isEmpty()
