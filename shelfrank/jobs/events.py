@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import IS_TEST, PAIR, WEIGHT
+from shelfrank.columns import IS_TEST, PAIR, USER, WEIGHT
 from shelfrank.jobs.defaults import TRAINING_DAYS
 from shelfrank.jobs.inputs import read_events
 from shelfrank.jobs.run import JobRun
@@ -17,10 +17,10 @@ from shelfrank.operators.metrics import precision_at_k
 from shelfrank.operators.popularity import popular_unseen
 from shelfrank.operators.profiling import profile_columns, with_figure
 from shelfrank.operators.recommend import recommend_items, similar_items
-from shelfrank.sources.event_files import bad_lines, good_events, read_event_files
+from shelfrank.sources.event_files import bad_lines, good_events, parsed_lines, read_event_text
 from shelfrank.sources.event_store import EVENT_DATE, in_calendar_order
 from shelfrank.sources.tables import WEB_SHOP, read_as
-from shelfrank.storage.scratch import materialize, reused
+from shelfrank.storage.scratch import materialize
 
 
 def import_event_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -91,6 +91,31 @@ def event_recommender(
     )
 
 
+def event_file_recommender(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    days: DateRange = TRAINING_DAYS,
+    objective: ScaledConfidence = ScaledConfidence(),
+    top: int = 10,
+) -> DataFrame:
+    """Go from a folder of click-log CSV files to unseen items for each visitor in one run.
+
+    Writes ``events``, ``quarantine``, ``interactions``, ``model`` and ``recommendations``. Those carry the
+    ``visitor_weight``, which tells how much evidence a list rests on.
+    """
+    settings = {"days": days, "objective": objective, "top": top}
+    run = JobRun(spark, output, "event_file_recommender", [source], **settings)
+    events, _ = _sort_lines(run, source)
+    pairs = _interactions(run, WEB_SHOP.adopt(events), days)
+    model = run.model(pairs, objective)
+    weights = pairs.groupBy(USER).agg(F.sum(WEIGHT).alias("visitor_weight"))
+    return run.table(
+        "recommendations", lambda: WEB_SHOP.restore(recommend_items(model, top, seen=pairs).join(weights, USER))
+    )
+
+
 def event_neighbours(
     spark: SparkSession,
     source: str,
@@ -157,6 +182,8 @@ def _interactions(run: JobRun, events: DataFrame, days: DateRange) -> DataFrame:
 
 
 def _sort_lines(run: JobRun, source: str) -> tuple[DataFrame, DataFrame]:
-    with reused(read_event_files(run.folder.spark, source)) as lines:
-        events = run.table("events", lambda: good_events(lines))
-        return events, run.table("quarantine", lambda: bad_lines(lines))
+    if not (run.folder / "quarantine").exists():
+        with parsed_lines(read_event_text(run.folder.spark, source)) as lines:
+            run.table("events", lambda: good_events(lines))
+            run.table("quarantine", lambda: bad_lines(lines))
+    return (run.folder / "events").read_table(), (run.folder / "quarantine").read_table()

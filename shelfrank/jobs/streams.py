@@ -1,21 +1,20 @@
 """Jobs that bring a stored table up to date with the files in a landing folder.
 
 Run one again with the same output to take in what has arrived since, or give it a pace with
-``every`` to leave it running.
+``every`` to leave it running. Until the first file arrives, each returns an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.columns import ITEM, PAIR
+from shelfrank.columns import ITEM, PAIR, USER
 from shelfrank.operators.preferences import preference_pairs
 from shelfrank.operators.recommend import flatten_lists
-from shelfrank.sources.event_files import stream_event_files
+from shelfrank.sources.event_files import stream_event_text
 from shelfrank.sources.stored_models import stored_ranking_model, stored_rating_model
 from shelfrank.sources.tables import GROCERY, WEB_SHOP, WHOLESALE, load_table, stream_table
-from shelfrank.storage.scratch import materialize
 from shelfrank.storage.tables import GrowingTable, KeyedTable
 from shelfrank.streaming.follow import Pace
-from shelfrank.streaming.ingest import file_ledger, ingest_event_files
+from shelfrank.streaming.ingest import ingest_event_files
 from shelfrank.streaming.interactions import follow_events, follow_purchases
 from shelfrank.streaming.serving import answer_requests, follow_rating_errors
 from shelfrank.streaming.top_items import DAY, follow_daily_top_items
@@ -28,14 +27,12 @@ def update_event_log(
 
     Appends to ``events``, ``quarantine`` and ``ledger``, and returns the ledger.
     """
-    lines = stream_event_files(spark, source, pace.files_per_batch)
+    text = stream_event_text(spark, source, pace.files_per_batch)
     events, quarantine, ledger = (
         GrowingTable(spark, f"{output}/{name}") for name in ("events", "quarantine", "ledger")
     )
-    ingest_event_files(lines, events, quarantine, ledger, _checkpoint(output), pace).awaitTermination()
-    if not ledger.versions():
-        return spark.createDataFrame([], file_ledger(lines).schema)
-    return ledger.read()
+    ingest_event_files(text, events, quarantine, ledger, _checkpoint(output), pace).awaitTermination()
+    return _stored(ledger, "file_name string, good_lines long, bad_lines long, first_ms long, last_ms long")
 
 
 def update_event_interactions(
@@ -45,7 +42,8 @@ def update_event_interactions(
     events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/interactions", PAIR)
     follow_events(events, table, _checkpoint(output), pace).awaitTermination()
-    return WEB_SHOP.restore(table.read())
+    totals = "views long, carts long, transactions long, weight long, confidence double"
+    return WEB_SHOP.restore(_stored(table, f"{USER} long, {ITEM} long, {totals}"))
 
 
 def update_daily_top_items(
@@ -60,7 +58,8 @@ def update_daily_top_items(
     events = WEB_SHOP.adopt(stream_table(spark, source, "visitor_events", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/top_items", [DAY])
     follow_daily_top_items(events, table, top, _checkpoint(output), pace).awaitTermination()
-    return WEB_SHOP.restore(flatten_lists(table.read(), DAY))
+    lists = _stored(table, f"{DAY} date, recommendations array<struct<{ITEM}: long, popularity: long>>")
+    return WEB_SHOP.restore(flatten_lists(lists, DAY))
 
 
 def update_purchases(
@@ -70,7 +69,7 @@ def update_purchases(
     lines = WHOLESALE.adopt(stream_table(spark, source, "invoice_lines", pace.files_per_batch))
     table = KeyedTable(spark, f"{output}/purchases", PAIR)
     follow_purchases(lines, table, _checkpoint(output), pace).awaitTermination()
-    return WHOLESALE.restore(table.read())
+    return WHOLESALE.restore(_stored(table, f"{USER} long, {ITEM} string, net_quantity long, weight long"))
 
 
 def update_answers(
@@ -85,10 +84,11 @@ def update_answers(
     """Answer each new request once in ``answers``, from the model and purchases in ``data_dir``."""
     requests = GROCERY.adopt(stream_table(spark, source, "serving_requests", pace.files_per_batch))
     preferences = GROCERY.adopt(load_table(spark, data_dir, "customer_preferences"))
-    bought = materialize(preference_pairs(preferences).select(*PAIR))
+    bought = preference_pairs(preferences)
     model, table = stored_ranking_model(spark, data_dir), GrowingTable(spark, f"{output}/answers")
     answer_requests(requests, model, bought, table, top, _checkpoint(output), pace).awaitTermination()
-    return GROCERY.restore(table.read()).withColumnRenamed("items", "products")
+    answers = _stored(table, f"request_id long, {USER} long, known boolean, items array<long>")
+    return GROCERY.restore(answers).withColumnRenamed("items", "products")
 
 
 def update_rating_errors(
@@ -104,7 +104,12 @@ def update_rating_errors(
     model = stored_rating_model(spark, data_dir)
     table = KeyedTable(spark, f"{output}/errors", [ITEM])
     follow_rating_errors(ratings, model, table, _checkpoint(output), pace).awaitTermination()
-    return GROCERY.restore(table.read().select(ITEM, "ratings", "rmse", "mae"))
+    errors = _stored(table, f"{ITEM} long, ratings long, rmse double, mae double")
+    return GROCERY.restore(errors.select(ITEM, "ratings", "rmse", "mae"))
+
+
+def _stored(table: KeyedTable | GrowingTable, schema: str) -> DataFrame:
+    return table.read() if table.versions() else table.spark.createDataFrame([], schema)
 
 
 def _checkpoint(output: str) -> str:

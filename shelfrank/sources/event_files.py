@@ -5,14 +5,17 @@ and accept signed ids. The files are read as splittable text instead, and parsed
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.sources.files import arriving_files, file_name
+from shelfrank.storage.scratch import materialize, release
 
 
 class Field(NamedTuple):
@@ -32,19 +35,43 @@ FIELDS = (
 BAD_LINE = "bad_line"
 
 _GOOD_LINE = r"\A" + ",".join(field.pattern for field in FIELDS) + r"\z"
+_BYTE_ORDER_MARK = 3
 
 
-def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty line below a file's header: ``file_name``, ``FIELDS``, ``bad_line``.
+def read_event_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of the files in ``folder`` and where they come from, as :func:`parsed_lines` takes them."""
+    return _with_origin(spark.read.text(folder, lineSep="\n"))
 
-    A good line has a null ``bad_line``. Any other line has its text there, and null fields.
-    """
-    return _parse(spark.read.text(folder, lineSep="\n"))
+
+def stream_event_text(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Like :func:`read_event_text`, for files that keep arriving."""
+    return _with_origin(arriving_files(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
-def stream_event_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Like :func:`read_event_files`, for files that keep arriving."""
-    return _parse(arriving_files(spark, files_per_batch).text(folder, lineSep="\n"))
+@contextmanager
+def parsed_lines(text: DataFrame) -> Iterator[DataFrame]:
+    """For the length of a block, one row per non-empty line below a header: ``file_name``, ``FIELDS``, ``bad_line``.
+
+    A good line has a null ``bad_line``. Any other line has its text there, and null fields. The files are read
+    once, into a working table.
+
+    A carriage return belongs to a line break only if a line feed follows. Spark does not tell whether a file's
+    last line had one, so that is decided by counting the file's bytes. In a compressed file it is assumed.
+    """
+    origin, is_tail = ["path", "file_size", "split_start", "run", "run_bytes"], F.col("run_bytes").isNotNull()
+    marked = text.mapInArrow(_mark_lines, f"{text.schema.toDDL()}, run long, run_bytes long")
+    tail = F.when(is_tail, F.struct("line", *origin)).alias("tail")
+    stored = materialize(_parse(marked.withColumn("tail", tail), F.lit(True), keep=is_tail))
+
+    of_file = Window.partitionBy("path")
+    is_last = F.struct("split_start", "run") == F.max(F.struct("split_start", "run")).over(of_file)
+    uncounted = F.col("file_size") - F.sum("run_bytes").over(of_file)
+    tails = stored.where(F.col("tail").isNotNull()).select("tail.*", "tail")
+    tails = tails.withColumn("ended", ~(is_last & uncounted.isin(-1, _BYTE_ORDER_MARK - 1)))
+    try:
+        yield stored.where(F.col("tail").isNull()).union(_parse(tails, F.col("ended"), F.lit(False))).drop("tail")
+    finally:
+        release(stored)
 
 
 def good_events(lines: DataFrame) -> DataFrame:
@@ -55,41 +82,49 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(BAD_LINE).isNotNull()).select("file_name", BAD_LINE)
 
 
-def _parse(text: DataFrame) -> DataFrame:
-    lines = text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
-    ).mapInArrow(_drop_headers, "file_name string, line string")
+    )
+
 
+def _parse(lines: DataFrame, has_line_feed: Column, keep: Column) -> DataFrame:
+    """Parse ``line``. Rows on which it is empty are dropped unless ``keep`` holds."""
     line = F.col("line")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    without_cr = F.when(has_line_feed & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     checked = (
         lines.withColumn("line", without_cr)
-        .where(line != "")
+        .where(keep | (line != ""))
         .withColumn("values", F.when(line.rlike(_GOOD_LINE), F.split(line, ",")))
     )
     return checked.select(
-        file_name("file_name").alias("file_name"),
+        file_name("path").alias("file_name"),
         *(
             F.nullif(F.get("values", place), F.lit("")).cast(field.type).alias(field.name)
             for place, field in enumerate(FIELDS)
         ),
         F.when(F.col("values").isNull(), line).alias(BAD_LINE),
+        "tail",
     )
 
 
-def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first line of each file, whatever it holds.
+def _mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blank the first line of each file, and give the last of each run of a split's lines the run's bytes.
 
     A task reads its splits one after the other, so this needs no shuffle, as a window would.
     """
     previous = None
-    for batch in batches:
+    for run, batch in enumerate(batches):
         splits = batch["split"].to_numpy()
-        is_header = pc.equal(batch["split_start"], 0).to_numpy(zero_copy_only=False)
-        is_header[0] &= splits[0] != previous
-        is_header[1:] &= splits[1:] != splits[:-1]
-        previous = splits[-1]
-        yield batch.select(["file_name", "line"]).filter(~is_header)
+        is_first = np.append(splits[0] != previous, splits[1:] != splits[:-1])
+        is_last, previous = np.append(is_first[1:], True), splits[-1]
+        run_bytes = np.cumsum(pc.binary_length(batch["line"]).to_numpy() + 1, dtype=np.int64)
+        run_bytes[is_last] = np.diff(run_bytes[is_last], prepend=0)
+        is_header = is_first & (batch["split_start"].to_numpy() == 0)
+        columns = dict(zip(batch.column_names, batch.columns)) | {"line": pc.if_else(is_header, "", batch["line"])}
+        marks = {"run": np.full(len(batch), run), "run_bytes": pa.array(run_bytes, mask=~is_last)}
+        yield pa.record_batch(columns | marks)

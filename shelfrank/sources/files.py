@@ -1,6 +1,6 @@
 """What the readers of folders of files share."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,3 +14,11 @@ def file_name(uri: str = "_metadata.file_path") -> Column:
 def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark ignores those a week late."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def listed_files(files: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan. Spark's own listing becomes the table and never reaches Python."""
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")

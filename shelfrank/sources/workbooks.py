@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.numbers import whole_number
-from shelfrank.sources.files import file_name
+from shelfrank.sources.files import file_name, listed_files
 from shelfrank.storage.scratch import materialize
 
 # The headings to look for in row 1 of the first tab.
@@ -71,10 +71,7 @@ def read_workbooks(spark: SparkSession, folder: str, file_pattern: str = "*") ->
 
 def _with_empty_files(unreadable: DataFrame, receipts: DataFrame, files: DataFrame) -> DataFrame:
     """Spark starts no task for a file of no bytes, so those can be named only from its listing."""
-    if receipts.count() == len(files._jdf.inputFiles()):
-        return unreadable
-    listing = files.sparkSession.createDataFrame(pa.table({"uri": files.inputFiles()}))
-    listed = listing.select(file_name("uri").alias("file_name"))
+    listed = listed_files(files).select(file_name("uri").alias("file_name"))
     return unreadable.union(listed.join(receipts, "file_name", "left_anti"))
 
 

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -66,12 +64,3 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if table in _folders:
             _folders.pop(table).remove()
-
-
-@contextmanager
-def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block in which they are read more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.sources.event_files import BAD_LINE, bad_lines, good_events
-from shelfrank.storage.scratch import reused
+from shelfrank.sources.event_files import BAD_LINE, bad_lines, good_events, parsed_lines
 from shelfrank.storage.tables import GrowingTable
 from shelfrank.streaming.follow import Pace, follow
 
@@ -21,7 +20,7 @@ def file_ledger(lines: DataFrame) -> DataFrame:
 
 
 def ingest_event_files(
-    lines: DataFrame,
+    text: DataFrame,
     events: GrowingTable,
     quarantine: GrowingTable,
     ledger: GrowingTable,
@@ -36,9 +35,9 @@ def ingest_event_files(
     outputs = ((events, good_events), (quarantine, bad_lines), (ledger, file_ledger))
 
     def commit(batch: DataFrame, version: int) -> None:
-        with reused(batch):
+        with parsed_lines(batch) as lines:
             for table, select in outputs:
                 if version not in table.versions():
-                    table.append(select(batch), version=version)
+                    table.append(select(lines), version=version)
 
-    return follow(lines, ledger, commit, checkpoint, pace)
+    return follow(text, ledger, commit, checkpoint, pace)

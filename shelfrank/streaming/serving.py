@@ -1,18 +1,22 @@
 """A stored model at work on streams: answering requests, and being checked against new ratings."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.columns import ITEM, USER
+from shelfrank.columns import ITEM, PAIR, USER
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.incremental import add_stored
 from shelfrank.operators.lookup import look_up
-from shelfrank.operators.matrix import of_users
 from shelfrank.operators.metrics import error_sums, with_mean_errors
 from shelfrank.operators.preferences import valid_ratings
 from shelfrank.operators.recommend import recommend_items, with_item_list
-from shelfrank.storage.scratch import scratch_root
+from shelfrank.storage.clustered import ClusteredTable
+from shelfrank.storage.scratch import materialize, release
 from shelfrank.storage.tables import GrowingTable, KeyedTable
 from shelfrank.streaming.follow import Pace, follow
 
@@ -28,30 +32,34 @@ def answer_requests(
 ) -> StreamingQuery:
     """Append one answer per ``request_id``: whether its user is ``known``, and ``n`` unseen ``items``.
 
-    A request is new if the first and the latest batch that held it are the same. Unlike
-    ``dropDuplicates``, that aggregate combines a storm of retries before the shuffle.
+    The users' vectors and histories are written once, clustered by user, and a batch reads only the clusters
+    of its own users. Spark's state remembers the requests that have been answered.
     """
-    batch_time = F.col("batch_time")
-    first_calls = (
-        requests.withColumn("batch_time", F.current_timestamp())
-        .groupBy("request_id", USER)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-    )
-    scratch = scratch_root(requests.sparkSession)
+    profiles = ClusteredTable(model.users.unionByName(seen.select(*PAIR), allowMissingColumns=True), USER)
+    calls = requests.select("request_id", USER)
+    first_calls = calls.mapInArrow(_without_repeats, calls.schema).dropDuplicates()
 
-    def commit(calls: DataFrame, version: int) -> None:
-        with scratch.temporary("requests") as folder:
-            # As a table the batch has a known size, so the model need not be shuffled to meet it.
-            new = folder.publish_table(calls.where("is_new").select("request_id", USER))
-            ranked = recommend_items(model, n, seen=seen, users=new)
-            known = of_users(model.users, new).select(USER, F.lit(True).alias("known"))
-            answers = look_up(new, with_item_list(known, ranked, "items"), [USER])
-            answers = answers.fillna({"known": False}).withColumn("items", F.coalesce("items", F.array()))
-            table.append(answers.select("request_id", USER, "known", "items"), version=version)
+    def commit(batch: DataFrame, version: int) -> None:
+        new = materialize(batch)
+        own = materialize(profiles.rows_of(new))
+        known, history = own.where(F.isnull(ITEM)).drop(ITEM), own.where(F.isnotnull(ITEM)).select(*PAIR)
+        ranked = recommend_items(replace(model, users=known), n, seen=history)
+        lists = materialize(with_item_list(known.select(USER), ranked, "items"))
+        answers = look_up(new, lists, [USER]).select(
+            "request_id", USER, F.isnotnull("items").alias("known"), F.coalesce("items", F.array()).alias("items")
+        )
+        table.append(answers, version=version)
+        release(new, own, lists)
 
     return follow(first_calls, table, commit, checkpoint, pace)
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a storm of retries before the shuffle, which would bring it to a single task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def follow_rating_errors(
     ratings: DataFrame,
     model: FactorModel,

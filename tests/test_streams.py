@@ -1,6 +1,7 @@
 """Each stream is run, given more files, and run again after a stop at the worst moment."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -148,3 +149,21 @@ def test_rating_errors_are_pooled_over_batches(feed, odd_dir):
     feed.deliver("customer_ratings", [(-99, -98, mean - 0.4)])
     errors = feed.run_with_a_stop(job, data_dir=odd_dir)
     assert_same_rows(errors, [(-98, 2, 0.125**0.5, 0.35), (-97, 1, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.update_event_interactions, "visitor_events"),
+        (streams.update_daily_top_items, "visitor_events"),
+        (streams.update_purchases, "invoice_lines"),
+        (streams.update_answers, "serving_requests"),
+        (streams.update_rating_errors, "customer_ratings"),
+    ],
+)
+def test_a_stream_started_before_its_first_file_gives_an_empty_table(feed, odd_dir, job, table):
+    options = {"data_dir": odd_dir} if table in ("serving_requests", "customer_ratings") else {}
+    run = partial(job, feed.spark, str(feed.source), str(feed.output), pace=Pace(state_partitions=1), **options)
+    before = run()
+    feed.deliver(table, [])
+    assert before.isEmpty() and before.dtypes == run().dtypes
