@@ -4,7 +4,10 @@ Those that produce a model save it as ``model`` and return it as loaded from the
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfrank.columns import FEATURES, PAIR, WEIGHT, Roles
+from shelfrank.functions.vectors import has_direction
 from shelfrank.jobs.defaults import PRECISION_MODEL, RATING_TEST_SHARE, REFRESH
 from shelfrank.jobs.inputs import read_bought, read_ratings
 from shelfrank.jobs.run import JobRun
@@ -12,8 +15,8 @@ from shelfrank.models.factors import FactorModel
 from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback, ScaledConfidence, SvdPlusPlus
 from shelfrank.models.training import fold_in
 from shelfrank.operators.matrix import of_items
-from shelfrank.operators.preferences import rating_pairs, valid_ratings
-from shelfrank.operators.recommend import flatten_lists, nest_lists, recommend_items
+from shelfrank.operators.preferences import preference_pairs, rating_pairs, valid_ratings
+from shelfrank.operators.recommend import account_for, flatten_lists, nest_lists, recommend_items, similar_items
 from shelfrank.operators.splits import exact_pair_split, training_part
 from shelfrank.sources.stored_models import model_paths, stored_ranking_model
 from shelfrank.sources.tables import GROCERY
@@ -126,3 +129,43 @@ def recommend_from_model(
         return nest_lists(GROCERY.restore(ranked), GROCERY.user)
 
     return flatten_lists(run.table("lists", lists), GROCERY.user)
+
+
+def ask_model(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    requests: str,
+    history: str = "",
+    columns: Roles = GROCERY,
+    top: int = 5,
+) -> DataFrame:
+    """Ask the model that any job has saved at ``source`` about chosen customers and products, without training.
+
+    ``requests`` is a table with both id ``columns``, either of which may be null. Its customers get products, and
+    its products get neighbours. Pairs in the table at ``history`` are left out of the lists: those with a positive
+    total if it has the weight column, else all. Writes ``customer_lists`` and ``product_lists``, in which every
+    requested id has a status, and the ``unknown_ids``.
+    """
+    inputs = [source, requests, history] if history else [source, requests]
+    run = JobRun(spark, output, "ask_model", inputs, columns=columns, top=top)
+    model, asked = FactorModel.load(spark, source), columns.adopt(spark.read.parquet(requests))
+
+    def for_customers() -> DataFrame:
+        seen = columns.adopt(spark.read.parquet(history)) if history else None
+        if history:
+            seen = preference_pairs(seen) if WEIGHT in seen.columns else seen.select(*PAIR).distinct()
+        return columns.restore(account_for(asked, model.users, recommend_items(model, top, seen=seen, users=asked)))
+
+    def for_products() -> DataFrame:
+        neighbours = similar_items(model.items.where(has_direction(FEATURES)), top, subjects=asked)
+        return columns.restore(account_for(asked, model.items, neighbours))
+
+    customers = run.table("customer_lists", for_customers).select(F.lit("customer").alias("kind"), "*")
+    products = run.table("product_lists", for_products).select(F.lit("product").alias("kind"), "*")
+    if customers.dtypes != products.dtypes:
+        customers, products = (x.withColumn("subject_id", x.subject_id.cast("string")) for x in (customers, products))
+    answers = customers.union(products)
+    run.table("unknown_ids", lambda: answers.where("status = 'unknown'").select("kind", "subject_id"))
+    return answers

@@ -8,6 +8,7 @@ from shelfrank.columns import ITEM, PAIR, RANK, SCORE, USER, WEIGHT
 from shelfrank.jobs.inputs import read_invoice_lines
 from shelfrank.jobs.run import JobRun
 from shelfrank.models.objectives import ImplicitFeedback
+from shelfrank.operators.baskets import bought_together, invoice_baskets
 from shelfrank.operators.profiling import matrix_shape, with_figure
 from shelfrank.operators.purchases import (
     by_stock_number,
@@ -16,7 +17,7 @@ from shelfrank.operators.purchases import (
     purchases,
     without_stock_number,
 )
-from shelfrank.operators.recommend import recommend_items
+from shelfrank.operators.recommend import COSINE, NEIGHBOUR, recommend_items, similar_items
 from shelfrank.sources.tables import WHOLESALE
 from shelfrank.sources.workbooks import read_workbooks
 
@@ -84,6 +85,41 @@ def purchase_recommender(
     return run.table("recommendations", named_recommendations)
 
 
+def purchase_neighbours(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    objective: ImplicitFeedback = ImplicitFeedback(),
+    top: int = 5,
+) -> DataFrame:
+    """From invoice lines, list each product's most similar products by name, as a spot check of the model.
+
+    A product heads its own list. Writes ``purchases``, ``model``, ``item_labels`` and ``similar_products``.
+    """
+    run = JobRun(spark, output, "purchase_neighbours", [source], objective=objective, top=top)
+    lines = read_invoice_lines(spark, source)
+    model = run.model(_purchases(run, lines), objective)
+    labels = WHOLESALE.adopt(run.table("item_labels", lambda: WHOLESALE.restore(item_labels(lines))))
+
+    def named_neighbours() -> DataFrame:
+        neighbour_labels = labels.select(ITEM, "description").toDF(NEIGHBOUR, "neighbour_description")
+        named = similar_items(model.items, top).join(labels, ITEM, "left").join(neighbour_labels, NEIGHBOUR, "left")
+        return WHOLESALE.restore(named.select(ITEM, "description", RANK, *neighbour_labels.columns, COSINE))
+
+    return run.table("similar_products", named_neighbours)
+
+
+def purchase_companions(spark: SparkSession, source: str, output: str, *, top: int = 5) -> DataFrame:
+    """From invoice lines, anonymous ones included, list the products most often sold together with each product.
+
+    Writes ``companions``.
+    """
+    run = JobRun(spark, output, "purchase_companions", [source], top=top)
+    baskets = invoice_baskets(read_invoice_lines(spark, source))
+    return run.table("companions", lambda: WHOLESALE.restore(bought_together(baskets, top)))
+
+
 def _workbook_lines(run: JobRun, source: str, file_pattern: str) -> DataFrame:
     def decode() -> DataFrame:
         workbooks = read_workbooks(run.folder.spark, source, file_pattern)

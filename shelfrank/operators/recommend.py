@@ -93,6 +93,20 @@ def similar_users(users: DataFrame, n: int, *, recall: float = 0.97) -> DataFram
     return _as_neighbours(ranked, USER)
 
 
+def account_for(asked: DataFrame, known: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Ranked rows as ``(subject_id, rank, item_id, score, status)``, with every distinct id of ``asked`` in them.
+
+    The first column of ``ranked`` is the id. One without entries gets a row of rank 0, whose status is "unknown"
+    if ``known`` lacks it and "empty" otherwise.
+    """
+    key = ranked.columns[0]
+    subjects = asked.select(key).dropna().distinct().join(known.select(key, F.lit(True).alias("known")), key, "left")
+    ranked = ranked.toDF("subject_id", RANK, ITEM, SCORE)
+    entries = subjects.toDF("subject_id", "known").join(ranked, "subject_id", "left")
+    status = F.when(F.isnotnull(RANK), "ok").when(F.col("known"), "empty").otherwise("unknown")
+    return entries.select("subject_id", F.coalesce(RANK, F.lit(0)).alias(RANK), ITEM, SCORE, status.alias("status"))
+
+
 def rank_predictions(predictions: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` highest among predictions for distinct pairs, as ranked rows."""
     scored = predictions.select(*PAIR, F.col(PREDICTION).alias(SCORE))

@@ -13,8 +13,9 @@ from shelfrank.columns import ITEM, RANK, SCORE, USER
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.tiles import Tile, Tiling
 
-# Cosines are compared at nine decimals, so that parallel vectors tie in spite of rounding errors.
-_COSINE_STEPS = 1e9
+# Inexact scores are compared at nine decimals, so that equal and parallel vectors tie in spite of rounding errors.
+DECIMALS = 9
+_STEPS = 10.0**DECIMALS
 _LANES_PER_MATCH = 16
 
 
@@ -25,12 +26,15 @@ def best_matches(
     *,
     exclude: DataFrame | None = None,
     cosine: bool = False,
+    rounded: bool = False,
 ) -> DataFrame:
     """Each user's ``n`` best items as ``(user_id, rank, item_id, score)``, ties by lower item id.
 
     The score is the dot product of the ``features``, or their cosine. The distinct pairs in
-    ``exclude`` are struck out before the cut, so a list is short only if the items run out.
+    ``exclude`` are struck out before the cut, so a list is short only if the items run out. Cosines,
+    and with ``rounded`` dot products too, are compared at ``DECIMALS`` decimals.
     """
+    rounded = rounded or cosine
     if n < 1:
         raise ValueError(f"a list needs at least one place, not {n}")
 
@@ -40,7 +44,7 @@ def best_matches(
         found = []
         for chunk in tile.chunks():
             chunk.scores[chunk.pairs] = -np.inf
-            rows, ranks, columns = _best_per_row(chunk.scores, n, cosine)
+            rows, ranks, columns = _best_per_row(chunk.scores, n, rounded)
             found.append((rows + chunk.first_user, ranks, columns, chunk.scores[rows, columns]))
         rows, ranks, columns, scores = map(np.concatenate, zip(*found))
         yield pa.record_batch(
@@ -59,11 +63,11 @@ def best_matches(
     matches = tiling.scan(best_of_tile, schema, pairs=exclude)
     if not tiling.is_sharded:
         return matches
-    merit = F.rint(F.col(SCORE) * _COSINE_STEPS) if cosine else F.col(SCORE)
+    merit = F.rint(F.col(SCORE) * _STEPS) if rounded else F.col(SCORE)
     return top_n(matches, USER, [merit.desc(), ITEM], n)
 
 
-def _best_per_row(scores: np.ndarray, n: int, cosine: bool) -> tuple[np.ndarray, ...]:
+def _best_per_row(scores: np.ndarray, n: int, rounded: bool) -> tuple[np.ndarray, ...]:
     """Rows, ranks and columns of each row's ``n`` highest finite scores, ties by lower column.
 
     A row is dealt into lanes. Its ``n`` best are no lower than the ``n``-th highest lane maximum,
@@ -73,12 +77,12 @@ def _best_per_row(scores: np.ndarray, n: int, cosine: bool) -> tuple[np.ndarray,
     lanes = min(width, _LANES_PER_MATCH * n)
     peaks = scores[:, : width - width % lanes].reshape(len(scores), -1, lanes).max(axis=1)
     place = max(lanes - n, 0)
-    floor = np.partition(peaks, place, axis=1)[:, [place]] - (1 / _COSINE_STEPS if cosine else 0)
+    floor = np.partition(peaks, place, axis=1)[:, [place]] - (1 / _STEPS if rounded else 0)
     reached = np.flatnonzero(scores >= np.maximum(floor, np.finfo(np.float64).min))
 
     merit = scores.ravel()[reached]
     rows, columns = np.divmod(reached, width)
-    order = np.lexsort((-(np.rint(merit * _COSINE_STEPS) if cosine else merit), rows))
+    order = np.lexsort((-(np.rint(merit * _STEPS) if rounded else merit), rows))
     ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
     listed = ranks <= n
     return rows[listed], ranks[listed], columns[order][listed]

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import events, preferences, purchases, ratings
+from shelfrank.jobs import events, models, preferences, purchases, ratings
 from shelfrank.plans.inputs import run_job
+from shelfrank.sources.stored_models import stored_ranking_model
 from shelfrank.sources.tables import table_path
+from shelfrank.storage.scratch import scratch_path
 
 
 def purchase_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +14,16 @@ def purchase_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(purchases.purchase_recommender, spark, data_dir, "invoice_lines")
 
 
+def purchase_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wholesale product with itself and the four products most like it, all with their descriptions."""
+    return run_job(purchases.purchase_neighbours, spark, data_dir, "invoice_lines")
+
+
+def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often on one invoice with each wholesale product."""
+    return run_job(purchases.purchase_companions, spark, data_dir, "invoice_lines")
+
+
 def event_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items that each visitor of the web shop has not seen."""
     return run_job(events.event_recommender, spark, data_dir, "visitor_events")
@@ -49,6 +61,14 @@ def request_answering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(job, spark, data_dir, "customer_preferences", requests=requests)
 
 
+def saved_model_answering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unbought products or five neighbours for every requested id, from a saved copy of the stored model."""
+    saved = scratch_path(spark, "model")
+    stored_ranking_model(spark, data_dir).save(saved)
+    requests, history = (table_path(data_dir, name) for name in ("serving_requests", "customer_preferences"))
+    return models.ask_model(spark, saved, scratch_path(spark, "answers"), requests=requests, history=history)
+
+
 def implicit_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products per customer and ten customers per product, with the model's test error."""
     return run_job(ratings.implicit_recommender, spark, data_dir, "customer_ratings")

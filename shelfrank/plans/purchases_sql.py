@@ -95,3 +95,22 @@ sizes AS (
 )
 SELECT DISTINCT customerid, component, customers, codes FROM settled JOIN sizes USING (component)
 """
+
+BOUGHT_TOGETHER = """
+WITH baskets AS (
+    SELECT DISTINCT invoiceno, stockcode FROM invoice_lines
+    WHERE invoiceno IS NOT NULL AND stockcode IS NOT NULL AND quantity > 0
+),
+holders AS (SELECT stockcode, count(*) AS n FROM baskets GROUP BY ALL),
+counts AS (
+    SELECT a.stockcode, b.stockcode AS companion, count(*) AS together
+    FROM baskets a JOIN baskets b ON a.invoiceno = b.invoiceno AND a.stockcode <> b.stockcode
+    GROUP BY ALL
+)
+SELECT c.stockcode,
+       (row_number() OVER (PARTITION BY c.stockcode ORDER BY together DESC, companion))::INT AS rank,
+       companion, together, together / own.n AS share,
+       together / own.n / (other.n / (SELECT count(DISTINCT invoiceno) FROM baskets)) AS lift
+FROM counts c JOIN holders own USING (stockcode) JOIN holders other ON other.stockcode = companion
+QUALIFY rank <= 5
+"""

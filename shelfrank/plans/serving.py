@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURES, ITEM, PAIR, PREDICTION, SCORE, USER, WEIGHT
 from shelfrank.functions.vectors import has_direction
+from shelfrank.jobs.defaults import REFRESH
 from shelfrank.operators import recommend
+from shelfrank.operators.explanations import explained_recommendations
 from shelfrank.operators.matrix import has_both_ids
 from shelfrank.operators.preferences import rating_pairs
 from shelfrank.plans import inputs
@@ -85,6 +87,12 @@ def recommend_by_estimated_rating(spark: SparkSession, data_dir: str) -> DataFra
     return GROCERY.restore(recommend.recommend_items(model, 10, seen=rated))
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unbought products for every customer with a history, each with the purchase that speaks most for it."""
+    products, bought = stored_ranking_model(spark, data_dir).items, inputs.bought(spark, data_dir)
+    return GROCERY.restore(explained_recommendations(products, bought, REFRESH, 5))
+
+
 def top_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most promising customers of every product."""
     return GROCERY.restore(recommend.recommend_users(stored_ranking_model(spark, data_dir), 10))

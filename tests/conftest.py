@@ -26,17 +26,23 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def sample_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Tables with real taste in them, large enough for models to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_tables("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest tables, with hot keys and every kind of awkward value added."""
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_tables(sample_tables("sf0.001"), folder)
     return str(folder)
 
 

@@ -1,19 +1,20 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain Python."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.tables import SCHEMAS, table_path
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the shop's tables as views."""
+    """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -21,6 +22,13 @@ def select(data_dir: str, sql: str) -> pd.DataFrame:
     return duck(data_dir).sql(sql).df()
 
 
+def write_tables(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    """Store rows as the shop's tables of those names, and return their folder."""
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return sorted((tuple(row) for row in frame.collect()), key=_order)

@@ -335,6 +335,7 @@ def test_factors_improve_on_biases_alone(spark, shop_dir):
     errors = jobs.rating_model_comparison(spark, shop_dir).toPandas().set_index("model")
     assert (errors.ratings == ratings.is_test.sum()).all() and (errors.mae <= errors.rmse).all()
     assert errors.rmse[["biased_factors", "svdpp"]].max() < errors.rmse["biases"] < ratings.preferencia.std()
+    assert errors.rmse["svdpp"] != pytest.approx(errors.rmse["biased_factors"], rel=1e-4)
 
 
 def test_implicit_grid_search_refits_its_winner(spark, shop_dir):
