@@ -26,7 +26,8 @@ MAX_CANDIDATES = 20_000
 _MIN_TOXIC_TEXTS = 2
 _MIN_PRECISION = 0.6
 _MIN_GAIN = 1.5
-_CLEAN_TEXT_COST = 2.0
+_USES_COUNTED = 4
+_CLEAN_USE_COST = 2.0
 _EXPLAINED_WORTH = 0.4
 # Log-odds: a constant, then factors for the total weight, the weight per 100 words and the heaviest clause.
 _PRIOR_CURVE = (-4.5, 1.5, 1.5, 1.0)
@@ -146,34 +147,37 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words.hashes)), words.hashes
 
 
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct terms with their ``uses``. Abuse is repeated, while a clean text has a word in passing."""
     for batch in slices(batches):
         words = plain_words(batch["text"])
         kinds = [np.split(terms, np.searchsorted(owners, words.offsets[1:-1])) for owners, terms in _terms(words)]
-        sets = [np.sort(np.concatenate(own)) for own in zip(*kinds)]
-        sets = [own[np.diff(own, prepend=own[:1] + 1) != 0] for own in sets]
-        offsets = offsets_of([len(own) for own in sets]).astype(np.int32)
-        terms = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-        yield pa.record_batch({"terms": terms, "label": batch["label"]})
+        terms, uses = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in zip(*kinds)))
+        offsets = offsets_of([len(own) for own in terms]).astype(np.int32)
+        columns = [np.concatenate(terms).view(np.int64), np.minimum(np.concatenate(uses), _USES_COUNTED)]
+        entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "uses"]))
+        yield pa.record_batch({"terms": entries, "label": batch["label"]})
 
 
 def _learn_insults(sample: DataFrame, max_examples: int) -> np.ndarray:
     """Terms that are rare in clean texts and that together explain the toxic ones."""
-    schema = "terms array<long>, label int"
     counts = (
-        sample.mapInArrow(_distinct_terms, schema)
-        .select(F.explode("terms").alias("term"), "label")
+        sample.mapInArrow(_terms_per_text, "terms array<struct<term: long, uses: long>>, label int")
+        .select(F.inline("terms"), "label")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(f"toxic >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        .agg(*map(F.expr, ["sum(label) AS texts", "sum(uses * label) AS toxic", "sum(uses * (1 - label)) AS clean"]))
+        .where(f"texts >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
     )
     candidates = counts.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).toArrow().sort_by("term")
     terms = candidates["term"].to_numpy()
 
+    def uses_of_candidates(entries: pa.StructArray) -> np.ndarray:
+        known, places = find_sorted(terms, entries.field("term").to_numpy())
+        return np.repeat(places, entries.field("uses").to_numpy()[known]).astype(np.int32)
+
     def candidates_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _distinct_terms(batches):
-            found = [find_sorted(terms, own.values.to_numpy())[1] for own in batch["terms"]]
-            yield pa.record_batch({"found": pa.array(found, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))})
+        for batch in _terms_per_text(batches):
+            yield pa.record_batch({"found": [uses_of_candidates(own.values) for own in batch["terms"]]})
 
     found = sample.where("label = 1").mapInArrow(candidates_in, "found array<int>")
     found = found.orderBy(F.xxhash64("found")).limit(max_examples).toArrow()["found"].combine_chunks()
@@ -181,17 +185,17 @@ def _learn_insults(sample: DataFrame, max_examples: int) -> np.ndarray:
     return terms[_cover(texts, places, candidates["clean"].to_numpy())].view(np.uint64)
 
 
-def _cover(texts: np.ndarray, terms: np.ndarray, clean_texts: np.ndarray) -> list[int]:
-    """Choose terms greedily by the toxic texts they explain, less the clean texts they would accuse.
+def _cover(texts: np.ndarray, terms: np.ndarray, clean_uses: np.ndarray) -> list[int]:
+    """Choose terms greedily by their uses in toxic texts, less their uses in clean ones.
 
     A text is worth less each time it has been explained. That keeps out words which merely happen to stand
     in a toxic text and its near copies.
     """
-    worth, costs, chosen = np.ones(texts.max(initial=0) + 1), _CLEAN_TEXT_COST * clean_texts, []
+    worth, costs, chosen = np.ones(texts.max(initial=0) + 1), _CLEAN_USE_COST * clean_uses, []
     while (gains := np.bincount(terms, worth[texts], len(costs)) - costs).max(initial=0) >= _MIN_GAIN:
         chosen.append(int(gains.argmax()))
         costs[chosen[-1]] = np.inf
-        worth[texts[terms == chosen[-1]]] *= _EXPLAINED_WORTH
+        np.multiply.at(worth, texts[terms == chosen[-1]], _EXPLAINED_WORTH)
     return chosen
 
 
