@@ -10,7 +10,7 @@ from shelfrank.llm.batches import unused_name
 from shelfrank.llm.robust_covariance import Concentration, fit_estimates, squared_distance
 from shelfrank.llm.text_statistics import COUNTS, with_statistics
 from shelfrank.operators.lookup import look_up
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     estimates = estimates.select(F.col("group").alias(group), F.struct("center", "precision").alias(estimate))
 
     judged = look_up(counted if keep_text else stored, estimates, [group], sample_from=stored)
+    if keep_text:
+        release(stored)
     distance = F.sqrt(squared_distance(vector, F.col(estimate)["center"], F.col(estimate)["precision"]))
     return (
         judged.withColumns({"base_failed": base_failed, "distance": distance})

@@ -7,8 +7,8 @@ so the nearest part is found without a sort, and no task ever holds a whole grou
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,17 @@ from shelfrank.operators.lookup import look_up
 from shelfrank.storage.scratch import materialize, release
 
 _BLOCK_VECTORS = 2000
-_BLOCKS_AT_ONCE = 256
 _BANDS = 64
 _BANDS_PER_DOUBLING = 4
 _NEAREST_BAND = 2**-5
-_ESTIMATE = "center array<double>, precision array<double>, log_determinant double, change double"
+_BAND = "group long, log_determinant double, band long, sums array<double>"
+_ESTIMATE = "group long, center array<double>, precision array<double>, log_determinant double, change double"
+
+
+class _Estimate(NamedTuple):
+    center: np.ndarray
+    precision: np.ndarray
+    """The inverse of the covariance matrix, row after row."""
 
 
 @dataclass(frozen=True)
@@ -33,14 +39,14 @@ class Concentration:
     """How the estimates are made.
 
     ``support`` is the share of a group that is kept. ``ridge`` is added to every variance, so a value
-    that nearly all vectors share does not make the smallest deviation infinite. Each group is joined by
-    ``pooled_weight`` imaginary vectors that follow the estimate for all groups together, which steadies
-    small groups. Steps end when no log-determinant moves by ``tolerance``, or after ``max_steps``.
+    that nearly all vectors share does not make the smallest deviation infinite. A group's estimate is blended
+    with that for all groups together, and counts half at ``trusted_size`` vectors. Steps end when no
+    log-determinant moves by ``tolerance``, or after ``max_steps``.
     """
 
     support: float = 0.6
     ridge: float = 1.0
-    pooled_weight: float = 30.0
+    trusted_size: float = 25.0
     tolerance: float = 0.02
     max_steps: int = 20
 
@@ -51,12 +57,12 @@ def fit_estimates(vectors: DataFrame, dimensions: int, settings: Concentration =
     Equal vectors of a group count once, so a flood of copies cannot pull its estimate.
     """
     blocks = _pack(vectors)
-    everyone = blocks.withColumn("group", F.lit(0).cast("long"))
+    everyone = blocks.withColumn("group", F.col("pool"))
     # With a precision of zero all vectors are equally near, so the first step gives the plain moments.
-    flat = {"center": [0.0] * dimensions, "precision": [0.0] * dimensions**2}
-    pooled = _concentrate(everyone, flat, 0.0, settings)
-    start = pooled.first()
-    estimates = _concentrate(blocks, start.asDict() if start else flat, settings.pooled_weight, settings)
+    flat = _Estimate(np.zeros(dimensions), np.zeros(dimensions**2))
+    pooled = _concentrate(everyone, flat, replace(settings, trusted_size=0))
+    common = _Estimate(*map(np.array, pooled.select(*_Estimate._fields).first() or flat))
+    estimates = _concentrate(blocks, common, settings)
     release(blocks, pooled)
     return estimates.select("group", "center", "precision")
 
@@ -73,51 +79,42 @@ def squared_distance(vector: list[Column], center: Column, precision: Column) ->
 
 
 def _pack(vectors: DataFrame) -> DataFrame:
-    """The distinct vectors in blocks of bounded size, each of one group."""
+    """The distinct vectors in blocks of bounded size, each of one ``group`` and all of one ``pool``."""
     distinct = materialize(vectors.select("group", "vector").distinct())
     sizes = materialize(distinct.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("blocks")))
     blocks = materialize(
         look_up(distinct, sizes, ["group"], "inner")
         .groupBy("group", F.xxhash64("group", bucket("vector", F.col("blocks"))).alias("block"))
         .agg(F.flatten(F.sort_array(F.collect_list("vector"))).alias("vectors"))
+        .withColumn("pool", F.lit(0).cast("long"))
     )
     release(distinct, sizes)
     return blocks
 
 
-def _concentrate(blocks: DataFrame, start: dict, start_weight: float, settings: Concentration) -> DataFrame:
-    """Concentration steps for every group, from a common ``start`` that also serves as their prior."""
-    center = np.array(start["center"])
-    covariance = np.linalg.pinv(np.reshape(start["precision"], (len(center), -1)))
-    estimate = partial(_estimate, center, covariance - settings.ridge * np.eye(len(center)), start_weight, settings)
-    estimates, current = None, blocks.withColumns(
-        {name: F.lit(start[name]) for name in ("center", "precision")} | {"log_determinant": F.lit(np.inf)}
-    )
+def _concentrate(blocks: DataFrame, common: _Estimate, settings: Concentration) -> DataFrame:
+    """Concentration steps for every group, starting from the ``common`` estimate that it is also blended with."""
+    size = len(common.center) + 1
+    sums = F.array(*(F.sum(F.col("sums")[place]) for place in range(size * (size + 1) // 2))).alias("sums")
+    start = {name: F.lit(values.tolist()) for name, values in common._asdict().items()}
+    current, superseded = blocks.withColumns(start | {"log_determinant": F.lit(np.inf)}), []
     for _ in range(settings.max_steps):
-        bands = current.mapInArrow(_banded_moments, "group long, log_determinant double, band long, sums array<double>")
-        totals = bands.groupBy("group", "log_determinant", "band").agg(
-            F.array(*(F.sum(F.col("sums")[i]) for i in range(len(_upper(len(center) + 1)[0])))).alias("sums")
-        )
+        bands = current.mapInArrow(_banded_moments, _BAND).groupBy("group", "log_determinant", "band").agg(sums)
+        stepped = bands.groupBy("group").applyInArrow(lambda own: _estimate(own, common, settings), _ESTIMATE)
         progress = Observation()
-        stepped = totals.groupBy("group").applyInArrow(lambda table: estimate(table), f"group long, {_ESTIMATE}")
-        stepped = materialize(stepped.observe(progress, F.max("change").alias("change")))
-        release(*filter(None, [estimates]))
-        estimates = stepped
+        estimates = materialize(stepped.observe(progress, F.max("change").alias("change")))
+        release(*superseded)
         if (progress.get["change"] or 0) < settings.tolerance:
             break
-        current = look_up(blocks, estimates, ["group"], "inner")
+        current, superseded = look_up(blocks, estimates, ["group"], "inner"), [estimates]
     return estimates
 
 
-def _upper(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.triu_indices(size)
-
-
 def _banded_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block and band of distance, the upper triangle of the summed products of ``(1, *vector)``."""
     for batch in batches:
-        for row in range(len(batch)):
-            center, precision, flat = (batch[x][row].values.to_numpy() for x in ("center", "precision", "vectors"))
+        for block in batch.to_struct_array():
+            center, precision, flat = (block[name].values.to_numpy() for name in ("center", "precision", "vectors"))
             vectors = flat.reshape(-1, len(center))
             offsets = vectors - center
             distances = (offsets @ precision.reshape(len(center), -1) * offsets).sum(axis=1)
@@ -125,30 +122,31 @@ def _banded_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             bands = np.minimum(doublings * _BANDS_PER_DOUBLING, _BANDS - 1).astype(np.int64)
             padded, present = np.column_stack([np.ones(len(vectors)), vectors]), np.unique(bands)
             moments = np.array([padded[bands == band].T @ padded[bands == band] for band in present])
-            labels = {name: pa.repeat(batch[name][row], len(present)) for name in ("group", "log_determinant")}
-            yield pa.record_batch(labels | {"band": present, "sums": to_lists(moments[:, *_upper(len(center) + 1)])})
+            sums = to_lists(moments[:, *np.triu_indices(len(center) + 1)])
+            labels = {name: pa.repeat(block[name], len(present)) for name in ("group", "log_determinant")}
+            yield pa.record_batch(labels | {"band": present, "sums": sums})
 
 
-def _estimate(
-    prior_center: np.ndarray, prior_covariance: np.ndarray, prior_weight: float, settings: Concentration, bands: pa.Table
-) -> pa.Table:
+def _estimate(bands: pa.Table, common: _Estimate, settings: Concentration) -> pa.Table:
     """A group's next estimate from its nearest bands; the band on the edge counts in part."""
-    sums, size = to_matrix(bands.sort_by("band")["sums"]), len(prior_center)
+    sums, size = to_matrix(bands.sort_by("band")["sums"]), len(common.center)
     counts = sums[:, 0]
     kept = settings.support * counts.sum()
     shares = ((kept - (np.cumsum(counts) - counts)) / counts).clip(0, 1)
-    moments = np.zeros((size + 1, size + 1))
-    moments[_upper(size + 1)] = moments.T[_upper(size + 1)] = shares @ sums / kept
+    moments, upper = np.zeros((size + 1, size + 1)), np.triu_indices(size + 1)
+    moments[upper] = moments.T[upper] = shares @ sums / kept
     center = moments[0, 1:]
     covariance = (moments[1:, 1:] - np.outer(center, center)) * _consistency(settings.support, size)
-    trust = kept / (kept + prior_weight)
-    covariance = trust * covariance + (1 - trust) * prior_covariance + settings.ridge * np.eye(size)
-    log_determinant = np.linalg.slogdet(covariance)[1]
+    own = _Estimate(center, np.linalg.inv(covariance + settings.ridge * np.eye(size)).ravel())
+
+    trust = 1 / (1 + (settings.trusted_size / counts.sum()) ** 2)
+    center, precision = (trust * ours + (1 - trust) * theirs for ours, theirs in zip(own, common))
+    log_determinant = -np.linalg.slogdet(precision.reshape(size, size))[1]
     return pa.table(
         {
             "group": bands["group"][:1],
-            "center": [trust * center + (1 - trust) * prior_center],
-            "precision": [np.linalg.inv(covariance).ravel()],
+            "center": [center],
+            "precision": [precision],
             "log_determinant": [log_determinant],
             "change": [abs(log_determinant - bands["log_determinant"][0].as_py())],
         }
