@@ -5,11 +5,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``
 for an empty one.
 """
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.run import JobRun
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.latent_space import fit_latent_space
 from shelfrank.llm.mixing import mix_sources
@@ -17,6 +20,8 @@ from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.quality_classifier import score_quality
 from shelfrank.llm.quality_rules import judge_quality
 from shelfrank.llm.queries import OTHER_SOURCE_WEIGHT, SOURCE_WEIGHTS, quality_model, read_table
+from shelfrank.session import build_session
+from shelfrank.sources.tables import table_path
 from shelfrank.storage.scratch import materialize, release
 
 
@@ -68,6 +73,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, keeping each stage as a table under ``output``. A rerun goes on after the last finished one."""
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    folder, docs = JobRun(spark, output, "corpus_pipeline", inputs), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = folder.table(name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def _filtered(docs: DataFrame, inputs: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``keep`` leaves. They travel as one struct, so no output of it replaces a column."""
     return keep(docs.select(*inputs, F.struct("*").alias("document"))).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of the Parquet tables")
+    parser.add_argument("output", help="the folder to write to")
+    arguments = parser.parse_args()
+    run_into(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
