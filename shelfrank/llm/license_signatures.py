@@ -47,50 +47,50 @@ curl                spdx    spdx license identifier curl
 """
 
 _LICENSE_WORDING = """
-mit                 hereby          permission is hereby granted free of charge to any person obtaining a copy
-mit                 substantial     shall be included in all copies or substantial portions of the software
-bsl-1.0             hereby          hereby granted free of charge to any person or organization obtaining a copy
-ofl-1.1             font            neither the font software nor any of its individual components
-json                evil            the software shall be used for good not evil
-ncsa                restriction     to deal with the software without restriction
-isc                 fee             distribute this software for any purpose with or without fee is hereby granted
-hpnd                fee             this software and its documentation for any purpose and without fee is hereby granted
-postgresql          fee             for any purpose without fee and without a written agreement is hereby granted
-bsd-4-clause        mentioning      all advertising materials mentioning features or use of this software
-bsd-3-clause        endorse         may (not )?be used to endorse or promote products derived from this software
-bsd                 redistribution  redistribution and use in source and binary forms with or without modification
-bsd                 redistributions redistributions of source code must retain the above copyright notice
-zlib                misrepresented  the origin of this software must not be misrepresented
-zlib                plainly         altered source versions must be plainly marked as such
-unlicense           unencumbered    this is free and unencumbered software released into the public domain
-apache-2.0          compliance      you may not use this file except in compliance with the license
-apache-2.0          asf             licensed to the apache software foundation asf under one or more
-apache-1.1          apache          includes software developed by the apache software foundation
-openssl             openssl         includes software developed by the openssl project
-php-3.01            php             this product includes php software freely available from
-mpl-2.0             mozilla         this source code form is subject to the terms of the mozilla public license v 2 0
-mpl-2.0             mpl             if a copy of the mpl was not distributed with this file
-epl-2.0             eclipse         made available under the terms of the eclipse public license V2 0
-epl-1.0             eclipse         made available under the terms of the eclipse public license V1 0
-agpl-3.0-or-later   affero          affero general public license as published by the free software foundation either V3
-lgpl-3.0-or-later   lesser          lesser general public license as published by the free software foundation either V3
-lgpl-2.1-or-later   lesser          lesser general public license as published by the free software foundation either V2 1
-lgpl-2.0-or-later   foundation      library general public license as published by the free software foundation either V2
-gpl-3.0-or-later    foundation      general public license as published by the free software foundation either V3
-gpl-2.0-or-later    foundation      general public license as published by the free software foundation either V2
-gpl-3.0             foundation      gnu general public license as published by the free software foundation V3
-gpl-2.0             foundation      gnu general public license as published by the free software foundation V2
-gfdl                invariant       with no invariant sections (with )?no front cover texts
-fsfap               royalty         are permitted in any medium without royalty provided the copyright notice
-artistic-1.0-perl   perl            under the same terms as (the )?perl (5 )?(programming language system )?itself
-ruby                ruby            under the same (terms|license) as ruby( itself)?
-beerware            stuff           and you think this stuff is worth it you can buy me a beer
-blessing            blessing        in place of a legal notice here is a blessing
-cc0-1.0             waived          (has|have) waived all copyright and related or neighbou?ring rights
-cc-pdm-1.0          restrictions    is free of known copyright restrictions
-ms-pl               governs         this license governs use of the accompanying software
-cc-by               unrestricted    permits unrestricted use distribution and reproduction in any medium provided
-cc-by-nc            reproduction    permits (unrestricted )?non ?commercial use distribution and reproduction in any medium
+mit               hereby         permission is hereby granted free of charge to any person obtaining a copy
+mit               substantial    shall be included in all copies or substantial portions of the software
+bsl-1.0           hereby         hereby granted free of charge to any person or organization obtaining a copy
+ofl-1.1           font           neither the font software nor any of its individual components
+json              evil           the software shall be used for good not evil
+ncsa              restriction    to deal with the software without restriction
+isc               fee            distribute this software for any purpose with or without fee is hereby granted
+hpnd              fee            its documentation for any purpose and without fee is hereby granted
+postgresql        fee            for any purpose without fee and without a written agreement is hereby granted
+bsd-4-clause      mentioning     all advertising materials mentioning features or use of this software
+bsd-3-clause      endorse        may (not )?be used to endorse or promote products derived from this software
+bsd               redistribution redistribution and use in source and binary forms with or without modification
+bsd               redistributions redistributions of source code must retain the above copyright notice
+zlib              misrepresented the origin of this software must not be misrepresented
+zlib              plainly        altered source versions must be plainly marked as such
+unlicense         unencumbered   this is free and unencumbered software released into the public domain
+apache-2.0        compliance     you may not use this file except in compliance with the license
+apache-2.0        asf            licensed to the apache software foundation asf under one or more
+apache-1.1        apache         includes software developed by the apache software foundation
+openssl           openssl        includes software developed by the openssl project
+php-3.01          php            this product includes php software freely available from
+mpl-2.0           mozilla        this source code form is subject to the terms of the mozilla public license v 2 0
+mpl-2.0           mpl            if a copy of the mpl was not distributed with this file
+epl-2.0           eclipse        made available under the terms of the eclipse public license V2 0
+epl-1.0           eclipse        made available under the terms of the eclipse public license V1 0
+agpl-3.0-or-later affero         affero general public license as published by the free software foundation either V3
+lgpl-3.0-or-later lesser         lesser general public license as published by the free software foundation either V3
+lgpl-2.1-or-later lesser         lesser general public license as published by the free software foundation either V2 1
+lgpl-2.0-or-later foundation     library general public license as published by the free software foundation either V2
+gpl-3.0-or-later  foundation     general public license as published by the free software foundation either V3
+gpl-2.0-or-later  foundation     general public license as published by the free software foundation either V2
+gpl-3.0           foundation     gnu general public license as published by the free software foundation V3
+gpl-2.0           foundation     gnu general public license as published by the free software foundation V2
+gfdl              invariant      with no invariant sections (with )?no front cover texts
+fsfap             royalty        are permitted in any medium without royalty provided the copyright notice
+artistic-1.0-perl perl           under the same terms as (the )?perl (5 )?(programming language system )?itself
+ruby              ruby           under the same (terms|license) as ruby( itself)?
+beerware          stuff          and you think this stuff is worth it you can buy me a beer
+blessing          blessing       in place of a legal notice here is a blessing
+cc0-1.0           waived         (has|have) waived all copyright and related or neighbou?ring rights
+cc-pdm-1.0        restrictions   is free of known copyright restrictions
+ms-pl             governs        this license governs use of the accompanying software
+cc-by             unrestricted   permits unrestricted use distribution and reproduction in any medium provided
+cc-by-nc          reproduction   permits (unrestricted )?non ?commercial use distribution and reproduction in any medium
 """
 
 _ADDRESSES = """
@@ -222,7 +222,8 @@ all-rights-reserved reservados      todos os direitos (são )?reservados
 all-rights-reserved riservati       tutti i diritti (sono )?riservati
 all-rights-reserved voorbehouden    alle rechten voorbehouden
 proprietary         proprietary     proprietary and confidential|confidential and proprietary
-proprietary         prohibited      unauthori[sz]ed (copying|reproduction|use|distribution) (_ ){0,8}is (strictly )?prohibited
+proprietary         prohibited      unauthori[sz]ed (use|distribution) (_ ){0,8}is (strictly )?prohibited
+proprietary         prohibited      unauthori[sz]ed (copying|reproduction) (_ ){0,8}is (strictly )?prohibited
 proprietary         reproduced      no part of this _ may be reproduced
 proprietary         rewritten       may not be published broadcast rewritten or redistributed
 proprietary         nachdruck       nachdruck (auch auszugsweise )?(verboten|nur mit (_ )?genehmigung)
