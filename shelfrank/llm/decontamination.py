@@ -116,7 +116,7 @@ class _Search:
             key = passages.texts[own], self._passages.texts[other], start // (2 * half)
             alignments[key] = max(alignments.get(key, (0, 0)), (cosine, start))
         best = [Match()] * len(texts)
-        for (text, item, _), (cosine, start) in sorted(alignments.items()):
+        for (text, item, _), (cosine, start) in sorted(alignments.items(), key=lambda x: (x[0][:2], -x[1][0])):
             if best[text].overlap < 1:
                 match = self._check(_hashes_of(words, text), item, start)
                 if match.contaminated and match.overlap > best[text].overlap:

@@ -32,6 +32,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in [*_RAW_TEXT, *_EMBEDDED]}
+_WORD = re.compile(r"[a-z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -44,9 +45,17 @@ class Element:
     parent: "Element | None"
     blocks: int = 0
     length: int = 0
+    has_twin: bool = False
+    """Whether a sibling is the same ``step``: the same tag with the same words in its class."""
 
+    def __post_init__(self):
+        self.step = (self.tag, *self.words_in("class"))
 
-@dataclass
+    def words_in(self, *attributes: str) -> list[str]:
+        return _WORD.findall(" ".join(self.attributes.get(name, "") for name in attributes))
+
+
+@dataclass(eq=False)
 class Block:
     text: str
     linked_length: int
@@ -59,6 +68,7 @@ class Page:
 
     elements: list[Element] = field(default_factory=lambda: [Element("body", {}, None)])
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 def read_page(markup: str) -> Page:
@@ -74,6 +84,8 @@ def read_page(markup: str) -> Page:
         if tag in _ENDS:
             if not closing and tag not in unclosed and not attributes.endswith("/"):
                 if end := _ENDS[tag].search(markup, position):
+                    if tag == "title":
+                        reader.page.title = " ".join(_decoded(markup[position : end.start()]).split())
                     position = end.end()
                 elif tag in ("script", "style"):
                     position = len(markup)
@@ -91,24 +103,26 @@ def read_page(markup: str) -> Page:
     return reader.finish()
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 class _Reader:
     def __init__(self):
         self.in_link = False
-        self._page = Page()
-        self._current = self._page.elements[0]
+        self.page = Page()
+        self._current = self.page.elements[0]
         self._open_tags = Counter()
         self._parts, self._linked_length = [], 0
 
     def add_text(self, text: str) -> None:
-        if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-        if text:
+        if text := _decoded(text):
             self._parts.append(text)
             self._linked_length += len(text.strip()) * self.in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self._page.blocks.append(Block(text, min(self._linked_length, len(text)), self._current))
+            self.page.blocks.append(Block(text, min(self._linked_length, len(text)), self._current))
             self._current.blocks += 1
             self._current.length += len(text)
         self._parts, self._linked_length = [], 0
@@ -118,7 +132,7 @@ class _Reader:
             self._pop()
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         self._current = Element(tag, values, self._current)
-        self._page.elements.append(self._current)
+        self.page.elements.append(self._current)
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -130,10 +144,12 @@ class _Reader:
 
     def finish(self) -> Page:
         self.end_block()
-        for element in reversed(self._page.elements[1:]):
+        steps = Counter((element.parent, element.step) for element in self.page.elements)
+        for element in reversed(self.page.elements[1:]):
+            element.has_twin = steps[element.parent, element.step] > 1
             element.parent.blocks += element.blocks
             element.parent.length += element.length
-        return self._page
+        return self.page
 
     def _pop(self) -> None:
         self._open_tags[self._current.tag] -= 1

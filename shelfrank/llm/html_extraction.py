@@ -8,7 +8,7 @@ lists and short lines pass the threshold with it.
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -28,10 +28,10 @@ FURNITURE_NAMES = frozenset(
 # Elements that structure a text without starting another part of the page.
 _TEXT_STRUCTURE = HEADINGS | frozenset("blockquote dd dl dt figure hgroup li ol p pre ul".split())
 _PUNCTUATION = ".,;:!?。，、！？"
-# How many times text counts where it stands together with the page's headline.
-_HEADLINE_WEIGHT = 4
+# How many times text counts right after the page's headline, and over how many characters that fades.
+_HEADLINE_WEIGHT = 5
+_HEADLINE_REACH = 250
 _SMOOTHED_LEVELS = 3
-_NAME = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -71,31 +71,50 @@ def main_text(markup: str, ratios: PathRatios = PathRatios()) -> str:
     page = read_page(markup)
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
-    paths = [path for path in _tag_paths(page, blocks) if not _is_link_list(path, ratios)]
-    headline = next((path.scope for path in paths if path.blocks[0].element.tag == "h1"), None)
-    titled = _below(page, {headline} - {page.elements[0]})
-    fused = [_fused_score(path, _HEADLINE_WEIGHT if path.scope in titled else 1) for path in paths]
+    headline = _headline(page, blocks)
+    paths = [path for path in _tag_paths(page, blocks) if headline in path.blocks or not _is_link_list(path, ratios)]
+    if not paths:
+        return ""
+    weights = _nearness(blocks, headline)
+    fused = [_fused_score(path, weights.get(path.blocks[0], 1.0)) for path in paths]
     smoothed = _smooth(page, paths, fused, ratios.spread)
-    least = ratios.threshold * max(smoothed, default=0)
-    chosen = {id(block) for path, score in zip(paths, smoothed) if score >= least for block in path.blocks}
-    # In page order, a heading shares the fate of the block that it introduces.
-    for block, following in zip(blocks[-2::-1], blocks[::-1]):
-        if block.element.tag in HEADINGS and following.element.tag != "h1" and id(following) in chosen:
-            chosen.add(id(block))
-    return "\n".join(block.text for block in blocks if id(block) in chosen)
+    least = ratios.threshold * max(smoothed)
+    chosen = {block for path, score in zip(paths, smoothed) if score >= least for block in path.blocks}
+
+    # In page order, a heading stays if it introduces chosen text and goes if none follows it.
+    lines, introduces = [], False
+    for block in reversed(blocks):
+        is_heading, is_headline = block.element.tag in HEADINGS, block is headline
+        stays = is_heading and introduces or block in chosen and (not is_heading or is_headline or bool(lines))
+        lines += [block.text] * stays
+        introduces = stays and not is_headline
+    return "\n".join(reversed(lines))
+
+
+def _headline(page: Page, blocks: list[Block]) -> Block | None:
+    """The longest heading that the page's title quotes, or else the first of the highest rank."""
+    headings = (block for block in blocks if block.element.tag in ("h1", "h2"))
+    return min(headings, key=lambda x: (-len(x.text) * (x.text in page.title), x.element.tag), default=None)
+
+
+def _nearness(blocks: list[Block], headline: Block | None) -> dict[Block, float]:
+    """How many times the text of a path counts if it starts with a block, by the text since the headline."""
+    weights, passed = {}, 0
+    for block in blocks[blocks.index(headline) :] if headline else ():
+        weights[block] = 1 + (_HEADLINE_WEIGHT - 1) * math.exp(-passed / _HEADLINE_REACH)
+        passed += 0 if block is headline else len(block.text) - block.linked_length
+    return weights
 
 
 def _tag_paths(page: Page, blocks: list[Block]) -> list[_Path]:
     """Group blocks by path. Containers of several blocks are told apart by position, other steps by name."""
     body = page.elements[0]
-    steps = {element: (element.tag, *_NAME.findall(element.attributes.get("class", ""))) for element in page.elements}
-    repeats = Counter((element.parent, step) for element, step in steps.items())
     numbers, path_of, scopes = {}, {body: body}, {body: body}
     for element in page.elements[1:]:
-        above, step = scopes[element.parent], steps[element]
+        above, step = scopes[element.parent], element.step
         contains = element.tag in ("article", "main") or element.blocks > 1 and element.tag not in _TEXT_STRUCTURE
         # Sections and like-named siblings are instalments of one text, and so is all inside an article.
-        instalment = repeats[element.parent, step] > 1 and (len(step) > 1 or element.tag == "section")
+        instalment = element.has_twin and (len(step) > 1 or element.tag == "section")
         continues = above.tag == "article" or instalment and above is not body
         scopes[element] = element if contains and not continues else above
         path_of[element] = element if contains else numbers.setdefault((path_of[element.parent], step), len(numbers))
@@ -106,7 +125,7 @@ def _tag_paths(page: Page, blocks: list[Block]) -> list[_Path]:
 
 
 def _is_link_list(path: _Path, ratios: PathRatios) -> bool:
-    linked = sum(block.linked_length for block in path.blocks if block.element.tag != "h1")
+    linked = sum(block.linked_length for block in path.blocks)
     return linked > ratios.max_link_share * sum(len(block.text) for block in path.blocks)
 
 
@@ -122,6 +141,7 @@ def _smooth(page: Page, paths: list[_Path], scores: list[float], spread: float)
     """Each path's sum of all scores, weighed by a Gaussian of the levels climbed from their scope to reach it.
 
     A score is laid down in portions on the ancestors of its scope, and every path gathers what lies above it.
+    A box set into the text counts as one level away from it.
     """
     kernel = [math.exp(-0.5 * (level / spread) ** 2) for level in range(_SMOOTHED_LEVELS)] + [0.0]
     gathered = defaultdict(float)
@@ -132,7 +152,24 @@ def _smooth(page: Page, paths: list[_Path], scores: list[float], spread: float)
             element = element.parent or element
     for element in page.elements[1:]:
         gathered[element] += gathered[element.parent]
-    return [gathered[path.scope] for path in paths]
+    boxed = _boxes(page, paths[scores.index(max(scores))].blocks[0].element)
+    shares = [kernel[path.blocks[0].element in boxed] for path in paths]
+    return [own + (gathered[path.scope] - own) * share for path, own, share in zip(paths, scores, shares)]
+
+
+def _boxes(page: Page, best: Element) -> set[Element]:
+    """The prose in wrappers of a single block, like adverts, and in repeated records, like comments.
+
+    Where the best path itself runs through such elements, their siblings are the text's own parts.
+    """
+    boxes = {x for x in page.elements if x.tag in ("div", "article") and (x.blocks == 1 or x.has_twin)}
+    made_of_boxes = set()
+    while best:
+        if best in boxes:
+            made_of_boxes.add(best.parent)
+        best = best.parent
+    inside = _below(page, {box for box in boxes if box.parent not in made_of_boxes})
+    return {element for element in inside if element.tag not in ("h1", "pre", "blockquote", "td", "th")}
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -148,13 +185,11 @@ def _furniture(page: Page) -> set[Element]:
     in_article = _below(page, {element for element in page.elements if element.tag == "article"})
     marked = set()
     for element in page.elements[1:]:
-        value = element.attributes.get
-        names = FURNITURE_NAMES.intersection(_NAME.findall(f"{value('class')} {value('id')} {value('role')}"))
-        names |= FURNITURE_TAGS & {element.tag}
+        names = FURNITURE_NAMES.intersection(element.words_in("class", "id", "role")) | FURNITURE_TAGS & {element.tag}
         if element in landmarks:
             wraps_page = 2 * element.length > page.elements[0].length and element.tag != "header"
             names = () if wraps_page or element in in_article else names
-        if names or "hidden" in element.attributes or _HIDDEN.search(value("style", "")):
+        if names or "hidden" in element.attributes or _HIDDEN.search(element.attributes.get("style", "")):
             marked.add(element)
     return _below(page, marked)
 

@@ -41,13 +41,21 @@ LAYOUTS = {
         {"<br><br>".join(PARAGRAPHS)}<tr><td>{prose(10, 15)}</table>""",
     "wrapped paragraphs": f"""<div>{prose(9, 9)}</div><div><h1>{TITLE}</h1>
         {"".join(f"<div><p>{text}</p></div>" for text in PARAGRAPHS)}</div>""",
+    "comments and an advert inside": f"""<article><h1>{TITLE}</h1><div class="k">{prose(9, 20)}</div>{BODY}
+        <h3>Readers</h3><div class="t">{comments("z")}</div></article>""",
+    "more comments than text": f"""<div><h2>{TITLE}</h2><div class="i">{BODY}</div>
+        <div class="t">{"".join(f"<div>{prose(n, 40)}</div>" for n in range(9))}</div></div>""",
+    "flat": f"<div>{prose(9, 30)}</div><h1>{TITLE}</h1>{BODY}<div>{prose(10, 20)}</div>",
+    "paragraphs of many classes": f"""<div><h1>{TITLE}</h1>
+        {"".join(f"<div class={name}>{text}</div>" for name, text in zip("abcd", PARAGRAPHS))}</div><div>End</div>""",
+    "site name above the headline": f"<div><h1>Site</h1><p>{prose(9, 25)}</div><div><h2>{TITLE}</h2>{BODY}</div>",
     "page in a form": f"<form><div class=menu>{prose(9, 9)}</div><div><h1>{TITLE}</h1>{BODY}</div></form>",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
+    assert main_text(f"<html><head><title>{TITLE} | Site</title></head><body>{LAYOUTS[layout]}</body>") == ARTICLE
 
 
 def test_short_parts_of_an_article_pass_with_it():
