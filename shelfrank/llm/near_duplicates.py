@@ -8,6 +8,8 @@
 4. ``set_links`` compares the full sets in each group and merges the links into components.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from shelfrank.llm.batches import annotate, text_of, unused_name
 from shelfrank.llm.minhash import MinHash, table_keys
 from shelfrank.llm.set_links import linked_components
+from shelfrank.llm.sieve import might_be_among
 from shelfrank.operators.lookup import look_up
-from shelfrank.storage.scratch import materialize, release
+from shelfrank.storage.scratch import materialize, materialize_counted, release
 
 CROWDED_BUCKET = 100
 
@@ -53,18 +56,21 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """``docs`` with exactly one row of each group of near copies, that with the lowest id.
 
-    Of repeated rows, too, only one stays. Texts without words belong to no group, so they all stay.
+    Of repeated rows, too, only one stays. Texts without words belong to no group, so they all stay. The texts are
+    read again, and hardly any are shuffled but those that go.
     """
     grouping, key, stays = _group(docs, minhash), unused_name(docs, "row_key"), unused_name(docs, "stays")
     grouped = look_up(grouping.rows, grouping.firsts, ["digest"], "inner")
     verdicts = grouped.groupBy(F.col("row_key").alias(key), F.expr("row_key = first").alias(stays)).count()
-    exceptions = materialize(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    exceptions, count = materialize_counted(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    keyed, suspect = docs.withColumn(key, _row_key()), might_be_among(F.col(key), exceptions, count)
+    row_keys = grouping.rows.select(F.col("row_key").alias(key))
+    marked = look_up(keyed.where(suspect), exceptions, [key], sample_from=row_keys)
     release(grouping.rows, grouping.firsts)
-    marked = look_up(docs.withColumn(key, _row_key()), exceptions, [key])
     kept = marked.where(F.isnull(stays))
     if not exceptions.where(F.col(stays)).isEmpty():
         kept = kept.union(marked.where(F.col(stays)).dropDuplicates([key]))
-    return kept.drop(key, stays)
+    return keyed.where(~suspect).drop(key).union(kept.drop(key, stays))
 
 
 def _row_key() -> Column:
@@ -85,8 +91,9 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
     buckets = _table_buckets(nodes)
     sets = _candidate_sets(texts, nodes, buckets, minhash)
     roomy = buckets.where("not crowded").select("group", "node")
-    regrouped = _rare_shingle_groups(sets.where("crowded"), minhash.percent)
-    components = linked_components(roomy.union(regrouped).distinct(), sets, minhash.percent)
+    with _shared_keys(sets.where("crowded").select("node", "n_shingles", F.col("shingles").alias("keys"))) as shingles:
+        members = roomy.union(_rare_shingle_groups(shingles, minhash.percent)).distinct()
+        components = linked_components(members, sets, minhash.percent)
 
     linked = components.join(nodes.withColumnRenamed("node", "member"), "member", "right")
     linked = materialize(
@@ -102,27 +109,32 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
 
 def _table_buckets(nodes: DataFrame) -> DataFrame:
     """The ``group`` of each bucket that a ``node`` shares with another, and whether it is ``crowded``."""
-    shared = _shared_keys(nodes.select("node", F.col("collections").alias("keys")))
-    paired = materialize(shared.groupBy("node").agg(F.collect_list("key").alias("shared")).where("size(shared) > 1"))
-    met = _shared_keys(paired.select("node", table_keys(F.col("shared")).alias("keys")))
-    buckets = materialize(met.select("group", "node", (F.col("size") > CROWDED_BUCKET).alias("crowded")).distinct())
+    with _shared_keys(nodes.select("node", F.col("collections").alias("keys"))) as shared:
+        paired = shared.groupBy("node").agg(F.collect_list("key").alias("shared"))
+        paired = materialize(paired.where("size(shared) > 1"))
+    with _shared_keys(paired.select("node", table_keys(F.col("shared")).alias("keys"))) as met:
+        buckets = materialize(met.select("group", "node", (F.col("size") > CROWDED_BUCKET).alias("crowded")).distinct())
     release(paired)
     return buckets
 
 
-def _shared_keys(keyed: DataFrame) -> DataFrame:
+@contextmanager
+def _shared_keys(keyed: DataFrame) -> Iterator[DataFrame]:
     """A row for each of a node's ``keys`` that others have too, with their number and the lowest of them."""
     postings = keyed.select("*", F.explode("keys").alias("key")).drop("keys")
     shared = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("group"))
     # A join with a written table is one that adaptive execution can split where a key is hot.
-    return postings.join(materialize(shared.where("size > 1")), "key")
+    shared = materialize(shared.where("size > 1"))
+    yield postings.join(shared, "key")
+    release(shared)
 
 
 def _candidate_sets(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The full shingle sets of the nodes in shared buckets. Those of all other texts are never stored."""
+    """The full shingle sets of the nodes in shared buckets. Other texts are neither stored nor shuffled."""
     wanted = buckets.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    wanted = materialize(wanted.join(nodes.select("node", "row_key", "n_shingles"), "node"))
-    found = look_up(texts, wanted, ["row_key"], "inner").drop("row_key").distinct()
+    wanted, count = materialize_counted(wanted.join(nodes.select("node", "row_key", "n_shingles"), "node"))
+    sifted = texts.where(might_be_among(F.col("row_key"), wanted, count))
+    found = sifted.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key")
     sets = annotate(
         found, [text_of()], "shingles array<long>", lambda: lambda x: {"shingles": minhash.shingle_sets(x["text"])}
     )
@@ -131,12 +143,11 @@ def _candidate_sets(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, minh
     return sets
 
 
-def _rare_shingle_groups(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingle_groups(shared: DataFrame, percent: int) -> DataFrame:
     """Groups in which any two similar sets meet, by prefix filtering.
 
     With shingles ordered from common to rare, the last one that two similar sets share comes after at least
     ``percent`` of either set. So only shingles from that place on need to bring their holders together.
     """
-    shared = _shared_keys(sets.select("node", "n_shingles", F.col("shingles").alias("keys")))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key")).cast("long")
     return shared.withColumn("place", place).where(f"100 * place >= {percent} * n_shingles").select("group", "node")
