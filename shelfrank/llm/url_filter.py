@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import annotate, text_of
 from shelfrank.llm.digest_array import MAX_BYTES, DigestArray, MappedDigests, build_digest_array
+from shelfrank.storage.scratch import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# Appended to a host, this makes a key that says that the host has rules with a path. No URL gives such a key.
+_HAS_PATHS = "#"
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Rules under the key host + path. Only keys with a stored number of labels and path length are probed."""
+    """Rules under the key host + path, and the numbers of labels and the path lengths that occur in them."""
 
     digests: DigestArray
     label_counts: tuple[int, ...]
@@ -36,13 +39,12 @@ def index_rules(rules: DataFrame, max_bytes: int = MAX_BYTES) -> RuleIndex:
     usable = usable.select(host.alias("host"), path.alias("path"), "verdict")
     shapes = Observation()
     labels, lengths = F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
-    entries = (
-        usable.groupBy("host", "path")
-        .agg(F.max("verdict").alias("value"))
-        .observe(shapes, labels.alias("labels"), lengths.alias("lengths"))
-        .select(F.concat("host", "path").alias("key"), "value")
-    )
+    agreed = usable.groupBy("host", "path").agg(F.max("verdict").alias("value"))
+    agreed = materialize(agreed.observe(shapes, labels.alias("labels"), lengths.alias("lengths")))
+    markers = agreed.where("path != ''").select(F.concat("host", F.lit(_HAS_PATHS)), F.lit("")).distinct()
+    entries = agreed.select(F.concat("host", "path").alias("key"), "value").union(markers)
     digests = build_digest_array(entries, max_bytes)
+    release(agreed)
     return RuleIndex(digests, tuple(sorted(shapes.get["labels"])), tuple(sorted(shapes.get["lengths"])))
 
 
@@ -82,21 +84,29 @@ def judge_urls(
 def _longest_rule(
     index: RuleIndex, digests: MappedDigests, hosts: pa.Array, paths: pa.Array
 ) -> tuple[pa.Array, pa.Array]:
-    """The key and the verdict of the best rule for each URL, probing one shape of key at a time."""
+    """The key and the verdict of the best rule for each URL. Paths are probed only under hosts that have some."""
     hosts, paths = hosts.cast(pa.string()), paths.cast(pa.string())
-    rules = verdicts = pa.nulls(len(hosts), pa.string())
-    longest = np.zeros(len(hosts), np.int64)
+    rules, verdicts = np.full((2, len(hosts)), None)
+    longest, path_lengths = np.zeros(len(hosts), np.int64), pc.utf8_length(paths).to_numpy()
+
+    def probe(urls: np.ndarray, keys: pa.Array) -> None:
+        found, lengths = digests.get(keys), pc.utf8_length(keys).to_numpy()
+        better = found.is_valid().to_numpy(zero_copy_only=False) & (lengths >= longest[urls])
+        longest[urls[better]] = lengths[better]
+        rules[urls[better]], verdicts[urls[better]] = keys.filter(better).to_pylist(), found.filter(better).to_pylist()
+
     # Split from the right, so that a host's last labels come first.
     labels = pc.split_pattern(pc.utf8_reverse(hosts), ".", max_splits=max(index.label_counts, default=0))
     for label_count in index.label_counts:
         domains = pc.utf8_reverse(pc.binary_join(pc.list_slice(labels, 0, label_count), "."))
-        for path_length in index.path_lengths:
-            keys = pc.binary_join_element_wise(domains, pc.utf8_slice_codeunits(paths, 0, path_length), "")
-            found, lengths = digests.get(keys), pc.utf8_length(keys).to_numpy()
-            better = found.is_valid().to_numpy(zero_copy_only=False) & (lengths >= longest)
-            rules, verdicts = pc.if_else(better, keys, rules), pc.if_else(better, found, verdicts)
-            longest[better] = lengths[better]
-    return rules, verdicts
+        probe(np.arange(len(hosts)), domains)
+        urls = np.flatnonzero(digests.get(pc.binary_join_element_wise(domains, _HAS_PATHS, "")).is_valid())
+        for length in filter(None, index.path_lengths):
+            urls = urls[path_lengths[urls] >= length]
+            if len(urls):
+                starts = pc.utf8_slice_codeunits(paths.take(urls), 0, length)
+                probe(urls, pc.binary_join_element_wise(domains.take(urls), starts, ""))
+    return pa.array(rules, pa.string()), pa.array(verdicts, pa.string())
 
 
 def _lower_ascii(text: Column) -> Column:
