@@ -103,9 +103,11 @@ class _Search:
         self._space, self._evidence, self._ids = space, evidence, items["item_id"].to_pylist()
         self._words, self._answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._passages = Passages(self._words, space.analysis)
-        vectors = space.embed(self._passages)
-        vectors[self._words.counts[self._passages.texts] < evidence.min_item_words] = 0
-        self._vectors = vectors.T.copy()
+        self._vectors = space.embed(self._passages).T.copy()
+        # An item that fills only part of a document's passage cannot come as close to it.
+        lengths = self._words.counts[self._passages.texts]
+        floors = evidence.min_cosine * np.sqrt(np.minimum(lengths / (1.5 * space.analysis.half_words), 1))
+        self._floors = np.where(lengths >= evidence.min_item_words, floors, np.inf).astype(np.float32)
 
     def best_matches(self, texts: pa.Array) -> list[Match]:
         words = plain_words(texts)
@@ -128,12 +130,12 @@ class _Search:
         vectors, known = self._space.embed(passages), max(self._vectors.shape[1], 1)
         step = max(_COSINES_AT_ONCE // known, 64)
         for first in range(0, len(vectors), step):
-            cosines = (vectors[first : first + step] @ self._vectors).ravel()
-            close = np.flatnonzero(cosines >= self._evidence.min_cosine)
+            cosines = vectors[first : first + step] @ self._vectors
+            close = np.flatnonzero(cosines >= self._floors)
             own, other = first + close // known, close % known
             plain = _term_cosines(passages.terms_of(own), self._passages.terms_of(other), self._space.idf)
             kept = plain >= self._evidence.min_term_cosine
-            yield from zip(own[kept].tolist(), other[kept].tolist(), cosines[close[kept]].tolist())
+            yield from zip(own[kept].tolist(), other[kept].tolist(), cosines.take(close[kept]).tolist())
 
     def _check(self, document: np.ndarray, item: int, start: int) -> Match:
         """Compare an item with the stretch of the document in which it would begin at about ``start``."""

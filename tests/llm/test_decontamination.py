@@ -53,6 +53,13 @@ def test_a_leak_is_found_at_every_alignment_and_at_the_end_of_a_long_text(spark,
     assert find_contamination(docs, benchmark, planted[1]).where("item_id = 'q'").count() == 31
 
 
+def test_short_items_are_found_although_they_fill_a_third_of_a_passage(spark, planted):
+    items = [prose(3000 + number, 8) for number in range(100)]
+    docs = documents(spark, ((n, f"{prose(n, 30 + n)} {item} {prose(500 + n)}") for n, item in enumerate(items)))
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    assert find_contamination(docs, benchmark, planted[1]).where("item_id = doc_id").count() >= 95
+
+
 def test_words_of_one_topic_are_close_without_sharing_a_word(spark):
     draw = np.random.default_rng(0)
     topics = [[f"t{topic}w{word}" for word in range(48)] for topic in range(4)]
