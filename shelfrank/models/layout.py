@@ -40,6 +40,7 @@ class Layout:
         self._means = means
         self._limits = limits
         self._hot_members = []
+        self._number = F.col("block")
 
         # Blocks are written before they are cached, so those of a lost executor are just read again.
         spark, flagged = pairs.sparkSession, self._with_hot_flags(pairs)
@@ -49,7 +50,7 @@ class Layout:
         release(*self._hot_members)
         stored = training_session(spark).read.schema(packed.schema).parquet(self._folder.path)
         self._packed = {
-            side: self._one_block_per_task(stored.where(stored.side == side), side).persist()
+            side: self._one_block_per_task(stored.where(stored.side == side).drop("side"), side).persist()
             for side in PAIR
         }
 
@@ -111,10 +112,10 @@ class Layout:
         return F.col(FOLD) * self._plans[side].blocks + bucket(key, self._plans[side].blocks)
 
     def _one_block_per_task(self, rows: DataFrame, side: str) -> DataFrame:
-        return rows.repartitionById(len(self._means) * self._plans[side].blocks, "block")
+        return rows.repartitionById(len(self._means) * self._plans[side].blocks, self._number)
 
     def _by_block(self, rows: DataFrame, side: str) -> GroupedData:
-        return self._one_block_per_task(rows, side).groupBy("block")
+        return self._one_block_per_task(rows, side).groupBy(self._number)
 
     def _with_hot_flags(self, pairs: DataFrame) -> DataFrame:
         """The hot members are written out, so Spark broadcasts them only if they prove few."""

@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(self._location).toString()
 
