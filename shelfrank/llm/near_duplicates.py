@@ -8,8 +8,7 @@
 4. ``set_links`` compares the full sets in each group and merges the links into components.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import annotate, text_of, unused_name
 from shelfrank.llm.minhash import MinHash, table_keys
-from shelfrank.llm.set_links import linked_components
+from shelfrank.llm.set_links import linked_components, per_key
 from shelfrank.llm.sieve import might_be_among
 from shelfrank.operators.lookup import look_up
 from shelfrank.storage.scratch import materialize, materialize_counted, release
@@ -90,10 +89,9 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
     )
     buckets = _table_buckets(nodes)
     sets = _candidate_sets(texts, nodes, buckets, minhash)
-    roomy = buckets.where("not crowded").select("group", "node")
-    with _shared_keys(sets.where("crowded").select("node", "n_shingles", F.col("shingles").alias("keys"))) as shingles:
-        members = roomy.union(_rare_shingle_groups(shingles, minhash.percent)).distinct()
-        components = linked_components(members, sets, minhash.percent)
+    roomy = buckets.where("not crowded").select("group", "node", F.lit(sys.maxsize).alias("most_shared"))
+    members = roomy.union(_shingle_groups(sets.where("crowded")))
+    components = linked_components(members, sets, minhash.percent)
 
     linked = components.join(nodes.withColumnRenamed("node", "member"), "member", "right")
     linked = materialize(
@@ -101,32 +99,27 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
             F.coalesce("node", "member").alias("component"), "digest", "row_key"
         )
     )
-    lowest = materialize(linked.groupBy("component").agg(F.min("row_key").alias("first")))
+    lowest = per_key(linked, "component", F.min("row_key").alias("first"))
     firsts = materialize(linked.join(lowest, "component").select("digest", "first"))
-    release(nodes, buckets, sets, components, linked, lowest)
+    release(nodes, buckets, sets, components, linked)
     return _Grouping(rows, firsts)
 
 
 def _table_buckets(nodes: DataFrame) -> DataFrame:
     """The ``group`` of each bucket that a ``node`` shares with another, and whether it is ``crowded``."""
-    with _shared_keys(nodes.select("node", F.col("collections").alias("keys"))) as shared:
-        paired = shared.groupBy("node").agg(F.collect_list("key").alias("shared"))
-        paired = materialize(paired.where("size(shared) > 1"))
-    with _shared_keys(paired.select("node", table_keys(F.col("shared")).alias("keys"))) as met:
-        buckets = materialize(met.select("group", "node", (F.col("size") > CROWDED_BUCKET).alias("crowded")).distinct())
+    shared = _shared_keys(nodes.select("node", F.col("collections").alias("keys")))
+    paired = materialize(shared.groupBy("node").agg(F.collect_list("key").alias("shared")).where("size(shared) > 1"))
+    met = _shared_keys(paired.select("node", table_keys(F.col("shared")).alias("keys")))
+    buckets = materialize(met.select("group", "node", (F.col("size") > CROWDED_BUCKET).alias("crowded")).distinct())
     release(paired)
     return buckets
 
 
-@contextmanager
-def _shared_keys(keyed: DataFrame) -> Iterator[DataFrame]:
+def _shared_keys(keyed: DataFrame) -> DataFrame:
     """A row for each of a node's ``keys`` that others have too, with their number and the lowest of them."""
-    postings = keyed.select("*", F.explode("keys").alias("key")).drop("keys")
-    shared = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("group"))
-    # A join with a written table is one that adaptive execution can split where a key is hot.
-    shared = materialize(shared.where("size > 1"))
-    yield postings.join(shared, "key")
-    release(shared)
+    postings = keyed.select("node", F.explode("keys").alias("key"))
+    holders = per_key(postings, "key", F.count("*").alias("size"), F.min("node").alias("group"))
+    return postings.join(holders.where("size > 1"), "key")
 
 
 def _candidate_sets(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -143,11 +136,12 @@ def _candidate_sets(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, minh
     return sets
 
 
-def _rare_shingle_groups(shared: DataFrame, percent: int) -> DataFrame:
-    """Groups in which any two similar sets meet, by prefix filtering.
+def _shingle_groups(sets: DataFrame) -> DataFrame:
+    """The holders of each shingle as a group, with what each can share if this is the rarest one it shares.
 
-    With shingles ordered from common to rare, the last one that two similar sets share comes after at least
-    ``percent`` of either set. So only shingles from that place on need to bring their holders together.
+    That is the shingle's place in the set, ordered from common to rare. The places of common shingles are too low
+    for a link, so in effect only the rarest ones bring their holders together, which is prefix filtering.
     """
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key")).cast("long")
-    return shared.withColumn("place", place).where(f"100 * place >= {percent} * n_shingles").select("group", "node")
+    shared = _shared_keys(sets.select("node", F.col("shingles").alias("keys")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key"))
+    return shared.select("group", "node", place.alias("most_shared"))

@@ -24,29 +24,52 @@ _MATRIX_CELLS = 1 << 22
 def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Give each ``member`` a ``node`` that it shares with exactly those it is linked to by some chain.
 
-    ``members`` has distinct rows of ``group`` and ``node``, ``sets`` has each node's ``n_shingles`` and
-    ``shingles``. Two nodes of a group are linked if they have ``percent`` of their union in common.
+    ``members`` has rows of ``group``, ``node`` and a bound on the ``most_shared`` shingles with any node that it
+    must meet in that group. ``sets`` has each node's ``n_shingles`` and ``shingles``. Two nodes of a group are
+    linked if they have ``percent`` of their union in common.
 
     First each block is compared within itself and with a few anchors, which connects a flood of near copies
     in linear time. Only members that this leaves outside their group's largest component meet all the others.
     """
-    load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)), F.lit(0.25))
-    loaded = materialize(members.join(sets.select("node", load.alias("load")), "node"))
-    sizes = loaded.groupBy("group").agg(F.ceil(F.sum("load")).cast("int").alias("blocks"), F.count("*").alias("size"))
-    sizes = materialize(sizes.where("size > 1").drop("size"))
-    dealt = loaded.join(sizes, "group")
+    dealt = _dealt(members, sets, percent)
     is_anchor = bucket("node", F.col("blocks") * _ANCHOR_SPACING) == 0
     tiles = F.when(is_anchor, _up_to("blocks")).otherwise(F.array(bucket("node", F.col("blocks"))))
     nodes = sets.select(F.col("node").alias("member"), "node")
     components = merge_linked(nodes, _links_in_tiles(dealt, tiles, sets, percent))
-    if not sizes.where("blocks > 1").isEmpty():
+    if not dealt.where("blocks > 1").isEmpty():
         rough = components
         components = _link_outsiders(dealt.where("blocks > 1"), rough, sets, percent)
         release(rough)
-    release(loaded, sizes)
+    release(dealt)
     return components
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Grouped inside a struct, so that a join shuffles the result anew and may then split a hot key."""
+    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
+
+
+def _dealt(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that could have a link in their group, with their ``load`` and the group's number of ``blocks``.
+
+    What a set can share limits the size of its partners (Xiao et al., 2008). The smaller set of a linked pair can
+    reach its own size, so a member that cannot reach the smallest such set of its group has no link there.
+    """
+    size, shared = F.col("n_shingles"), F.least("most_shared", "n_shingles")
+    bounds = members.groupBy("group", "node").agg(F.max("most_shared").alias("most_shared"))
+    sized = bounds.join(sets.select("node", size), "node").where(100 * shared >= percent * size)
+    reach = (100 + percent) * shared / percent - size
+    loaded = materialize(sized.select("group", "node", size, reach.alias("reach")))
+    load = F.least(F.greatest(size / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)), F.lit(0.25))
+    smallest = F.min(F.when(F.col("reach") >= size, size)).alias("smallest")
+    blocks = F.ceil(F.sum(load)).cast("int").alias("blocks")
+    groups = per_key(loaded, "group", blocks, smallest, F.count("*").alias("n"))
+    viable = loaded.join(groups.where("n > 1"), "group").where("reach >= smallest")
+    dealt = materialize(viable.select("group", "node", load.alias("load"), "blocks"))
+    release(loaded)
+    return dealt
+
+
 def _link_outsiders(dealt: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Let every block of a group's outsiders meet every block of the whole group."""
     labels = components.select(F.col("member").alias("node"), F.col("node").alias("component"))
