@@ -230,7 +230,7 @@ def test_many_tasks_copy_a_catalogue_that_lies_in_one_partition(model, monkeypat
     assert copiers["item_id"] >= 6 and copiers["user_id"] >= 6
 
 
-def test_a_user_who_has_nearly_everything_meets_more_panels(model, split):
+def test_a_user_who_has_nearly_everything_meets_more_panels(model, split, pieces):
     sampled = {row.user_id: row.auc for row in auc.sampled_user_auc(model, split, negatives=15).collect()}
     exact = {user: brute_force.auc(*scores) for user, scores in model_classes().items() if all(scores)}
     assert sampled.keys() == exact.keys() and sampled[1] == pytest.approx(exact[1])
@@ -244,3 +244,8 @@ def test_a_crowd_of_equal_users_gets_its_lowest_ids_as_neighbours(spark):
     of_crowd = rows_of(neighbours.where("user_id < 900").drop("cosine"))
     lowest = {user: [other for other in range(3) if other != user][:2] for user in crowd}
     assert of_crowd == [(u, rank, other) for u in crowd for rank, other in enumerate(lowest[u], 1)]
+
+
+def test_an_approximate_search_without_users_or_without_items_finds_nothing(model):
+    assert shortlists.approximate_matches(model.users.limit(0), model.items, 3).isEmpty()
+    assert shortlists.approximate_matches(model.users, model.items.limit(0), 3).isEmpty()
