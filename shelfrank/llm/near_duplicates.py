@@ -11,6 +11,7 @@
 import sys
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,10 +89,10 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
         .withColumn("node", F.monotonically_increasing_id())
     )
     buckets = _table_buckets(nodes)
-    sets = _candidate_sets(texts, nodes, buckets, minhash)
+    candidates = _candidate_texts(texts, nodes, buckets)
     roomy = buckets.where("not crowded").select("group", "node", F.lit(sys.maxsize).alias("most_shared"))
-    members = roomy.union(_shingle_groups(sets.where("crowded")))
-    components = linked_components(members, sets, minhash.percent)
+    members = roomy.union(_shingle_groups(candidates.where("crowded"), minhash))
+    components = linked_components(members, candidates, minhash)
 
     linked = components.join(nodes.withColumnRenamed("node", "member"), "member", "right")
     linked = materialize(
@@ -101,7 +102,7 @@ def _group(docs: DataFrame, minhash: MinHash) -> _Grouping:
     )
     lowest = per_key(linked, "component", F.min("row_key").alias("first"))
     firsts = materialize(linked.join(lowest, "component").select("digest", "first"))
-    release(nodes, buckets, sets, components, linked)
+    release(nodes, buckets, candidates, components, linked)
     return _Grouping(rows, firsts)
 
 
@@ -122,26 +123,27 @@ def _shared_keys(keyed: DataFrame) -> DataFrame:
     return postings.join(holders.where("size > 1"), "key")
 
 
-def _candidate_sets(texts: DataFrame, nodes: DataFrame, buckets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The full shingle sets of the nodes in shared buckets. Other texts are neither stored nor shuffled."""
+def _candidate_texts(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One text for each node in a shared bucket. Hardly any other text is shuffled."""
     wanted = buckets.groupBy("node").agg(F.max("crowded").alias("crowded"))
     wanted, count = materialize_counted(wanted.join(nodes.select("node", "row_key", "n_shingles"), "node"))
     sifted = texts.where(might_be_among(F.col("row_key"), wanted, count))
-    found = sifted.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key")
-    sets = annotate(
-        found, [text_of()], "shingles array<long>", lambda: lambda x: {"shingles": minhash.shingle_sets(x["text"])}
-    )
-    sets = materialize(sets.drop("text"))
+    candidates = sifted.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    candidates = materialize(candidates.select("node", "n_shingles", "crowded", text_of()))
     release(wanted)
-    return sets
+    return candidates
 
 
-def _shingle_groups(sets: DataFrame) -> DataFrame:
+def _shingle_groups(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The holders of each shingle as a group, with what each can share if this is the rarest one it shares.
 
     That is the shingle's place in the set, ordered from common to rare. The places of common shingles are too low
     for a link, so in effect only the rarest ones bring their holders together, which is prefix filtering.
     """
-    shared = _shared_keys(sets.select("node", F.col("shingles").alias("keys")))
+
+    def shingles(batch: pa.RecordBatch) -> dict:
+        return {"keys": minhash.shingle_sets(batch["text"])}
+
+    shared = _shared_keys(annotate(candidates, [text_of()], "keys array<long>", lambda: shingles))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key"))
     return shared.select("group", "node", place.alias("most_shared"))

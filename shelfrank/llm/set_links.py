@@ -1,7 +1,8 @@
 """Exact links between similar sets inside groups of candidates, however large a group is.
 
 A group is dealt into blocks of bounded size, and a task compares the sets of a tile: one block, or two. It
-returns only as many links as it takes to connect what it found, never all pairs.
+returns only as many links as it takes to connect what it found, never all pairs. Sets travel as their texts,
+which take half the room of their hashes.
 """
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket
+from shelfrank.llm.minhash import MinHash
 from shelfrank.operators.graph import lowest_connected, merge_linked
 from shelfrank.storage.scratch import materialize, release
 
@@ -21,24 +23,24 @@ _ANCHOR_SPACING = 16
 _MATRIX_CELLS = 1 << 22
 
 
-def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Give each ``member`` a ``node`` that it shares with exactly those it is linked to by some chain.
 
     ``members`` has rows of ``group``, ``node`` and a bound on the ``most_shared`` shingles with any node that it
-    must meet in that group. ``sets`` has each node's ``n_shingles`` and ``shingles``. Two nodes of a group are
-    linked if they have ``percent`` of their union in common.
+    must meet in that group. ``sets`` has each node's ``n_shingles`` and ``text``. Two nodes of a group are
+    linked if ``minhash`` calls them near copies.
 
     First each block is compared within itself and with a few anchors, which connects a flood of near copies
     in linear time. Only members that this leaves outside their group's largest component meet all the others.
     """
-    dealt = _dealt(members, sets, percent)
+    dealt = _dealt(members, sets, minhash.percent)
     is_anchor = bucket("node", F.col("blocks") * _ANCHOR_SPACING) == 0
     tiles = F.when(is_anchor, _up_to("blocks")).otherwise(F.array(bucket("node", F.col("blocks"))))
     nodes = sets.select(F.col("node").alias("member"), "node")
-    components = merge_linked(nodes, _links_in_tiles(dealt, tiles, sets, percent))
+    components = merge_linked(nodes, _links_in_tiles(dealt, tiles, sets, minhash))
     if not dealt.where("blocks > 1").isEmpty():
         rough = components
-        components = _link_outsiders(dealt.where("blocks > 1"), rough, sets, percent)
+        components = _link_outsiders(dealt.where("blocks > 1"), rough, sets, minhash)
         release(rough)
     release(dealt)
     return components
@@ -70,7 +72,7 @@ def _dealt(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt
 
 
-def _link_outsiders(dealt: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link_outsiders(dealt: DataFrame, components: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Let every block of a group's outsiders meet every block of the whole group."""
     labels = components.select(F.col("member").alias("node"), F.col("node").alias("component"))
     placed = materialize(dealt.join(labels, "node"))
@@ -85,24 +87,25 @@ def _link_outsiders(dealt: DataFrame, components: DataFrame, sets: DataFrame, pe
     as_member = F.transform(_up_to("outside_blocks"), lambda x: tile(x, bucket("node", F.col("blocks"))))
     as_outsider = F.transform(_up_to("blocks"), lambda x: tile(bucket("node", F.col("outside_blocks")), x))
     tiles = F.when(F.expr("component = largest"), as_member).otherwise(F.array_union(as_member, as_outsider))
-    links = _links_in_tiles(placed.join(split, "group"), tiles, sets, percent, label="component")
+    links = _links_in_tiles(placed.join(split, "group"), tiles, sets, minhash, label="component")
     merged = merge_linked(components, links)
     release(placed, split)
     return merged
 
 
 def _links_in_tiles(
-    members: DataFrame, tiles: Column, sets: DataFrame, percent: int, label: str = "node"
+    members: DataFrame, tiles: Column, sets: DataFrame, minhash: MinHash, label: str = "node"
 ) -> DataFrame:
     copies = members.join(sets, "node").select(
-        "group", F.explode(tiles).alias("tile"), F.col(label).alias("label"), "shingles"
+        "group", F.explode(tiles).alias("tile"), F.col(label).alias("label"), "text"
     )
-    return copies.groupBy("group", "tile").applyInArrow(lambda tile: spanning_links(tile, percent), "a long, b long")
+    return copies.groupBy("group", "tile").applyInArrow(lambda tile: _spanning_links(tile, minhash), "a long, b long")
 
 
-def spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Link the ``label`` of each set in ``shingles`` to that of the first set it is connected with."""
-    sets, labels = tile["shingles"].combine_chunks(), tile["label"].to_numpy()
+def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    """Link the ``label`` of each ``text`` to that of the first one it is connected with."""
+    sets, percent = minhash.shingle_sets(tile["text"].combine_chunks()), minhash.percent
+    labels = tile["label"].to_numpy()
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     shared = _intersections(pc.list_flatten(sets).to_numpy(), sizes)
     a, b = np.nonzero(np.triu(shared >= (percent * sizes // 100).astype(np.int32), 1))
