@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket
+from shelfrank.llm.batches import slices
 from shelfrank.llm.minhash import MinHash
 from shelfrank.operators.graph import lowest_connected, merge_linked
 from shelfrank.storage.scratch import materialize, release
@@ -21,6 +22,7 @@ BLOCK_SHINGLES = 1_000_000
 # One member in this many of a group's first block is sent to all its other blocks too.
 _ANCHOR_SPACING = 16
 _MATRIX_CELLS = 1 << 22
+_LINKED_AT_ONCE = 64
 
 
 def linked_components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -104,14 +106,15 @@ def _links_in_tiles(
 
 def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Link the ``label`` of each ``text`` to that of the first one it is connected with."""
-    sets, percent = minhash.shingle_sets(tile["text"].combine_chunks()), minhash.percent
-    labels = tile["label"].to_numpy()
-    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    shared = _intersections(pc.list_flatten(sets).to_numpy(), sizes)
-    a, b = np.nonzero(np.triu(shared >= (percent * sizes // 100).astype(np.int32), 1))
-    common = shared[a, b].astype(np.int64)
-    linked = 100 * common >= percent * (sizes[a] + sizes[b] - common)
-    return pa.table({"a": labels, "b": labels[lowest_connected(a[linked], b[linked], len(labels))]})
+    sets = pa.concat_arrays([minhash.shingle_sets(part["text"]) for part in slices(tile.select(["text"]).to_batches())])
+    sizes, percent = pc.list_value_length(sets).to_numpy().astype(np.int64), minhash.percent
+    shared, roots = _intersections(pc.list_flatten(sets).to_numpy(), sizes), np.arange(len(sizes))
+    for first in range(0, len(sizes), _LINKED_AT_ONCE):
+        rows = slice(first, first + _LINKED_AT_ONCE)
+        common = shared[rows].astype(np.int64)
+        a, b = np.nonzero(100 * common >= percent * (sizes[rows, None] + sizes - common))
+        roots = lowest_connected(roots[first + a], roots[b], len(sizes))[roots]
+    return pa.table({"a": tile["label"], "b": tile["label"].take(roots)})
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
