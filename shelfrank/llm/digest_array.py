@@ -27,6 +27,10 @@ _ENTRY_OVERHEAD = 16
 _SEED = 42
 
 
+class TooLarge(ValueError):
+    """The array would take more of each executor's disk than it may."""
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """The files of the shards, which Spark hands to every executor, also to one that replaces a lost one."""
@@ -72,7 +76,8 @@ def build_digest_array(entries: DataFrame, max_bytes: int = MAX_BYTES, digest_bi
     stored = materialize(entries.select(digest, "key", "value").observe(measured, size))
     total = measured.get["bytes"] or 0
     if total > max_bytes:
-        raise ValueError(f"the index would take {total} bytes per executor; raise max_bytes or apply it in parts")
+        release(stored)
+        raise TooLarge(f"the array would take {total} bytes per executor, but max_bytes is {max_bytes}")
     shards, folder = max(1, math.ceil(total / SHARD_BYTES)), OwnFolder(scratch_root(entries.sparkSession), "digests")
     packed = stored.groupBy(F.pmod("digest", F.lit(shards))).applyInArrow(_pack_shard, "content binary")
     # The text writer stores the bytes as they are, on any file system and safely against lost tasks. The

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfrank.llm.batches import annotate, text_of
-from shelfrank.llm.digest_array import MAX_BYTES, DigestArray, MappedDigests, build_digest_array
+from shelfrank.llm.batches import annotate, text_of, unused_name
+from shelfrank.llm.digest_array import MAX_BYTES, DigestArray, MappedDigests, TooLarge, build_digest_array
+from shelfrank.operators.lookup import look_up
 from shelfrank.storage.scratch import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
@@ -20,32 +21,79 @@ _HAS_PATHS = "#"
 
 
 @dataclass(frozen=True)
-class RuleIndex:
+class MappedRules:
     """Rules under the key host + path, and the numbers of labels and the path lengths that occur in them."""
 
     digests: DigestArray
     label_counts: tuple[int, ...]
     path_lengths: tuple[int, ...]
 
+    def apply(self, pages: DataFrame, host: Column, name: str) -> DataFrame:
+        """Add the struct ``name``: the best ``rule`` for ``host`` and each page's ``path``, and its ``verdict``."""
+
+        def start():
+            digests = self.digests.open()
+            return lambda batch: {name: _longest_rule(self, digests, batch["host"], batch["path"])}
+
+        schema = f"{name} struct<rule: string, verdict: string>"
+        return annotate(pages, [F.col("path"), host.alias("host")], schema, start)
+
+
+@dataclass(frozen=True)
+class StoredRules:
+    """Rules too many for an executor's disk: their table, and that of the ``path_lengths`` under each host."""
+
+    rules: DataFrame
+    hosts: DataFrame
+    label_counts: tuple[int, ...]
+
+    def apply(self, pages: DataFrame, host: Column, name: str) -> DataFrame:
+        """Like :meth:`MappedRules.apply`, by joins in which hot hosts and addresses are salted."""
+        address = unused_name(pages, "address")
+        pages = pages.withColumn(address, F.struct(host.alias("host"), "path"))
+        own_host, own_path = F.col(address)["host"], F.col(address)["path"]
+        domains = F.array_distinct(F.array(*(F.substring_index(own_host, ".", -n) for n in self.label_counts)))
+        asked = materialize(pages.select(address).distinct().withColumn("host", F.explode(domains)))
+        starts = F.array_distinct(F.transform("path_lengths", lambda length: F.left(own_path, length)))
+        known = look_up(asked, self.hosts, ["host"], "inner")
+        probes = materialize(known.select(address, "host", F.explode(starts).alias("path")))
+        rule = F.concat("host", "path")
+        longest = F.max_by(F.struct(rule.alias("rule"), "verdict"), F.struct(F.length(rule), F.length("host")))
+        fits = look_up(probes, self.rules, ["host", "path"], "inner")
+        best = materialize(fits.groupBy(address).agg(longest.alias(name)))
+        release(asked, probes)
+        return look_up(pages, best, [address]).drop(address)
+
+
+RuleIndex = MappedRules | StoredRules
+
 
 def index_rules(rules: DataFrame, max_bytes: int = MAX_BYTES) -> RuleIndex:
     """Index rows of ``host``, ``path`` and ``verdict``, which is "allow" or "block".
 
     A null or empty path fits every URL of the host; any other is taken to start with a slash. Rows without a
     host or with another verdict are ignored. Where rows contradict each other, "block" wins.
+
+    Up to ``max_bytes``, every executor maps the index and pages are judged without a shuffle. A larger index
+    stays a table that pages are joined with, which gives the same verdicts.
     """
     host, path = _lower_ascii(F.col("host")), F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host != ""))
     usable = usable.select(host.alias("host"), path.alias("path"), "verdict")
     shapes = Observation()
-    labels, lengths = F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
-    agreed = usable.groupBy("host", "path").agg(F.max("verdict").alias("value"))
-    agreed = materialize(agreed.observe(shapes, labels.alias("labels"), lengths.alias("lengths")))
+    labels = F.collect_set(F.size(F.split("host", r"\."))).alias("label_counts")
+    lengths = F.collect_set(F.length("path")).alias("path_lengths")
+    agreed = usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    agreed = materialize(agreed.observe(shapes, labels, lengths))
+    label_counts, path_lengths = (tuple(sorted(shapes.get[name])) for name in ("label_counts", "path_lengths"))
     markers = agreed.where("path != ''").select(F.concat("host", F.lit(_HAS_PATHS)), F.lit("")).distinct()
-    entries = agreed.select(F.concat("host", "path").alias("key"), "value").union(markers)
-    digests = build_digest_array(entries, max_bytes)
+    entries = agreed.select(F.concat("host", "path"), "verdict").union(markers).toDF("key", "value")
+    try:
+        digests = build_digest_array(entries, max_bytes)
+    except TooLarge:
+        return StoredRules(agreed, materialize(agreed.groupBy("host").agg(lengths)), label_counts)
     release(agreed)
-    return RuleIndex(digests, tuple(sorted(shapes.get["labels"])), tuple(sorted(shapes.get["lengths"])))
+    return MappedRules(digests, label_counts, path_lengths)
 
 
 def judge_urls(
@@ -58,32 +106,23 @@ def judge_urls(
 
     A rule fits its host and all subdomains if the path starts with its own. The longest wins, and of equally
     long ones that with the longer host. ``rules`` decide first, then ``blocklist``, then ``default``. For the
-    blocklist a user name, a port or a final dot does not hide a host. Rows are judged without a shuffle.
+    blocklist a user name, a port or a final dot does not hide a host. Repeated rows stay repeated.
     """
     url = text_of("url")
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     bare_host = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
-    inputs = [F.col("path"), F.col("host"), bare_host.alias("bare_host")]
-
-    def start():
-        ruled, listed = rules.digests.open(), blocklist and blocklist.digests.open()
-
-        def judge(batch: pa.RecordBatch) -> dict:
-            rule, verdict = _longest_rule(rules, ruled, batch["host"], batch["path"])
-            listing = listed_verdict = pa.nulls(len(batch), pa.string())
-            if blocklist:
-                listing, listed_verdict = _longest_rule(blocklist, listed, batch["bare_host"], batch["path"])
-            return {"rule": rule, "listing": listing, "verdict": pc.coalesce(verdict, listed_verdict, default)}
-
-        return judge
-
-    pages = pages.drop("host", "path").withColumns({"host": host, "path": path})
-    return annotate(pages, inputs, "rule string, listing string, verdict string", start)
-
-
-def _longest_rule(
-    index: RuleIndex, digests: MappedDigests, hosts: pa.Array, paths: pa.Array
-) -> tuple[pa.Array, pa.Array]:
+    pages = pages.drop("host", "path", "rule", "listing", "verdict").withColumns({"host": host, "path": path})
+    ruled, listed = unused_name(pages, "ruled"), unused_name(pages, "listed")
+    pages = rules.apply(pages, F.col("host"), ruled)
+    listing = listed_verdict = F.lit(None).cast("string")
+    if blocklist:
+        pages = blocklist.apply(pages, bare_host, listed)
+        listing, listed_verdict = F.col(listed).rule, F.col(listed).verdict
+    verdict = F.coalesce(F.col(ruled).verdict, listed_verdict, F.lit(default))
+    return pages.withColumns({"rule": F.col(ruled).rule, "listing": listing, "verdict": verdict}).drop(ruled, listed)
+
+
+def _longest_rule(index: MappedRules, digests: MappedDigests, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
     """The key and the verdict of the best rule for each URL. Paths are probed only under hosts that have some."""
     hosts, paths = hosts.cast(pa.string()), paths.cast(pa.string())
     rules, verdicts = np.full((2, len(hosts)), None)
@@ -106,7 +145,7 @@ def _longest_rule(
             if len(urls):
                 starts = pc.utf8_slice_codeunits(paths.take(urls), 0, length)
                 probe(urls, pc.binary_join_element_wise(domains.take(urls), starts, ""))
-    return pa.array(rules, pa.string()), pa.array(verdicts, pa.string())
+    return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in (rules, verdicts)], ["rule", "verdict"])
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """The hosts and lists here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -8,16 +9,26 @@ import pytest
 from shelfrank.llm import digest_array
 from shelfrank.llm.digest_array import build_digest_array
 from shelfrank.llm.url_filter import index_rules, judge_urls
+from tests.llm.corpus import with_extra_columns
 from tests.llm.plain import longest_rule
 
 RULES = "host string, path string, verdict string"
 
 
+@pytest.fixture(params=["mapped", "joined"])
+def indexed(request, spark):
+    """Indexes rows of rules, either within the executors' bound or beyond it."""
+    if request.param == "joined":
+        request.getfixturevalue("many_partitions")
+    max_bytes = digest_array.MAX_BYTES if request.param == "mapped" else 0
+    return lambda rules: index_rules(spark.createDataFrame(rules, RULES), max_bytes)
+
+
 def judged(spark, urls: list, *indexes, **options) -> list:
     return judge_urls(spark.createDataFrame(pa.table({"url": urls})), *indexes, **options).collect()
 
 
-def test_the_longest_fitting_rule_wins(spark):
+def test_the_longest_fitting_rule_wins(spark, indexed):
     draw = random.Random(0)
 
     def made_of(pieces: list[str], most: int, separator: str = "") -> str:
@@ -29,12 +40,12 @@ def test_the_longest_fitting_rule_wins(spark):
     hosts = [made_of([*labels, "ORG", "É", ""], 4, ".") for _ in range(3000)]
     urls = [f"x://{host}{made_of([*steps, '/', '?', '#', ':8'], 4)}" for host in hosts]
     urls += [None, "", "org/", "://", "://org", "a?b://org/e", "x://a/x://org/", "x://" + "a." * 50_000 + "org/"]
-    for row in judged(spark, urls, index_rules(spark.createDataFrame(rules, RULES)), default="block"):
+    for row in judged(spark, urls, indexed(rules), default="block"):
         host, path, rule, verdict = longest_rule(row.url, rules)
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict or "block")
 
 
-def test_rules_overrule_a_blocklist_that_sees_through_disguises(spark):
+def test_rules_overrule_a_blocklist_that_sees_through_disguises(spark, indexed):
     rules = index_rules(spark.createDataFrame([("Bad.example", "ok", "allow")], RULES))
     entries = [("bad.example", None, "block"), ("bad.example", "", "allow"), (None, "/", "block"), ("example", "", "?")]
     expected = {
@@ -44,10 +55,23 @@ def test_rules_overrule_a_blocklist_that_sees_through_disguises(spark):
         "http://notbad.example/": "allow",
         "http://bad.example.test/bad.example": "allow",
     }
-    rows = judged(spark, list(expected), rules, index_rules(spark.createDataFrame(entries, RULES)))
+    rows = judged(spark, list(expected), rules, indexed(entries))
     assert {row.url: row.verdict for row in rows} == expected
 
 
+def test_repeated_pages_keep_their_rows_and_columns(spark, indexed):
+    rules = indexed([("hot.example", "/a", "block"), ("hot.example", "/ab", "allow")])
+    pages = spark.range(900).selectExpr("'x://hot.example/' || array('a', 'ab', 'c')[int(id % 3)] as url")
+    names = ["address", "fit", "key", "value", "ruled", "listed", "a.b"]
+    pages = with_extra_columns(pages, "RULE", "Host", *names)
+    result = judge_urls(pages, rules, indexed([]))
+    assert result.columns == ["url", *names, "host", "path", "rule", "listing", "verdict"]
+    found = Counter((*row[1 : len(names) + 1], row.rule, row.verdict) for row in result.collect())
+    fits = [("hot.example/a", "block"), ("hot.example/ab", "allow"), (None, "allow")]
+    assert found == {(*["extra"] * len(names), *fit): 300 for fit in fits}
+    assert judge_urls(pages.limit(0), rules).collect() == []
+
+
 @pytest.mark.parametrize("digest_bits", [64, 4])
 def test_shards_and_colliding_digests_change_no_answer(spark, monkeypatch, digest_bits):
     monkeypatch.setattr(digest_array, "SHARD_BYTES", 2000)
