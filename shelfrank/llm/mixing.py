@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import uniform_draw
 from shelfrank.operators.lookup import look_up
+from shelfrank.operators.ordering import with_copy_number
 from shelfrank.session import shuffle_partitions
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, materialize_counted, release
 
 PARTITION_BYTES = 128 << 20
 # Above this rate of repetition, a source's copies are made in runs that are spread over the cluster.
@@ -36,14 +37,13 @@ def mix_sources(
     Rows are in order of ``shuffle_key`` within and across partitions, whatever the layout of the input.
 
     Null and empty texts weigh nothing but are repeated like the rest of their source; a source without any
-    text is left out. Rows with one id get the same count and keys. Where the id is null, the text stands in.
+    text is left out. Rows that share an id, null or not, are drawn one by one like all others, even equal rows.
     """
     if min([other_weight, epochs, *weights.values()]) < 0:
         raise ValueError("weights and epochs cannot be negative")
     docs = docs.drop("rate", "copy", "shuffle_key")
     rates, size, highest_rate = _source_rates(docs, weights, other_weight, epochs)
-    identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    rows = docs.select(_source_key(), identity.alias("identity"), F.struct("*").alias("document"))
+    rows = _with_identity(docs.select(_source_key(), F.struct("*").alias("document")))
     copies = poisson_quantile(uniform_draw(seed, "identity"), F.col("rate"))
     rows = look_up(rows, rates, ["key"], "inner").withColumn("copies", copies)
 
@@ -82,6 +82,22 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.transform(F.array(probability * walk(F.lit(0.0)).total), walk)[0].passed
 
 
+def _with_identity(rows: DataFrame) -> DataFrame:
+    """Add a hash that tells each ``document`` from all others, whatever the layout of the rows.
+
+    It comes from the id. Where that is shared, it comes from the whole row and its number among its equals.
+    """
+    rows = rows.withColumn("identity", F.xxhash64("document.doc_id"))
+    shared, count = materialize_counted(rows.groupBy("identity").count().where("count > 1"))
+    if count == 0:
+        release(shared)
+        return rows
+    marked = look_up(rows, shared, ["identity"])
+    numbered = with_copy_number(marked.where(F.isnotnull("count")).select("key", "document"), "number")
+    told_apart = numbered.select("key", "document", F.xxhash64(F.to_json("document"), "number").alias("identity"))
+    return marked.where(F.isnull("count")).drop("count").unionByName(told_apart)
+
+
 def _source_rates(
     docs: DataFrame, weights: Mapping[str, float], other_weight: float, epochs: float
 ) -> tuple[DataFrame, float, float]:

@@ -53,6 +53,17 @@ def test_a_tiny_source_is_repeated_thousands_of_times(spark, corpus):
     assert sorted(numbers) == list(range(len(numbers))) and len(numbers) == pytest.approx(26_001, rel=0.03)
 
 
+@pytest.mark.parametrize("hot_id", ["0", "null"])
+def test_a_flood_of_equal_rows_is_drawn_row_by_row_and_spread_evenly(spark, many_partitions, hot_id):
+    columns = [f"if(id < 4000, {hot_id}, id) as doc_id", "'web' as source", "'ab' as text", "map(1, id % 2) as tags"]
+    docs = spark.range(12_000).selectExpr(*columns)
+    rows = mix_sources(docs, {"web": 1}).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(not row.doc_id for row in rows) == pytest.approx(4000, rel=0.05)
+    assert max(Counter(row.task for row in rows).values()) < 1.2 * len(rows) / 8
+    again = mix_sources(docs.repartition(5), {"web": 1}).collect()
+    assert [row[:-1] for row in rows] == list(map(tuple, again))
+
+
 def test_sources_without_weight_or_text_are_left_out(spark):
     docs = documents(spark, [(1, None, "en", "hollow"), (2, "text", "en", "web")])
     assert mix_sources(docs, {"hollow": 1}).isEmpty()
