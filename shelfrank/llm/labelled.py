@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import text_of
+from shelfrank.operators.ordering import first_rows
+from shelfrank.storage.scratch import materialize, release
 
 MAX_EXAMPLES = 50_000
 
@@ -16,8 +18,8 @@ def held_out(folds: int = 4, fold: int = 2) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``text``, ``doc_id`` and ``label`` for at most ``max_examples`` labelled ids, chosen by their hash.
 
-    Null labels, null ids and ids with contradicting labels are left out. The chosen ids are broadcast,
-    so no text is shuffled.
+    Null labels, null ids and ids with contradicting labels are left out. However many labels there are, hardly
+    more than the chosen ids meet in one place. They are broadcast, so no text is shuffled.
     """
     agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -25,5 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
     )
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = materialize(agreed.select(F.xxhash64("doc_id").alias("draw"), "doc_id", "label"))
+    chosen = materialize(first_rows(drawn, max_examples).drop("draw"))
+    release(drawn)
     return docs.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id").select("text", "doc_id", "label")
