@@ -4,6 +4,10 @@ The estimate of a group is the mean and covariance of its tightest part. It is f
 steps (Rousseeuw and Van Driessen, 1999): keep the vectors nearest to the current estimate, and estimate
 again from them. One step is one pass over all vectors. Tasks sum moments per group and band of distance,
 so the nearest part is found without a sort, and no task ever holds a whole group.
+
+Steps only find a local minimum, so two starts share the passes and the lower determinant wins (Hubert, Rousseeuw
+and Verdonck, 2012). One is the ellipsoid of the first moments. A tight cluster of outliers stretches that until
+it lies inside, so the other is a ball around the same center.
 """
 
 from collections.abc import Iterator
@@ -24,8 +28,10 @@ _BLOCK_VECTORS = 2000
 _BANDS = 64
 _BANDS_PER_DOUBLING = 4
 _NEAREST_BAND = 2**-5
-_BAND = "group long, log_determinant double, band long, sums array<double>"
-_ESTIMATE = "group long, center array<double>, precision array<double>, log_determinant double, change double"
+_RUN = ["group", "from_ball", "log_determinant"]
+_RUN_TYPES = "group long, from_ball boolean, log_determinant double"
+_BAND = f"{_RUN_TYPES}, band long, sums array<double>"
+_ESTIMATE = f"{_RUN_TYPES}, center array<double>, precision array<double>, change double"
 
 
 class _Estimate(NamedTuple):
@@ -64,7 +70,7 @@ def fit_estimates(vectors: DataFrame, dimensions: int, settings: Concentration =
     common = _Estimate(*map(np.array, pooled.select(*_Estimate._fields).first() or flat))
     estimates = _concentrate(blocks, common, settings)
     release(blocks, pooled)
-    return estimates.select("group", "center", "precision")
+    return estimates
 
 
 def squared_distance(vector: list[Column], center: Column, precision: Column) -> Column:
@@ -97,17 +103,25 @@ def _concentrate(blocks: DataFrame, common: _Estimate, settings: Concentration)
     size = len(common.center) + 1
     sums = F.array(*(F.sum(F.col("sums")[place]) for place in range(size * (size + 1) // 2))).alias("sums")
     start = {name: F.lit(values.tolist()) for name, values in common._asdict().items()}
-    current, superseded = blocks.withColumns(start | {"log_determinant": F.lit(np.inf)}), []
+    runs = blocks.withColumn("from_ball", F.explode(F.lit([False, True])))
+    current, superseded = runs.withColumns(start | {"log_determinant": F.lit(np.inf)}), []
+
+    def step(bands: pa.Table) -> pa.Table:
+        return _estimate(bands, common, settings)
+
     for _ in range(settings.max_steps):
-        bands = current.mapInArrow(_banded_moments, _BAND).groupBy("group", "log_determinant", "band").agg(sums)
-        stepped = bands.groupBy("group").applyInArrow(lambda own: _estimate(own, common, settings), _ESTIMATE)
+        bands = current.mapInArrow(_banded_moments, _BAND).groupBy(*_RUN, "band").agg(sums)
+        stepped = bands.groupBy("group", "from_ball").applyInArrow(step, _ESTIMATE)
         progress = Observation()
         estimates = materialize(stepped.observe(progress, F.max("change").alias("change")))
         release(*superseded)
         if (progress.get["change"] or 0) < settings.tolerance:
             break
         current, superseded = look_up(blocks, estimates, ["group"], "inner"), [estimates]
-    return estimates
+    tightest = F.min(F.struct("log_determinant", "from_ball", *_Estimate._fields))
+    chosen = materialize(estimates.groupBy("group").agg(*(tightest[name].alias(name) for name in _Estimate._fields)))
+    release(estimates)
+    return chosen
 
 
 def _banded_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +137,7 @@ def _banded_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             padded, present = np.column_stack([np.ones(len(vectors)), vectors]), np.unique(bands)
             moments = np.array([padded[bands == band].T @ padded[bands == band] for band in present])
             sums = to_lists(moments[:, *np.triu_indices(len(center) + 1)])
-            labels = {name: pa.repeat(block[name], len(present)) for name in ("group", "log_determinant")}
+            labels = {name: pa.repeat(block[name], len(present)) for name in _RUN}
             yield pa.record_batch(labels | {"band": present, "sums": sums})
 
 
@@ -141,14 +155,18 @@ def _estimate(bands: pa.Table, common: _Estimate, settings: Concentration) -> pa
 
     trust = 1 / (1 + (settings.trusted_size / counts.sum()) ** 2)
     center, precision = (trust * ours + (1 - trust) * theirs for ours, theirs in zip(own, common))
+    previous = bands["log_determinant"][0].as_py()
+    if previous == np.inf and bands["from_ball"][0].as_py():
+        precision = np.eye(size).ravel() / (np.trace(covariance) / size + settings.ridge)
     log_determinant = -np.linalg.slogdet(precision.reshape(size, size))[1]
     return pa.table(
         {
             "group": bands["group"][:1],
+            "from_ball": bands["from_ball"][:1],
+            "log_determinant": [log_determinant],
             "center": [center],
             "precision": [precision],
-            "log_determinant": [log_determinant],
-            "change": [abs(log_determinant - bands["log_determinant"][0].as_py())],
+            "change": [abs(log_determinant - previous)],
         }
     )
 

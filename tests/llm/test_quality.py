@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank.arrays import to_lists
 from shelfrank.llm import queries
@@ -39,6 +40,22 @@ def test_estimates_ignore_outliers_and_copies(spark, many_partitions):
         assert np.allclose(np.linalg.inv(np.reshape(precision, (2, 2))), shapes[group][1], rtol=0.3, atol=0.3)
 
 
+def test_a_tight_third_of_a_group_does_not_mask_itself(spark):
+    draw = np.random.default_rng(0)
+    bulk, flood = draw.normal(0, 1, (2000, 8)), draw.normal(0, 0.05, (1000, 8)) + 20 * np.eye(8)[0]
+    vectors = spark.createDataFrame(pa.table({"group": [1] * 3000, "vector": to_lists(np.vstack([bulk, flood]))}))
+    [(_, center, precision)] = fit_estimates(vectors, 8).collect()
+    offset = flood.mean(axis=0) - center
+    assert np.allclose(center, 0, atol=0.2) and offset @ np.reshape(precision, (8, 8)) @ offset > 10**2
+
+
+def test_a_flood_of_similar_junk_is_rejected(spark):
+    clean = [(n, prose(n, 60 + n % 40)) for n in range(400)]
+    junk = [(1000 + n, f"{prose(7, 900).upper()} {prose(n, 9)}") for n in range(200)]
+    kept = judge_quality(documents(spark, clean + junk)).where("kept").select("doc_id").collect()
+    assert sorted(doc_id for [doc_id] in kept) == list(range(400))
+
+
 def test_a_text_is_judged_against_its_own_source(spark):
     def table_of(seed: int) -> str:
         return prose(seed).replace(" ", "|| ")
@@ -87,6 +104,12 @@ def test_the_sample_is_bounded_and_free_of_unusable_labels(spark):
     assert {row.score for row in score_quality(docs, fit_quality_classifier(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_a_sample_of_many_labels_holds_the_ids_of_lowest_hash(spark, many_partitions):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "'text' as text", "int(id % 2) as quality")
+    lowest = docs.orderBy(F.xxhash64("doc_id")).limit(5000).select("text", "doc_id", "quality")
+    assert sorted(labelled_sample(docs, docs, "quality", 5000).collect()) == sorted(lowest.collect())
+
+
 def test_the_classifier_is_right_on_held_out_documents(spark, shop_dir):
     labels = dict(stored_rows(shop_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, shop_dir).collect()
