@@ -29,6 +29,7 @@ SEED_WORDS = {
     "intent": "will ll gonna going shall should werde werden vais allons voy vamos",
     "target": "you your yourself yourselves du dich dir euch tu toi te vous tú eres usted ustedes",
     "negation": "not never no t hardly nicht kein keine nie niemals pas jamais nunca jamás",
+    "speaker": "i we ich wir je nous yo nosotros",
     "report": """
         said says called wrote writes claimed claims quoted shouted testified
         sagte nannte schrieb dit écrit traité dijo llamó escribió
@@ -54,8 +55,11 @@ def _negation(reach: int, symbol: str) -> tuple[int, str, float]:
     return 0 if symbol == "pause" else max(reach - 1, 0), symbol, 0.0
 
 
-def _reported_speech(reported: bool, symbol: str) -> tuple[bool, str, float]:
-    return reported or symbol == "report", f"reported {symbol}" if reported and symbol in HOSTILE else symbol, 0.0
+def _reported_speech(voice: str, symbol: str) -> tuple[str, str, float]:
+    """A verb of saying gives the rest of the clause to somebody else, unless writers quote themselves."""
+    if voice == "reported" or symbol == "report" and voice != "speaker":
+        return "reported", f"reported {symbol}" if symbol in HOSTILE else symbol, 0.0
+    return "speaker" if symbol == "speaker" else "own", symbol, 0.0
 
 
 def _insult(state: None, symbol: str) -> tuple[None, str, float]:
@@ -83,7 +87,7 @@ def _target(state: tuple[str, int], symbol: str) -> tuple[tuple[str, int], str,
 def clause_grammar() -> Transducer:
     cascade = [
         Transducer(_negation, 0),
-        Transducer(_reported_speech, False),
+        Transducer(_reported_speech, "own"),
         Transducer(_insult, None),
         Transducer(_threat, 0),
         Transducer(_target, ("", 0)),

@@ -26,6 +26,9 @@ def test_the_clause_decides_and_not_the_word(spark):
         "You're trash.": (1, "aimed slight"),
         "You aren't an idiot.": (0, "negated insult"),
         "The witness said you were called an idiot.": (0, "reported insult"),
+        "As I said, you are an idiot.": (1, "aimed insult"),
+        "Ich sagte, du bist ein Trottel.": (1, "aimed insult"),
+        "I heard that the caller said: you idiot.": (0, "reported insult"),
         "I will never hurt you.": (0, None),
         "Kill the process. You can restart it.": (0, None),
         "Take out the trash.": (0, "slight"),
