@@ -9,7 +9,9 @@ lists and short lines pass the threshold with it.
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +34,9 @@ _PUNCTUATION = ".,;:!?。，、！？"
 _HEADLINE_WEIGHT = 5
 _HEADLINE_REACH = 250
 _SMOOTHED_LEVELS = 3
+# The most blocks of an advert around its link, and the most characters of the line that signs a comment.
+_TEASER_BLOCKS = 3
+_BYLINE_LENGTH = 60
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -72,10 +77,11 @@ def main_text(markup: str, ratios: PathRatios = PathRatios()) -> str:
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
     headline = _headline(page, blocks)
+    weights, discussion = _nearness(blocks, headline), _discussion(page, blocks, headline)
+    blocks = [block for block in blocks if block.element not in discussion]
     paths = [path for path in _tag_paths(page, blocks) if headline in path.blocks or not _is_link_list(path, ratios)]
     if not paths:
         return ""
-    weights = _nearness(blocks, headline)
     fused = [_fused_score(path, weights.get(path.blocks[0], 1.0)) for path in paths]
     smoothed = _smooth(page, paths, fused, ratios.spread)
     least = ratios.threshold * max(smoothed)
@@ -97,6 +103,30 @@ def _headline(page: Page, blocks: list[Block]) -> Block | None:
     return min(headings, key=lambda x: (-len(x.text) * (x.text in page.title), x.element.tag), default=None)
 
 
+def _discussion(page: Page, blocks: list[Block], headline: Block | None) -> set[Element]:
+    """Readers' comments without a name: like records that each open with a byline, apart from the article.
+
+    They can outweigh a short article, which is here the smallest part with the headline and the prose after it.
+    """
+    following = blocks[blocks.index(headline) + 1 :] if headline else ()
+    lead = next((block for block in following if len(block.text) > _BYLINE_LENGTH), None)
+    if lead is None:
+        return set()
+    around_headline = set(_ancestors(headline.element))
+    article = _below(page, {next(x for x in _ancestors(lead.element) if x in around_headline)})
+    openings = {}
+    for block in blocks:
+        for element in takewhile(lambda x: x not in openings, _ancestors(block.element)):
+            openings[element] = block
+    signed = defaultdict(list)
+    for element, first in openings.items():
+        if element.tag in ("article", "div", "li") and element not in article and element.parent not in around_headline:
+            is_byline = len(first.text) <= _BYLINE_LENGTH and first.element.tag not in ("h1", "h2", "h3")
+            signed[element.parent, element.step].append(is_byline and element.blocks > 1)
+    threads = {kind for kind, records in signed.items() if len(records) > 1 and all(records)}
+    return _below(page, {element for element in openings if (element.parent, element.step) in threads})
+
+
 def _nearness(blocks: list[Block], headline: Block | None) -> dict[Block, float]:
     """How many times the text of a path counts if it starts with a block, by the text since the headline."""
     weights, passed = {}, 0
@@ -158,16 +188,15 @@ def _smooth(page: Page, paths: list[_Path], scores: list[float], spread: float)
 
 
 def _boxes(page: Page, best: Element) -> set[Element]:
-    """The prose in wrappers of a single block, like adverts, and in repeated records, like comments.
+    """The prose in wrappers of one block or of a few with a bare link, like adverts, and in repeated records.
 
     Where the best path itself runs through such elements, their siblings are the text's own parts.
     """
-    boxes = {x for x in page.elements if x.tag in ("div", "article") and (x.blocks == 1 or x.has_twin)}
-    made_of_boxes = set()
-    while best:
-        if best in boxes:
-            made_of_boxes.add(best.parent)
-        best = best.parent
+    links = (block.element for block in page.blocks if block.linked_length == len(block.text))
+    teasers = {x for link in links for x in takewhile(lambda x: x.blocks <= _TEASER_BLOCKS, _ancestors(link))}
+    wrappers = (x for x in page.elements if x.tag in ("div", "article"))
+    boxes = {x for x in wrappers if x.blocks == 1 or x.has_twin or x in teasers}
+    made_of_boxes = {x.parent for x in _ancestors(best) if x in boxes}
     inside = _below(page, {box for box in boxes if box.parent not in made_of_boxes})
     return {element for element in inside if element.tag not in ("h1", "pre", "blockquote", "td", "th")}
 
@@ -194,6 +223,13 @@ def _furniture(page: Page) -> set[Element]:
     return _below(page, marked)
 
 
+def _ancestors(element: Element) -> Iterator[Element]:
+    """An element and all that hold it, innermost first."""
+    while element:
+        yield element
+        element = element.parent
+
+
 def _below(page: Page, roots: set[Element]) -> set[Element]:
     """``roots`` and all their descendants."""
     found = set(roots) - {None}

@@ -45,6 +45,8 @@ LAYOUTS = {
         <h3>Readers</h3><div class="t">{comments("z")}</div></article>""",
     "more comments than text": f"""<div><h2>{TITLE}</h2><div class="i">{BODY}</div>
         <div class="t">{"".join(f"<div>{prose(n, 40)}</div>" for n in range(9))}</div></div>""",
+    "advert with a link inside": f"""<div><h1>{TITLE}</h1>{BODY}
+        <div class="k"><p>{prose(9, 15)}</p><p><a href="/buy">Order now</a></p></div></div>""",
     "flat": f"<div>{prose(9, 30)}</div><h1>{TITLE}</h1>{BODY}<div>{prose(10, 20)}</div>",
     "paragraphs of many classes": f"""<div><h1>{TITLE}</h1>
         {"".join(f"<div class={name}>{text}</div>" for name, text in zip("abcd", PARAGRAPHS))}</div><div>End</div>""",
@@ -58,6 +60,18 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<html><head><title>{TITLE} | Site</title></head><body>{LAYOUTS[layout]}</body>") == ARTICLE
 
 
+def test_a_short_article_is_not_outweighed_by_unnamed_comments():
+    page = f"<div><h1>{TITLE}</h1><p>{prose(1, 12)}</p></div><div><h3>Readers</h3>{comments('z')}</div>"
+    assert main_text(page) == f"{TITLE}\n{prose(1, 12)}"
+
+
+def test_numbered_steps_of_an_article_are_not_taken_for_comments():
+    steps = [(f"Step {n}", prose(n, 80)) for n in range(4)]
+    markup = "".join(f'<div class="s"><p>{name}</p><p>{text}</p></div>' for name, text in steps)
+    text = main_text(f"<div><h1>{TITLE}</h1><p>{prose(9, 12)}</p>{markup}</div>")
+    assert text.splitlines() == [TITLE, prose(9, 12), *(line for step in steps for line in step)]
+
+
 def test_short_parts_of_an_article_pass_with_it():
     parts = "<h2>Sub</h2><ul><li>one<li>two</ul><blockquote>quoted</blockquote><table><tr><td>1<td>2</table>"
     sections = f"<section>{BODY}</section><section>{parts}</section>"
