@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, USER
 from shelfrank.models import least_squares
+from shelfrank.models.factors import FactorModel
 from shelfrank.models.layout import Layout
 from shelfrank.models.objectives import ImplicitFeedback
 from shelfrank.models.sizing import BlockLimits
@@ -64,3 +65,12 @@ def test_equations_with_a_huge_weight_keep_double_precision():
     curvature = np.array([1.0, 2.0, 1.0, 1e9])
     problems = least_squares.Problems(np.array([0, 2, 4]), np.array([0, 1, 0, 1]), np.eye(2), curvature, curvature)
     assert least_squares.is_well_conditioned(problems, np.full(2, 0.1), np.eye(2)).tolist() == [True, False]
+
+
+def test_predicting_shuffles_no_row_with_its_users_vector(spark, ratings, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16"})
+    features = F.array_repeat(F.col("id").cast("float"), 4).alias("features")
+    users, items = (spark.range(400).select(F.col("id").alias(key), features) for key in (USER, ITEM))
+    predicted = FactorModel(users, items, 4).predict_known(ratings)
+    assert f"hashpartitioning({ITEM}" not in predicted._jdf.queryExecution().executedPlan().toString()
+    assert predicted.where(f"prediction = 4 * {USER} * {ITEM}").count() == 1200
