@@ -1,6 +1,8 @@
 """What training sends, holds and leaves on disk, on random ratings and on plans for large shops."""
 
+import threading
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, USER
-from shelfrank.models import least_squares
+from shelfrank.models import least_squares, tuning
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.layout import Layout
 from shelfrank.models.objectives import ImplicitFeedback
 from shelfrank.models.sizing import BlockLimits
 from shelfrank.models.training import TrainingSet, fit
+from shelfrank.storage.runs import RunFolder
 from tests.test_training import assert_same_model, column
 
 # Every item is hot, and the users' blocks far outnumber the cores.
@@ -74,3 +77,17 @@ def test_predicting_shuffles_no_row_with_its_users_vector(spark, ratings, settin
     predicted = FactorModel(users, items, 4).predict_known(ratings)
     assert f"hashpartitioning({ITEM}" not in predicted._jdf.queryExecution().executedPlan().toString()
     assert predicted.where(f"prediction = 4 * {USER} * {ITEM}").count() == 1200
+
+
+def test_a_search_runs_large_fits_in_turn_and_frees_their_shuffle_files(spark, ratings, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuning, "TrainingSet", partial(TrainingSet, limits=BlockLimits(shuffled_values=100)))
+    before, threads = shuffles_on_disk(spark), set()
+
+    def measure(model):
+        threads.add(threading.get_ident())
+        return model.users.groupBy("observations").count()
+
+    grid = tuning.Grid(ImplicitFeedback(iterations=1), factors=[1, 2, 3])
+    trials = tuning.search(ratings, grid, measure, RunFolder(spark, str(tmp_path), {}))
+    assert len(threads) == 1 and len(shuffles_on_disk(spark) - before) <= 2
+    assert sorted(trials.collect()) == [(factors, 3, 400) for factors in (1, 2, 3)]
