@@ -1,9 +1,12 @@
-"""Cells of users with like tastes, each with a shortlist of items, at a constant size however many users come.
+"""Cells of users with like tastes, each with a shortlist of items, at a bounded size however many users come.
 
 Everything starts in one cell. A step splits every cell by spherical k-means on a sample of its users, and gives
 each part those items of the old shortlist that score highest for its centre. Steps repeat until the cells are
 small, so their number grows with the logarithm of the users. Cells are fitted in tasks and kept in tables.
 
+Each step multiplies the copies of the items, and moving a copy costs as much as thousands of scores. So cells
+grow up to the side of a tile before a second step is taken.
+
 How long the shortlists are is measured, not guessed: some exact answers travel along as trials, and each step
 keeps enough items for the wanted share of them to stay on their asker's list.
 """
@@ -21,11 +24,13 @@ from shelfrank.arrays import to_lists, to_matrix, unit_rows
 from shelfrank.columns import FEATURES, ITEM, USER
 from shelfrank.functions.draws import bucket, uniform_draw
 from shelfrank.operators.lookup import look_up
-from shelfrank.operators.tiles import CELL
+from shelfrank.operators.tiles import CELL, MAX_TILE_SIDE
 from shelfrank.storage.scratch import materialize, release
 
 USERS_PER_CELL = 100
 PARTS_PER_STEP = 256
+# Beyond this many cells, more users make for larger cells first.
+SMALL_CELLS = PARTS_PER_STEP
 _SAMPLED = 8192
 _CENTRING_STEPS = 5
 _ROUTED_AT_ONCE = 20_000
@@ -49,12 +54,14 @@ def fit_cells(
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     rows = materialize(rows.withColumn(CELL, F.lit(0).cast("long")))
-    spare_trials, steps_left = (1 - recall) * rows.where(F.col("kind") == _TRIAL).count(), math.inf
+    user_count, trial_count = rows.agg(*(F.count_if(F.col("kind") == kind) for kind in (_USER, _TRIAL))).first()
+    cell_size = min(max(USERS_PER_CELL, user_count / SMALL_CELLS), MAX_TILE_SIDE)
+    spare_trials, steps_left = (1 - recall) * trial_count, math.inf
     while steps_left > 1:
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ((_USER, "users"), (_ITEM, "items")))
         sizes = materialize(rows.groupBy(CELL).agg(*counts))
         sized = look_up(rows, sizes, [CELL], "inner")
-        parts, steps_left = _split(sized, cosine, seed)
+        parts, steps_left = _split(sized, cell_size, cosine, seed)
         # Each step may lose its share of the trials that can be spared.
         needs = sorted(need for [need] in parts.select(F.explode("needs")).collect())
         growth = needs[-1 - min(int(spare_trials / steps_left), len(needs) - 1)] if needs else len(_GROWTHS) - 1
@@ -65,21 +72,22 @@ def fit_cells(
     return users.select(USER, FEATURES, CELL), items.select(ITEM, FEATURES, CELL)
 
 
-def _split(rows: DataFrame, cosine: bool, seed: int) -> tuple[DataFrame, int]:
+def _split(rows: DataFrame, cell_size: float, cosine: bool, seed: int) -> tuple[DataFrame, int]:
     """The parts of all cells, and how many steps the largest cell needs, this one included."""
     population = F.when(F.col("kind") == _USER, F.col("users")).when(F.col("kind") == _ITEM, F.col("items"))
     sample = rows.where(uniform_draw(seed, CELL, USER, ITEM) * population.otherwise(0) < _SAMPLED)
-    parts, progress = sample.groupBy(CELL).applyInArrow(lambda cell: _fit_parts(cell, cosine), _PARTS), Observation()
+    parts = sample.groupBy(CELL).applyInArrow(lambda cell: _fit_parts(cell, cell_size, cosine), _PARTS)
+    progress = Observation()
     parts = materialize(parts.observe(progress, F.max("steps_left").alias("steps_left")))
     return parts, progress.get["steps_left"] or 1
 
 
-def _fit_parts(sample: pa.Table, cosine: bool) -> pa.Table:
+def _fit_parts(sample: pa.Table, cell_size: float, cosine: bool) -> pa.Table:
     """Each part's centre, its lowest listed score at every growth, and the growth that each of its trials needs."""
     users, items, trials = (_vectors(sample, kind) for kind in (_USER, _ITEM, _TRIAL))
     if len(users) == 0:
         return pa.table({})
-    cells = max(round(sample["users"][0].as_py() / USERS_PER_CELL), 1)
+    cells = max(round(sample["users"][0].as_py() / cell_size), 1)
     steps = max(math.ceil(math.log(cells, PARTS_PER_STEP)), 1)
     centres = _centres(users, round(cells ** (1 / steps)))
 

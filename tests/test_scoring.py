@@ -208,6 +208,15 @@ def test_scores_per_user_hardly_grow_with_the_users(spark, shortlisted):
     assert scores[1] < 2 * scores[0] < 1000
 
 
+def test_more_users_make_larger_cells_instead_of_more_copies(spark):
+    features = F.array(*(F.randn(seed) for seed in range(8))).alias("features")
+    users = spark.range(60_000).select(F.col("id").alias("user_id"), features)
+    items = users.where("user_id < 10").withColumnRenamed("user_id", "item_id")
+    placed, copies = taste_cells.fit_cells(users, items, users.select("features").limit(0), 0.97, cosine=True)
+    assert placed.count() == 60_000
+    assert copies.count() == 10 * placed.select("cell").distinct().count() <= 10 * 256
+
+
 def test_a_small_catalogue_is_shortlisted_too(spark, model, shortlisted):
     users = vector_table(spark, dict(enumerate(np.random.default_rng(2).normal(size=(3000, 3)))), "user_id long")
     assert shortlists.approximate_matches(users, model.items, 3).count() == 9000
