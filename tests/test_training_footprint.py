@@ -13,9 +13,10 @@ from shelfrank.columns import ITEM, USER
 from shelfrank.models import least_squares, tuning
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.layout import Layout
-from shelfrank.models.objectives import ImplicitFeedback
+from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback
 from shelfrank.models.sizing import BlockLimits
 from shelfrank.models.training import TrainingSet, fit
+from shelfrank.operators.splits import pair_folds
 from shelfrank.storage.runs import RunFolder
 from tests.test_training import assert_same_model, column
 
@@ -91,3 +92,12 @@ def test_a_search_runs_large_fits_in_turn_and_frees_their_shuffle_files(spark, r
     trials = tuning.search(ratings, grid, measure, RunFolder(spark, str(tmp_path), {}))
     assert len(threads) == 1 and len(shuffles_on_disk(spark) - before) <= 2
     assert sorted(trials.collect()) == [(factors, 3, 400) for factors in (1, 2, 3)]
+
+
+def test_tasks_that_add_up_blocks_keep_the_folds_apart(ratings):
+    objective, folded = BiasedRatings(factors=3, iterations=1, double_precision=True), pair_folds(ratings, 3)
+    with TrainingSet(folded, 3, folds=3, limits=SMALL_BLOCKS) as training_set:
+        assert training_set.plans[USER].tasks < training_set.plans[USER].blocks
+        models = training_set.fit(objective)
+    second = replace(models, users=models.users.where("fold = 1"), items=models.items.where("fold = 1"))
+    assert_same_model(second, fit(folded.where("fold != 1"), objective))
