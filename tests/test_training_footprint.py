@@ -14,7 +14,7 @@ from shelfrank.models import least_squares, tuning
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.layout import Layout
 from shelfrank.models.objectives import BiasedRatings, ImplicitFeedback
-from shelfrank.models.sizing import BlockLimits
+from shelfrank.models.sizing import BlockLimits, DegreeClass, plan_sides
 from shelfrank.models.training import TrainingSet, fit
 from shelfrank.operators.splits import pair_folds
 from shelfrank.storage.runs import RunFolder
@@ -101,3 +101,19 @@ def test_tasks_that_add_up_blocks_keep_the_folds_apart(ratings):
         models = training_set.fit(objective)
     second = replace(models, users=models.users.where("fold = 1"), items=models.items.where("fold = 1"))
     assert_same_model(second, fit(folded.where("fold != 1"), objective))
+
+
+def shop_plans(customers: int, factors: int) -> dict:
+    """The plans on twelve cores for 4,000 products and 24 pairs per customer."""
+    pairs = 24 * customers
+    degrees = [
+        DegreeClass(0, side, 2 ** (pairs // members).bit_length(), members, pairs, pairs, 1.0)
+        for side, members in ((USER, customers), (ITEM, 4000))
+    ]
+    return plan_sides(degrees, factors, 12, BlockLimits())
+
+
+@pytest.mark.parametrize("factors", [20, 50, 150])
+def test_blocks_do_not_grow_with_the_customers(factors):
+    for customers in (800_000, 4_800_000):
+        assert customers / shop_plans(customers, factors)[USER].blocks <= 21_000
