@@ -117,3 +117,12 @@ def shop_plans(customers: int, factors: int) -> dict:
 def test_blocks_do_not_grow_with_the_customers(factors):
     for customers in (800_000, 4_800_000):
         assert customers / shop_plans(customers, factors)[USER].blocks <= 21_000
+
+
+@pytest.mark.parametrize("factors", [20, 50, 100])
+def test_an_iteration_of_a_large_shop_sends_less_than_one_vector_per_customer(factors):
+    smaller, larger = (
+        sum(plan.received_values(factors) for plan in shop_plans(customers, factors).values())
+        for customers in (800_000, 4_800_000)
+    )
+    assert larger < min(3 * smaller, 4_800_000 * factors)
