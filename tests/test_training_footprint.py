@@ -103,6 +103,21 @@ def test_tasks_that_add_up_blocks_keep_the_folds_apart(ratings):
     assert_same_model(second, fit(folded.where("fold != 1"), objective))
 
 
+def test_pairs_are_stored_once_for_all_folds(ratings):
+    with TrainingSet(pair_folds(ratings, 5), 3, folds=5) as training_set:
+        assert training_set._pairs.count() == 1200
+
+
+def test_a_pair_with_rows_in_several_folds_is_one_pair_in_each_model(spark, ratings):
+    objective = ImplicitFeedback(factors=3, iterations=1, double_precision=True)
+    lone = spark.createDataFrame([(900, 900, 0.5, 1), (901, 901, 0.5, None)], pair_folds(ratings, 3).schema)
+    folded = pair_folds(ratings, 3).union(pair_folds(ratings, 3, seed=1)).union(lone)
+    with TrainingSet(folded, 3, folds=3, limits=SMALL_BLOCKS) as training_set:
+        models = training_set.fit(objective)
+    second = replace(models, users=models.users.where("fold = 1"), items=models.items.where("fold = 1"))
+    assert_same_model(second, fit(folded.where("fold != 1"), objective))
+
+
 def shop_plans(customers: int, factors: int) -> dict:
     """The plans on twelve cores for 4,000 products and 24 pairs per customer."""
     pairs = 24 * customers
