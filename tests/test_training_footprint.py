@@ -118,6 +118,13 @@ def test_a_pair_with_rows_in_several_folds_is_one_pair_in_each_model(spark, rati
     assert_same_model(second, fit(folded.where("fold != 1"), objective))
 
 
+def test_a_packed_rating_takes_under_five_bytes(spark):
+    graded = spark.range(30_000).selectExpr(f"id div 300 {USER}", f"id % 300 {ITEM}", "(id % 7 + 1) / 10 weight")
+    with TrainingSet(graded, 3) as training_set:
+        packed = training_set._layout._packed[USER].agg(F.sum(F.length("own"))).first()[0]
+    assert packed < 5 * 30_000
+
+
 def shop_plans(customers: int, factors: int) -> dict:
     """The plans on twelve cores for 4,000 products and 24 pairs per customer."""
     pairs = 24 * customers
