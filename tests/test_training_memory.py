@@ -3,9 +3,14 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfrank.models import least_squares
+from shelfrank import arrays
+from shelfrank.columns import USER
+from shelfrank.models import least_squares, tasks
+from shelfrank.models.blocks import Pairs
+from shelfrank.models.objectives import ImplicitFeedback
 
 
 def with_peak(work):
@@ -29,3 +34,32 @@ def test_a_popular_item_is_solved_without_a_copy_of_its_customers_vectors(vector
     solved, peak = with_peak(lambda: least_squares.solve(problems, np.ones(1), gram, None))
     assert peak < vectors.nbytes / 2
     assert np.allclose(solved[0], np.linalg.solve(4 * gram + np.eye(50), weights @ exact), rtol=0, atol=1e-14)
+
+
+def bought_by_all(users: np.ndarray, items: int) -> Pairs:
+    """Every item is in a block of its own, and has a pair of weight 1 with each user."""
+    item = np.repeat(np.arange(items), len(users))
+    ones = np.ones(len(item), int)
+    links = pa.table({"item": item, "user": np.tile(users, items), "rows": ones, "total": ones * 1.0})
+    return Pairs.group(links, "item", "item", "user")
+
+
+@pytest.mark.parametrize(("waiting_values", "formed_when_sent"), [(10**6, [1, 2, 3]), (10_000, [4, 5, 6])])
+def test_equations_are_formed_for_many_blocks_at_once_and_sent_as_soon_as_whole(
+    vectors, monkeypatch, waiting_values, formed_when_sent
+):
+    form, formed, batches = least_squares.normal_equations, [], []
+    monkeypatch.setattr(least_squares, "normal_equations", lambda problems: formed.append(1) or form(problems))
+    for block, users in enumerate(np.split(np.arange(400), 4)):
+        content = users, vectors[users], np.zeros(1), *bought_by_all(users, 3)
+        batches += tasks._message_table(block, [tasks.Message(block, tasks.DEFERRED, content)]).to_batches()
+    side = tasks.SideTasks(ImplicitFeedback(factors=50, double_precision=True), USER, True, 10**6, waiting_values)
+    sent = [
+        (len(formed), arrays.unpack(batch["content"][0])[1])
+        for batch in side.combine(iter(batches))
+        if batch["kind"].to_pylist() == [tasks.EQUATIONS]
+    ]
+    exact = vectors[:400].astype(np.float64)
+    expected = np.concatenate([2 * exact.sum(axis=0), (exact.T @ exact)[np.triu_indices(50)]])
+    assert [count for count, _ in sent] == formed_when_sent
+    assert all(np.allclose(equations, expected, rtol=0, atol=1e-10) for _, equations in sent)
