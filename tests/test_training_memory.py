@@ -9,7 +9,7 @@ import pytest
 from shelfrank import arrays
 from shelfrank.columns import USER
 from shelfrank.models import least_squares, tasks
-from shelfrank.models.blocks import Pairs
+from shelfrank.models.blocks import Block, Keyed, Pairs
 from shelfrank.models.objectives import ImplicitFeedback
 
 
@@ -63,3 +63,13 @@ def test_equations_are_formed_for_many_blocks_at_once_and_sent_as_soon_as_whole(
     expected = np.concatenate([2 * exact.sum(axis=0), (exact.T @ exact)[np.triu_indices(50)]])
     assert [count for count, _ in sent] == formed_when_sent
     assert all(np.allclose(equations, expected, rtol=0, atol=1e-10) for _, equations in sent)
+
+
+def test_a_block_holds_its_outgoing_vectors_only_once(vectors):
+    members, no_pairs = np.arange(5000), bought_by_all(np.arange(0), 0)
+    routes = np.repeat(np.arange(30), 2500), np.tile(members[::2], 30)
+    side = tasks.SideTasks(ImplicitFeedback(factors=50), USER, False, 0, 0)
+    block = Block(0, 0, 0.0, no_pairs, no_pairs, routes)
+    sent, peak = with_peak(lambda: side._messages(block, Keyed(members, vectors[members])))
+    assert peak < 1.5 * sent.nbytes
+    assert np.array_equal(arrays.unpack(sent["content"][29])[1], vectors[:5000:2])
