@@ -125,6 +125,19 @@ def test_a_packed_rating_takes_under_five_bytes(spark):
     assert packed < 5 * 30_000
 
 
+def test_a_large_fit_does_not_shuffle_its_finished_users(ratings, monkeypatch):
+    objective, sweep, origins = BiasedRatings(factors=3, iterations=2), Layout.sweep, set()
+
+    def noting(layout, objective, side, vectors, sweeps):
+        origins.add(side)
+        return sweep(layout, objective, side, vectors, sweeps)
+
+    small = fit(ratings, objective)
+    monkeypatch.setattr(Layout, "sweep", noting)
+    assert_same_model(fit(ratings, objective, BlockLimits(shuffled_values=100)), small)
+    assert origins == {ITEM}
+
+
 def shop_plans(customers: int, factors: int) -> dict:
     """The plans on twelve cores for 4,000 products and 24 pairs per customer."""
     pairs = 24 * customers
