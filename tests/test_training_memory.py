@@ -55,7 +55,7 @@ def test_equations_are_formed_for_many_blocks_at_once_and_sent_as_soon_as_whole(
         batches += tasks._message_table(block, [tasks.Message(block, tasks.DEFERRED, content)]).to_batches()
     side = tasks.SideTasks(ImplicitFeedback(factors=50, double_precision=True), USER, True, 10**6, waiting_values)
     sent = [
-        (len(formed), arrays.unpack(batch["content"][0])[1])
+        (len(formed), tasks.unpacked(tasks.EQUATIONS, batch["content"][0])[1])
         for batch in side.combine(iter(batches))
         if batch["kind"].to_pylist() == [tasks.EQUATIONS]
     ]
@@ -73,3 +73,11 @@ def test_a_block_holds_its_outgoing_vectors_only_once(vectors):
     sent, peak = with_peak(lambda: side._messages(block, Keyed(members, vectors[members])))
     assert peak < 1.5 * sent.nbytes
     assert np.array_equal(arrays.unpack(sent["content"][29])[1], vectors[:5000:2])
+
+
+@pytest.mark.parametrize(("kind", "dtype"), [(tasks.SHORT_EQUATIONS, np.float32), (tasks.EQUATIONS, np.float64)])
+def test_equations_travel_smaller_and_arrive_unchanged(kind, dtype):
+    equations = np.random.default_rng(0).normal(size=(100, 5252)).astype(dtype)
+    sent = tasks._message_table(0, [tasks.Message(0, kind, (np.arange(100), equations))])
+    assert sent.nbytes < equations.nbytes - equations.size / 2
+    assert np.array_equal(tasks._totals_by_kind(sent)[tasks.EQUATIONS].rows, equations)
