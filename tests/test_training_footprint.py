@@ -161,3 +161,10 @@ def test_an_iteration_of_a_large_shop_sends_less_than_one_vector_per_customer(fa
         for customers in (800_000, 4_800_000)
     )
     assert larger < min(3 * smaller, 4_800_000 * factors)
+
+
+@pytest.mark.parametrize("factors", [20, 50, 100])
+def test_products_get_equations_as_soon_as_those_are_less_than_their_customers_vectors(factors):
+    products = shop_plans(150_000, factors)[ITEM]
+    assert (products.hot_members, products.vectors) == (4000, 0)
+    assert products.received_values(factors) < 24 * 150_000 * factors
