@@ -11,6 +11,7 @@ from shelfrank.columns import USER
 from shelfrank.models import least_squares, tasks
 from shelfrank.models.blocks import Block, Keyed, Pairs
 from shelfrank.models.objectives import ImplicitFeedback
+from tests.memory import with_total_peak
 
 
 def with_peak(work):
@@ -81,3 +82,16 @@ def test_equations_travel_smaller_and_arrive_unchanged(kind, dtype):
     sent = tasks._message_table(0, [tasks.Message(0, kind, (np.arange(100), equations))])
     assert sent.nbytes < equations.nbytes - equations.size / 2
     assert np.array_equal(tasks._totals_by_kind(sent)[tasks.EQUATIONS].rows, equations)
+
+
+def test_a_block_is_packed_without_sorted_copies_of_all_its_links():
+    users, items = np.divmod(np.random.default_rng(0).permutation(240_000), 20)
+    zeros, yes = np.zeros(len(users), np.int32), np.ones(len(users), bool)
+    members = {"block": zeros, "id": users, "is_hot": ~yes}
+    partners = {"partner_block": zeros, "partner": items, "partner_is_hot": yes}
+    links = pa.table({**members, **partners, "held_out": zeros - 1, "rows": yes * 1, "total": items / 20})
+    links = pa.Table.from_batches(links.to_batches(10_000))
+    (block,), peak = with_total_peak(lambda: list(Block.per_fold(0, [0.5], links)))
+    assert peak < 3 * links.nbytes
+    assert np.array_equal(block.own.totals[block.own.total_of_pair], np.tile(np.arange(20) / 20, 12_000))
+    assert np.array_equal(block.hosted.partners[block.hosted.partner_of_pair], np.tile(np.arange(12_000), 20))
