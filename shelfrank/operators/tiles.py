@@ -6,7 +6,7 @@ each user's best few items. Nothing is broadcast or collected, so either side ma
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -37,6 +37,12 @@ _TILE = "tile"
 _TASK = "task"
 _KIND = "kind"
 _USER_ROW, _ITEM_ROW, _PAIR_ROW, _PROBE_ROW = range(4)
+_COLUMNS = {
+    _USER_ROW: [USER, FEATURES],
+    _ITEM_ROW: [ITEM, FEATURES],
+    _PAIR_ROW: [*PAIR, IS_TEST],
+    _PROBE_ROW: [USER, FEATURES],
+}
 
 
 class Chunk(NamedTuple):
@@ -51,11 +57,8 @@ class Chunk(NamedTuple):
 class Tile:
     """A tile inside a task. Items are in ascending order of id."""
 
-    def __init__(self, rows: pa.Table):
-        users, items, pairs, probes = (
-            rows.filter(pc.equal(rows[_KIND], kind)).combine_chunks()
-            for kind in (_USER_ROW, _ITEM_ROW, _PAIR_ROW, _PROBE_ROW)
-        )
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        users, items, pairs, probes = _by_kind(batches)
         items = items.sort_by(ITEM)
         self.user_ids, self.users = users[USER].combine_chunks(), to_matrix(users[FEATURES])
         self.item_ids, self.items = items[ITEM].combine_chunks(), to_matrix(items[FEATURES])
@@ -151,7 +154,7 @@ class Tiling:
             parts.append(probes.select("*", along_block))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = Tile(pa.Table.from_batches(batches))
+            tile = Tile(batches)
             if len(tile.users) and len(tile.items):
                 yield from reduce_tile(tile)
 
@@ -207,6 +210,15 @@ def _tiles(first: Column, count: Column, step: Column) -> Column:
     return F.explode(F.sequence(first, first + (count - 1) * step, step)).alias(_TILE)
 
 
+def _by_kind(batches: Iterable[pa.RecordBatch]) -> list[pa.Table]:
+    """The rows of each kind with just their own columns. Batches are split as they arrive, so none is kept whole."""
+    parts = {kind: [] for kind in _COLUMNS}
+    for batch in batches:
+        for kind, names in _COLUMNS.items():
+            parts[kind].append(batch.select(names).filter(pc.equal(batch[_KIND], kind)))
+    return [pa.Table.from_batches(rows) for rows in parts.values()]
+
+
 def _places(ids: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """The position of each id in ``among``, or -1."""
     return pc.index_in(ids, among).fill_null(-1).to_numpy()
