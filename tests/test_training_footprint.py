@@ -168,3 +168,10 @@ def test_products_get_equations_as_soon_as_those_are_less_than_their_customers_v
     products = shop_plans(150_000, factors)[ITEM]
     assert (products.hot_members, products.vectors) == (4000, 0)
     assert products.received_values(factors) < 24 * 150_000 * factors
+
+
+@pytest.mark.parametrize("factors", [0, 20, 50])
+def test_what_a_block_of_products_sends_does_not_grow_with_the_customers(factors):
+    for customers in (2_000_000, 12_000_000, 72_000_000):
+        plans = shop_plans(customers, factors)
+        assert plans[USER].vectors / plans[ITEM].blocks <= BlockLimits().vectors_of(factors)
