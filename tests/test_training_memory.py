@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from shelfrank import arrays
-from shelfrank.columns import USER
+from shelfrank.columns import ITEM, USER
 from shelfrank.models import least_squares, tasks
 from shelfrank.models.blocks import Block, Keyed, Pairs
-from shelfrank.models.objectives import ImplicitFeedback
+from shelfrank.models.objectives import ImplicitFeedback, SvdPlusPlus
 from tests.memory import with_total_peak
 
 
@@ -95,3 +95,13 @@ def test_a_block_is_packed_without_sorted_copies_of_all_its_links():
     assert peak < 3 * links.nbytes
     assert np.array_equal(block.own.totals[block.own.total_of_pair], np.tile(np.arange(20) / 20, 12_000))
     assert np.array_equal(block.hosted.partners[block.hosted.partner_of_pair], np.tile(np.arange(12_000), 20))
+
+
+def test_implied_vectors_are_summed_without_double_precision_copies_of_the_customers():
+    users = np.arange(200_000)
+    customers, pairs = np.random.default_rng(0).uniform(1, 2, (200_000, 43)).astype(np.float32), bought_by_all(users, 1)
+    (_, tallies), peak = with_peak(lambda: pairs.problems(SvdPlusPlus(), ITEM, Keyed(users, customers), 0.5))
+    assert peak < customers.nbytes
+    roots, ratings = customers[:, -2:].astype(np.float64).T
+    expected = [len(users), *((ratings / roots) @ customers[:, 21:41]), ratings.sum()]
+    assert np.allclose(tallies[0], expected, rtol=1e-12, atol=0)
