@@ -105,3 +105,12 @@ def test_implied_vectors_are_summed_without_double_precision_copies_of_the_custo
     roots, ratings = customers[:, -2:].astype(np.float64).T
     expected = [len(users), *((ratings / roots) @ customers[:, 21:41]), ratings.sum()]
     assert np.allclose(tallies[0], expected, rtol=1e-12, atol=0)
+
+
+def test_a_block_expands_the_equations_of_one_sender_at_a_time():
+    equations = np.random.default_rng(0).normal(size=(50, 11_475)).astype(np.float32)
+    message = tasks.Message(0, tasks.SHORT_EQUATIONS, (np.arange(50), equations))
+    inbox = pa.concat_tables(tasks._message_table(sender, [message]) for sender in range(12))
+    totals, peak = with_total_peak(lambda: tasks._totals_by_kind(inbox))
+    assert peak < 5 * equations.nbytes
+    assert np.array_equal(totals[tasks.EQUATIONS].rows, 12 * equations.astype(np.float64))
