bought_together_job: count pairs of product codes

Symptom: The job shuffled 126 MB for about 10 MB of invoice lines.
Evidence: Partial counts keyed by two stock code strings made 79 MB of it, and gathering each basket in two shuffles made 28 MB.
Fix: Products get dense codes in id order, and baskets of codes are gathered in one shuffle. The narrower counts are merged into partitions of half the usual bytes, so a task does not get more of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 451 s, shuffle 1.54 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1637 -> 1245 s, shuffle 6.80 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 465 -> 421 s, shuffle 1.25 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 101 MB.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.columns import ITEM, RANK, WEIGHT
 from shelfrank.functions.draws import bucket
 from shelfrank.operators.lookup import look_up
-from shelfrank.operators.ordering import top_n
-from shelfrank.session import shuffle_partitions
+from shelfrank.operators.ordering import top_n, with_position
+from shelfrank.session import in_session, narrow_row_session, shuffle_partitions
 from shelfrank.storage.scratch import materialize, release
 
 BASKET = "basket"
@@ -33,13 +33,16 @@ def bought_together(baskets: DataFrame, n: int) -> DataFrame:
     large = materialize(sizes.select(BASKET, F.ceil(F.col("count") / PART_ITEMS).alias("parts")).where("parts > 1"))
     tasks = max(shuffle_partitions(baskets.sparkSession), int((totals.get["meetings"] or 0) / _MEETINGS_PER_TASK))
 
-    counts = _count_together(look_up(baskets, large, [BASKET]).fillna({"parts": 1}), tasks)
-    ranked = materialize(top_n(counts, ITEM, [F.desc("together"), COMPANION], n))
-    holders = materialize(baskets.groupBy(ITEM).agg(F.count("*").alias("holders")))
+    # Pairs far outnumber the rows, so they are made of narrow codes. These follow the order of the ids, for the ties.
+    holders = with_position(baskets.groupBy(ITEM).agg(F.count("*").alias("holders")), [ITEM], "code")
+    coded = look_up(baskets, holders.select(ITEM, "code"), [ITEM], "inner").drop(ITEM)
+    counts = _count_together(look_up(coded, large, [BASKET], sample_from=baskets).fillna({"parts": 1}), tasks)
+    counts = in_session(narrow_row_session(baskets.sparkSession), counts)
+    ranked = materialize(top_n(counts, "code", [F.desc("together"), "other_code"], n))
     release(baskets, large)
     share = F.col("together") / F.col("holders")
     lift = F.col("together") * float(totals.get["baskets"]) / (F.col("holders").cast("double") * F.col("others"))
-    both = ranked.join(holders, ITEM).join(holders.toDF(COMPANION, "others"), COMPANION)
+    both = holders.join(ranked, "code").join(holders.toDF(COMPANION, "others", "other_code"), "other_code")
     return both.select(ITEM, RANK, COMPANION, "together", share.alias("share"), lift.alias("lift"))
 
 
@@ -48,19 +51,19 @@ def _count_together(baskets: DataFrame, tasks: int) -> DataFrame:
 
     The meetings of a huge basket are therefore spread over many tasks, and are counted before they are shuffled.
     """
-    parts = baskets.groupBy(BASKET, "parts", bucket(ITEM, F.col("parts")).alias("part")).agg(
-        F.collect_list(ITEM).alias("items")
-    )
-    sent = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+    sent = baskets.withColumn("part", bucket("code", F.col("parts")))
+    sent = sent.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
     sent = sent.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     meeting = [BASKET, "low", "high"]
-    met = sent.repartition(tasks, *meeting).groupBy(*meeting).agg(F.collect_list("items").alias("sides"))
-    pairs = met.where("low = high OR size(sides) = 2").select("sides", F.explode(F.col("sides")[0]).alias("a"))
-    pairs = pairs.select("a", F.size("sides").alias("sides"), F.explode(F.element_at("sides", -1)).alias("b"))
+    met = sent.repartition(tasks, *meeting).groupBy(*meeting).agg(
+        F.collect_list(F.when(F.expr("part = low"), F.col("code"))).alias("left"),
+        F.collect_list(F.when(F.expr("part = high"), F.col("code"))).alias("right"),
+    )
+    pairs = met.withColumn("a", F.explode("left")).withColumn("b", F.explode("right"))
     counts = (
-        pairs.where("sides = 2 OR a < b")
+        pairs.where("low < high OR a < b")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("together"))
     )
-    directions = (F.struct(F.col(own).alias(ITEM), F.col(other).alias(COMPANION)) for own, other in ("ab", "ba"))
+    directions = (F.struct(F.col(own).alias("code"), F.col(other).alias("other_code")) for own, other in ("ab", "ba"))
     return counts.select(F.inline(F.array(*directions)), "together")

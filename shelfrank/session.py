@@ -43,6 +43,16 @@ def tidy_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, _TIDY)
 
 
+def narrow_row_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` that merges shuffle partitions to only half the usual size.
+
+    Spark goes by compressed bytes, so a task would otherwise get more narrow rows than its usual memory holds.
+    """
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+    return _sibling(spark, {setting: str(max(usual // 2, 1))})
+
+
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The rows of a sibling session, to be computed under the settings of ``spark``."""
     return spark.createDataFrame([], rows.schema).limit(0).union(rows)

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.tables import SCHEMAS, table_path
+from shelfrank.storage.scratch import materialize
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -34,6 +35,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in frame.collect()), key=_order)
 
 
+def record_written_plans(monkeypatch, *modules) -> list[str]:
+    """A list that gets the physical plan of every working table that these modules write from now on."""
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    for module in modules:
+        monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with floating-point values compared to nine digits."""
     assert len(actual) == len(expected)
