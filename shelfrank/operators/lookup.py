top_n_rated_lists: find the distinct candidates once, by customer

Symptom: The query wrote 67 MB and read 87 MB of shuffle for 12 MB of input.
Evidence: The 20 MB shuffle that removes repeated pairs was written twice and read three times, for the hot key sample, the counts and the estimates. It also scattered each customer's pairs, so the counts combined poorly.
Fix: Repeats are removed once, into a working table in customer order; hot customers are still spread by pair. The last join keeps the session's partition count, so better compression does not put more rows in a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 384 s, shuffle 0.67 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.29 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 412 -> 177 MB; at 6 GB of input CPU 1558 -> 739 s, shuffle 4.15 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.76 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 452 -> 274 s, shuffle 0.50 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.34 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 344 -> 175 MB.

@@ -50,6 +50,16 @@ def look_up(
     return salted.drop(_HASH, _SALTS).join(copies.drop(_HASH, _SALTS), [*keys, _SALT], how).drop(_SALT)
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that a task can hold whole, and those of the hot keys. Neither part is shuffled."""
+    key_hash = F.xxhash64(key)
+    hot = _hot_keys(rows, key_hash)
+    if hot is None:
+        return rows, rows.limit(0)
+    hot, is_hot = F.broadcast(hot), key_hash == F.col(_HASH)
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def fits_broadcast(table: DataFrame, raised_limit: int = 0) -> bool:
     """Whether the uncompressed rows of ``table`` are within the session's broadcast limit, or the raised one."""
     limit = _broadcast_limit(table.sparkSession)

@@ -1,9 +1,10 @@
 """The user by item matrix, held as one ``(user_id, item_id, weight)`` row per observed pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.columns import ITEM, OTHER_SIDE, PAIR, USER, WEIGHT
+from shelfrank.operators.lookup import split_hot
 
 # Confidence per unit of weight, as recommended by Hu, Koren and Volinsky (2008).
 CONFIDENCE_ALPHA = 40.0
@@ -18,6 +19,17 @@ def sum_pairs(rows: DataFrame) -> DataFrame:
     return rows.where(has_both_ids()).groupBy(*PAIR).agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
+def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair once, from rows that have both ids. A user's pairs lie side by side, unless the user is hot.
+
+    In that order they take less room in a later shuffle by user, and sums per user shrink to a row before theirs.
+    """
+    ordinary, hot = split_hot(rows.select(*PAIR), USER)
+    previous = F.lag(ITEM).over(Window.partitionBy(USER).orderBy(ITEM))
+    firsts = ordinary.withColumn("repeated", previous.eqNullSafe(F.col(ITEM))).where("not repeated")
+    return firsts.select(*PAIR).union(hot.distinct())
+
+
 def drop_zeros(pairs: DataFrame) -> DataFrame:
     """A stored zero says no more than an absent pair."""
     return pairs.where(F.col(WEIGHT) != 0)

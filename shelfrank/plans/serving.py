@@ -8,13 +8,14 @@ from shelfrank.functions.vectors import has_direction
 from shelfrank.jobs.defaults import REFRESH
 from shelfrank.operators import recommend
 from shelfrank.operators.explanations import explained_recommendations
-from shelfrank.operators.matrix import has_both_ids
+from shelfrank.operators.matrix import distinct_pairs, has_both_ids
 from shelfrank.operators.preferences import rating_pairs
 from shelfrank.plans import inputs
+from shelfrank.session import shuffle_partitions
 from shelfrank.sources.stored_models import stored_ranking_model, stored_rating_model
 from shelfrank.sources.tables import GROCERY
 from shelfrank.storage.folders import Folder
-from shelfrank.storage.scratch import scratch_path
+from shelfrank.storage.scratch import materialize, scratch_path
 
 
 def score_pairs_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +39,12 @@ def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_rated_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the products on each customer's rating rows, the ten with the highest estimates."""
-    candidates = inputs.ratings(spark, data_dir).where(has_both_ids()).select(*PAIR).distinct()
+    rated = inputs.ratings(spark, data_dir).where(has_both_ids()).select(*PAIR)
+    candidates = materialize(distinct_pairs(rated))
     estimates = stored_rating_model(spark, data_dir).predict_all(candidates)
-    counts = candidates.groupBy(USER).agg(F.count(ITEM).alias("candidates"))
+    counts = materialize(candidates.groupBy(USER).agg(F.count(ITEM).alias("candidates")))
+    # This sets the tasks of the last join. Sorted pairs compress well, so by their bytes a task would get too many.
+    counts = counts.repartition(shuffle_partitions(spark), USER)
     best = recommend.rank_predictions(estimates, 10)
     return GROCERY.restore(recommend.with_item_list(counts, best, "products"))
 
